@@ -45,8 +45,12 @@ def cumulative_counts(counts: DataFrame, value: str, by: list[str] = (), ranges:
         )
     probs = [i / ranges for i in range(1, ranges)]
     bounds = counts.select(F.percentile_approx(value, probs, 1000)).scalar()
+    # Number of boundaries below the value: its first position in the sorted
+    # boundaries-plus-value array, minus one.
+    v = F.col(value).cast("double")
     ranged = counts.withColumn(
-        "range_id", F.size(F.filter(bounds, lambda b: b < F.col(value)))
+        "range_id",
+        F.array_position(F.sort_array(F.concat(bounds.cast("array<double>"), F.array(v))), v) - 1,
     )
     within = ranged.withColumn(
         "cum_in_range",

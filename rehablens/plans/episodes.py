@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rehablens.operators.outliers import group_anomalies, group_deviation, group_stats
+from rehablens.plans import analysis as A
 from rehablens.plans.common import episode_rows
 from rehablens.storage import materialize
 
@@ -74,3 +75,69 @@ def group_deviation_job(spark: SparkSession, base_dir: str) -> DataFrame:
         "treatment", "sessions", "patient_id", "sessions_mean", "sessions_std",
         "diff", "ratio", "zscore",
     )
+
+
+def _on_episodes(analysis, doc: str):
+    def job(spark: SparkSession, base_dir: str) -> DataFrame:
+        return analysis(episode_rows(spark, base_dir))
+
+    job.__name__ = analysis.__name__
+    job.__doc__ = doc
+    return job
+
+
+age_bands = _on_episodes(A.age_bands, "Each episode's mean age placed in the six right-closed age bands.")
+mean_sessions_by_age_band = _on_episodes(
+    A.mean_sessions_by_age_band, "Mean planned sessions per age band, all six bands listed.")
+mean_sessions_by_department = _on_episodes(
+    A.mean_sessions_by_department, "Mean planned sessions per department; unknown is its own group.")
+mean_sessions_by_condition_count = _on_episodes(
+    A.mean_sessions_by_condition_count, "Mean planned sessions per mean chronic-condition count.")
+body_site_summary = _on_episodes(
+    A.body_site_summary, "Mean planned sessions and count per treated body site, ranked by mean.")
+box_stats_sessions = _on_episodes(
+    A.box_stats_sessions, "Box-plot numbers of sessions overall and by age band, sex, department, blood type.")
+sessions_histogram = _on_episodes(A.sessions_histogram, "Thirty equal-width bin counts of sessions.")
+sessions_density = _on_episodes(
+    A.sessions_density, "Gaussian kernel density of sessions on 200 points, also scaled to the histogram.")
+violin_by_condition_count = _on_episodes(
+    A.violin_by_condition_count, "Per condition count: a density of sessions on 100 points and quartiles.")
+scatter_points = _on_episodes(A.scatter, "Weighted scatter points of sessions against age and minutes.")
+multi_hot_conditions = _on_episodes(
+    A.multi_hot_conditions, "Sparse indicator rows of chronic-condition tokens against a sorted vocabulary.")
+midranks_sessions = _on_episodes(A.midranks_sessions, "Midranks of sessions over all episodes.")
+correlation_matrix = _on_episodes(
+    A.correlations, "Pairwise-complete Pearson correlations of age, minutes, condition count, sessions.")
+pearson_minutes_sessions = _on_episodes(
+    A.pearson_minutes_sessions, "Pearson correlation of minutes with sessions and its p-value.")
+spearman_minutes_sessions = _on_episodes(
+    A.spearman_minutes_sessions, "Spearman correlation of minutes with sessions and its p-value.")
+iqr_outliers = _on_episodes(
+    A.iqr_outliers, "Episodes whose age, sessions or minutes lie outside that column's 1.5 IQR fences.")
+outlier_rates = _on_episodes(
+    A.outlier_rates_of, "Percentage of outlying age, sessions and minutes values by the 1.5 IQR rule.")
+approx_outlier_rates = _on_episodes(
+    A.approx_outlier_rates, "Outlier percentages with approximate quartiles, for very large inputs.")
+approx_sessions_quantiles = _on_episodes(
+    A.approx_sessions_quantiles, "Approximate quartiles of sessions per treatment.")
+sessions_quantiles_by_treatment = _on_episodes(
+    A.sessions_quantiles_by_treatment, "Exact interpolated quartiles of sessions per treatment.")
+kruskal_department = _on_episodes(
+    A.kruskal_department, "Tie-corrected Kruskal-Wallis test of sessions across departments.")
+condition_effects = _on_episodes(
+    A.condition_effects, "Mann-Whitney test and Cohen's d of sessions for each chronic condition.")
+top_condition_effects = _on_episodes(
+    A.top_condition_effects, "The five significant conditions with the largest absolute effect.")
+top_effects_long = _on_episodes(
+    A.top_effects_long, "The top five condition effects as long rows for a grouped bar chart.")
+describe_numeric = _on_episodes(
+    A.describe, "Count, mean, std, min, quartiles and max of each numeric episode column.")
+distinct_counts = _on_episodes(
+    A.distinct_counts_of, "Exact distinct values of each categorical episode column.")
+sessions_share_15 = _on_episodes(A.sessions_share_15, "Share of episodes planned at exactly 15 sessions.")
+
+
+def treatment_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One summary row per treatment, including its number of anomalous episodes."""
+    ep = episode_rows(spark, base_dir)
+    return A.treatment_profile(ep, anomalies_of(ep))
