@@ -13,12 +13,14 @@ from __future__ import annotations
 import io
 import posixpath
 import re
+import sys
 import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from xml.etree import ElementTree as ET
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -185,6 +187,8 @@ def decode_workbooks(uploads: DataFrame) -> DataFrame:
     ``status`` is 'ok' for sheet rows and 'quarantined' for files that could
     not be opened (with ``error``).
     """
+    # Ship this package's code with the task so executors need not have it installed.
+    cloudpickle.register_pickle_by_value(sys.modules["rehablens"])
     files = uploads.select("workbook_id", "file_name", "content")
     return files.mapInPandas(_decode_batches, DECODED_SCHEMA)
 

@@ -1,0 +1,71 @@
+"""Keyed upserts into Parquet tables partitioned by a hash bucket of the key.
+
+A micro-batch of changed rows replaces the rows with the same key.  Only
+the buckets the batch touches are read and rewritten (dynamic partition
+overwrite), so the cost of a batch follows its size, not the table's.  The
+merged buckets are checkpointed before being written back, which cuts the
+lineage to the files being replaced.  An upsert that is replayed with the
+same batch leaves the same table, so a restarted stream can safely repeat
+its last batch.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+from rehablens.storage import storage_root
+
+BUCKET = "bucket"
+
+
+def key_bucket(keys: list[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).limit(0).collect()
+        return True
+    except AnalysisException:
+        return False
+
+
+def upsert(
+    spark: SparkSession,
+    path: str,
+    changes: DataFrame,
+    keys: list[str],
+    buckets: int = 64,
+    resolve: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+) -> None:
+    """Upsert ``changes`` (one row per key) into the table at ``path``.
+
+    By default a changed row replaces the stored one.  ``resolve(old,
+    new)`` may instead return the rows to keep for the touched keys, given
+    the stored rows of the touched buckets and the changes (both with the
+    bucket column).
+    """
+    storage_root(spark)
+    new = changes.withColumn(BUCKET, key_bucket(keys, buckets))
+    if not table_exists(spark, path):
+        new.write.mode("append").partitionBy(BUCKET).parquet(path)
+        return
+    touched = [r[BUCKET] for r in new.select(BUCKET).distinct().collect()]
+    if not touched:
+        return
+    old = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
+    if resolve is None:
+        merged = old.join(new.select(*keys), keys, "left_anti").unionByName(new)
+    else:
+        merged = resolve(old, new)
+    merged = merged.select(*old.columns).checkpoint(eager=True)
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(path)
+    )
