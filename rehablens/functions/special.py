@@ -45,8 +45,8 @@ def chi2_sf(stat: Column, dof: Column) -> Column:
 
 
 def normal_two_sided(z: Column) -> Column:
-    """Two-sided normal tail ``erfc(|z| / sqrt 2)``, capped at 1."""
-    return F.least(F.lit(1.0), erfc(F.abs(z) / F.sqrt(F.lit(2.0))))
+    """Two-sided normal tail ``erfc(z / sqrt 2)``, capped at 1; null stays null."""
+    return F.when(z.isNotNull(), F.least(F.lit(1.0), erfc(z / F.sqrt(F.lit(2.0)))))
 
 
 def correlation_p(r: Column, n: Column) -> Column:

@@ -34,9 +34,40 @@ LATIN_EXPANSIONS = {
     "ſ": "s",
 }
 
-# Unicode blocks holding the precomposed Latin letters.
-_LATIN_BLOCKS = ((0x00C0, 0x0250), (0x1E00, 0x1F00), (0x2C60, 0x2C80), (0xA720, 0xA800))
-_NAMED_BASE = re.compile(r"^LATIN (SMALL|CAPITAL) LETTER ([A-Z]) WITH ")
+# Unicode blocks holding Latin letters beyond ASCII.
+_LATIN_BLOCKS = (
+    (0x00C0, 0x0250),  # Latin-1 Supplement, Latin Extended-A and -B
+    (0x0250, 0x02B0),  # IPA Extensions
+    (0x1D00, 0x1D80),  # Phonetic Extensions
+    (0x1E00, 0x1F00),  # Latin Extended Additional
+    (0x2C60, 0x2C80),  # Latin Extended-C
+    (0xA720, 0xA800),  # Latin Extended-D
+)
+# A letter named after one to three base letters, possibly with a shape
+# modifier: "LATIN SMALL LETTER G WITH HOOK", "LATIN SMALL LETTER TURNED A",
+# "LATIN LETTER SMALL CAPITAL R", "LATIN SMALL LETTER DZ DIGRAPH".
+_NAMED_BASE = re.compile(
+    r"^LATIN (?:(SMALL|CAPITAL) )?LETTER "
+    r"(?:(?:SMALL CAPITAL|TURNED|REVERSED|INVERTED|SIDEWAYS|CLOSED|BARRED|DOTLESS|LONG|SCRIPT) )*"
+    r"([A-Z]{1,3})(?: |$)"
+)
+# Latin letters named by a word rather than a base letter, and their ASCII folding.
+_NAMED_WORDS = {
+    "SCHWA": "e", "OPEN E": "e", "OPEN O": "o", "ESH": "sh", "EZH": "zh", "YOGH": "y",
+    "GAMMA": "g", "IOTA": "i", "UPSILON": "u", "WYNN": "w", "ALPHA": "a", "PHI": "f",
+    "CHI": "x", "OMEGA": "o", "RAMS HORN": "o", "BETA": "b",
+}
+
+
+def _base_from_name(ch: str) -> str | None:
+    name = unicodedata.name(ch, "")
+    for word, base in _NAMED_WORDS.items():
+        if re.search(rf"\bLETTER (?:[A-Z]+ )*{word}\b", name):
+            return base.upper() if name.startswith("LATIN CAPITAL LETTER") else base
+    m = _NAMED_BASE.match(name)
+    if m:
+        return m.group(2) if m.group(1) == "CAPITAL" else m.group(2).lower()
+    return None
 
 
 @lru_cache(maxsize=1)
@@ -47,7 +78,7 @@ def latin_fold_table() -> tuple[str, str, tuple[tuple[str, str], ...]]:
     one.  The table is derived from the Unicode database: a letter folds to
     the ASCII letters left after compatibility decomposition and removal of
     combining marks, or else to the base letter its name gives ("LATIN SMALL
-    LETTER D WITH STROKE" folds to "d").
+    LETTER D WITH STROKE" folds to "d", "LATIN SMALL LETTER SCHWA" to "e").
     """
     src, dst, multi = [], [], []
     for lo, hi in _LATIN_BLOCKS:
@@ -59,10 +90,9 @@ def latin_fold_table() -> tuple[str, str, tuple[tuple[str, str], ...]]:
                 c for c in unicodedata.normalize("NFKD", ch) if not unicodedata.combining(c)
             )
             if not (base.isascii() and base.isalpha()):
-                m = _NAMED_BASE.match(unicodedata.name(ch, ""))
-                if not m:
+                base = _base_from_name(ch)
+                if base is None:
                     continue
-                base = m.group(2) if m.group(1) == "CAPITAL" else m.group(2).lower()
             if len(base) == 1:
                 src.append(ch)
                 dst.append(base)

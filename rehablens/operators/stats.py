@@ -15,14 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rehablens.functions.numbers import nonempty_tokens, safe_divide
-from rehablens.functions.special import chi2_sf, correlation_p, erfc
+from rehablens.functions.special import chi2_sf, correlation_p, normal_two_sided
 from rehablens.operators.ranks import midranks, tie_term, value_counts
 
 
 def _pearson(sxy: Column, sxx: Column, syy: Column) -> Column:
     """Correlation from centred sums; null for a constant column, clamped to [-1, 1]."""
-    r = safe_divide(sxy, F.sqrt(sxx * syy))
-    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    den = F.sqrt(sxx * syy)
+    # least/greatest skip nulls, so the clamp stays inside the guard.
+    return F.when(den > 0, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), sxy / den)))
 
 
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -188,7 +189,7 @@ def token_effects(
     u0 = r0 - n0 * (n0 + 1) / 2.0
     s = F.sqrt(n0 * n1 / 12.0 * (N + 1 - safe_divide(F.lit(ties), N * (N - 1))))
     z = safe_divide(F.abs(u0 - n0 * n1 / 2.0) - 0.5, F.when(s > 0, s))
-    p = F.least(F.lit(1.0), erfc(z / F.sqrt(F.lit(2.0))))
+    p = normal_two_sided(z)
     pooled = safe_divide(ss1 + ss0, N - 2)
     d = safe_divide(mean1 - mean0, F.when(pooled > 0, F.sqrt(pooled)))
     out = with_side.select(
