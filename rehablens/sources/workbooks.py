@@ -19,7 +19,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from xml.etree import ElementTree as ET
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -158,7 +158,7 @@ def decode_workbook(workbook_id: int, file_name: str, content: bytes) -> list[di
     out = []
     for number, cells in rows[1:]:
         rec = {"workbook_id": workbook_id, "file_name": file_name, "status": OK,
-               "error": None, "row_number": number}
+               "error": None, "row_number": number, **dict.fromkeys(SHEET_COLUMNS)}
         for col, target in mapping.items():
             text = cells.get(col)
             rec[target] = _whole_number(text) if target in WHOLE_NUMBER_COLUMNS else text
@@ -166,31 +166,33 @@ def decode_workbook(workbook_id: int, file_name: str, content: bytes) -> list[di
     return out
 
 
-_COLUMNS = ["workbook_id", "file_name", "status", "error", "row_number"] + SHEET_COLUMNS
+_ARROW_SCHEMA = pa.schema(
+    [("workbook_id", pa.int64()), ("file_name", pa.string()), ("status", pa.string()),
+     ("error", pa.string()), ("row_number", pa.int32())]
+    + [(c, pa.int64() if c in WHOLE_NUMBER_COLUMNS else pa.string()) for c in SHEET_COLUMNS]
+)
 
 
-def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
+def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
         out = []
-        for wid, name, content in zip(pdf["workbook_id"], pdf["file_name"], pdf["content"]):
-            out.extend(decode_workbook(int(wid), name, bytes(content) if content is not None else b""))
-        frame = pd.DataFrame(out, columns=_COLUMNS)
-        frame["row_number"] = frame["row_number"].astype("Int32")
-        for c in WHOLE_NUMBER_COLUMNS:
-            frame[c] = frame[c].astype("Int64")
-        yield frame
+        for wid, name, content in zip(*(batch.column(c).to_pylist()
+                                         for c in ("workbook_id", "file_name", "content"))):
+            out.extend(decode_workbook(wid, name, content or b""))
+        yield pa.RecordBatch.from_pylist(out, schema=_ARROW_SCHEMA)
 
 
 def decode_workbooks(uploads: DataFrame) -> DataFrame:
     """Decoded rows of every upload plus one quarantine row per unreadable file.
 
     ``status`` is 'ok' for sheet rows and 'quarantined' for files that could
-    not be opened (with ``error``).
+    not be opened (with ``error``).  Batches go through Arrow without pandas,
+    one workbook's bytes at a time.
     """
     # Ship this package's code with the task so executors need not have it installed.
     cloudpickle.register_pickle_by_value(sys.modules["rehablens"])
     files = uploads.select("workbook_id", "file_name", "content")
-    return files.mapInPandas(_decode_batches, DECODED_SCHEMA)
+    return files.mapInArrow(_decode_batches, DECODED_SCHEMA)
 
 
 def sheet_rows(decoded: DataFrame) -> DataFrame:
