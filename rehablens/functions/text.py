@@ -93,6 +93,9 @@ def latin_fold_table() -> tuple[str, str, tuple[tuple[str, str], ...]]:
                 base = _base_from_name(ch)
                 if base is None:
                     continue
+            if unicodedata.category(ch) == "Lm":
+                # Modifier letters (superscripts) have no case of their own.
+                base = base.lower()
             if len(base) == 1:
                 src.append(ch)
                 dst.append(base)

@@ -15,6 +15,7 @@ from rehablens.operators.clean import OTHER, UNKNOWN
 from rehablens.operators.collapse import group_mode
 from rehablens.operators.outliers import to_long
 from rehablens.operators.ranks import exact_quantiles
+from rehablens.storage import reuse
 
 NUMERIC_FEATURES = ["age", "n_conditions", "minutes"]
 CATEGORICAL_FEATURES = [
@@ -87,9 +88,10 @@ def train_test_split(
             "__prefix": F.shiftrightunsigned(split_hash(keys, seed), shift),
         }
     )
-    n = df.agg(F.count(F.lit(1))).scalar()
+    # At most 2**prefix_bits rows; checkpointed because the cut is read from it several times.
+    per_prefix = reuse(hashed.groupBy("__prefix").agg(F.count(F.lit(1)).alias("__k")))
+    n = per_prefix.agg(F.coalesce(F.sum("__k"), F.lit(0))).scalar()
     quota = F.ceil(n.cast("double") * F.lit(float(test_fraction))).cast("long")
-    per_prefix = hashed.groupBy("__prefix").agg(F.count(F.lit(1)).alias("__k"))
     cum = per_prefix.withColumn(
         "__cum", F.sum("__k").over(Window.orderBy("__prefix").rowsBetween(Window.unboundedPreceding, 0))
     )

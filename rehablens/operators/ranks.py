@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rehablens.storage import reuse
+
 
 def value_counts(
     df: DataFrame, value: str, by: list[str] = (), weight: str | None = None
@@ -43,6 +45,7 @@ def cumulative_counts(counts: DataFrame, value: str, by: list[str] = (), ranges:
         return counts.withColumns(
             {"cum": F.sum("n").over(w), "total": F.sum("n").over(Window.partitionBy(*by))}
         )
+    counts = reuse(counts)
     probs = [i / ranges for i in range(1, ranges)]
     bounds = counts.select(F.percentile_approx(value, probs, 1000)).scalar()
     # Number of boundaries below the value: its first position in the sorted

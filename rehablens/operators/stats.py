@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from rehablens.functions.numbers import nonempty_tokens, safe_divide
 from rehablens.functions.special import chi2_sf, correlation_p, normal_two_sided
 from rehablens.operators.ranks import midranks, tie_term, value_counts
+from rehablens.storage import reuse
 
 
 def _pearson(sxy: Column, sxx: Column, syy: Column) -> Column:
@@ -83,6 +84,7 @@ def spearman_test(df: DataFrame, x: str, y: str) -> DataFrame:
         .groupBy(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
         .agg(F.count(F.lit(1)).alias("c"))
     )
+    pairs = reuse(pairs)
     rx = midranks(value_counts(pairs, "x", weight="c"), "x").select("x", F.col("midrank").alias("rx"))
     ry = midranks(value_counts(pairs, "y", weight="c"), "y").select("y", F.col("midrank").alias("ry"))
     n = pairs.agg(F.sum("c").cast("long")).scalar()
@@ -109,8 +111,8 @@ def kruskal_wallis(df: DataFrame, group: str, value: str) -> DataFrame:
     ``effect = (H - (k - 1)) / (n - 1)``; it can be negative.  H, p and the
     effect are null with fewer than two groups or when every value ties.
     """
-    gv = value_counts(df, value, [group])
-    ranks = midranks(value_counts(gv, value, weight="n"), value)
+    gv = reuse(value_counts(df, value, [group]))
+    ranks = reuse(midranks(value_counts(gv, value, weight="n"), value))
     per_group = (
         gv.join(ranks.select(value, "midrank"), value)
         .groupBy(group)
@@ -149,24 +151,31 @@ def token_effects(
     tokens; the "without" side of each token comes from the global totals, so
     every token is tested in one pass.
     """
-    base = df.where(F.col(value).isNotNull()).select(
-        F.col(value).cast("double").alias("v"), F.array_distinct(nonempty_tokens(F.col(tokens_col))).alias("toks")
+    # One scan: counts per (token, value), plus counts per value over all rows
+    # under a null token.  Everything else is derived from this small table.
+    held = df.where(F.col(value).isNotNull()).select(
+        F.col(value).cast("double").alias("v"),
+        F.explode(
+            F.concat(F.array(F.lit(None).cast("string")),
+                     F.array_distinct(nonempty_tokens(F.col(tokens_col))))
+        ).alias("token"),
     )
-    ranks = midranks(value_counts(base, "v"), "v").select("v", "midrank", "n")
+    per_value = reuse(held.groupBy("token", "v").agg(F.count(F.lit(1)).alias("c")))
+    counts = per_value.where(F.col("token").isNull()).select("v", F.col("c").alias("n"))
+    ranks = reuse(midranks(counts, "v").select("v", "midrank", "n"))
     glob = ranks.agg(
         F.sum("n").cast("double").alias("N"),
-        F.sum(F.col("n") * F.col("v")).alias("S"),
+        F.try_divide(F.sum(F.col("n") * F.col("v")), F.sum("n").cast("double")).alias("M"),
         tie_term(ranks).alias("T"),
     )
     n_total = glob.select("N").scalar()
-    mean_all = glob.select(F.try_divide(F.col("S"), F.col("N"))).scalar()
+    mean_all = glob.select("M").scalar()
     ties = glob.select("T").scalar()
-    centred_ss = base.agg(F.sum(F.pow(F.col("v") - mean_all, 2))).scalar()
+    centred_ss = ranks.agg(F.sum(F.col("n") * F.pow(F.col("v") - mean_all, 2))).scalar()
 
-    held = base.select(F.explode("toks").alias("token"), "v")
-    per_value = held.groupBy("token", "v").agg(F.count(F.lit(1)).alias("c"))
     with_side = (
-        per_value.join(ranks.select("v", "midrank"), "v")
+        per_value.where(F.col("token").isNotNull())
+        .join(ranks.select("v", "midrank"), "v")
         .groupBy("token")
         .agg(
             F.sum("c").alias("n1"),

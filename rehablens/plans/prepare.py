@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rehablens.functions.text import normalize_text
-from rehablens.operators.clean import UNKNOWN, fill_unknown
+from rehablens.operators.clean import fill_unknown
 from rehablens.operators.features import (
     CATEGORICAL_FEATURES,
     NUMERIC_FEATURES,
@@ -81,14 +81,19 @@ def split_rows(prepared: DataFrame, test_fraction: float = 0.2, seed: int = 42)
     return train_test_split(prepared, ROW_KEY, test_fraction, seed)
 
 
+def _prepared_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The model table written once; the split reads it more than once."""
+    return materialize(spark, prepare_model_table(spark, base_dir), "model_table")
+
+
 def split_train_test(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reproducible 80/20 split of the model table: exactly ceil(0.2 n) test rows, seed 42."""
-    return split_rows(prepare_model_table(spark, base_dir)).select(*ROW_KEY, "split")
+    return split_rows(_prepared_table(spark, base_dir)).select(*ROW_KEY, "split")
 
 
 def _split_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """The model table with its split, written once so both sides see the same rows."""
-    return materialize(spark, split_rows(prepare_model_table(spark, base_dir)), "model_split")
+    return materialize(spark, split_rows(_prepared_table(spark, base_dir)), "model_split")
 
 
 def numeric_feature_state(spark: SparkSession, base_dir: str) -> DataFrame:

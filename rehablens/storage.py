@@ -54,3 +54,15 @@ def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     path = new_location(spark, name)
     write_table(df, path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def reuse(df: DataFrame) -> DataFrame:
+    """Checkpoint a small intermediate that several later passes read.
+
+    Used for reduced tables (value counts, per-prefix counts) that feed
+    scalar subqueries and joins, so the upstream scan and aggregation run
+    once.  The checkpoint goes to the shared checkpoint folder, so it
+    survives the loss of an executor.
+    """
+    storage_root(df.sparkSession)
+    return df.checkpoint(eager=True)
