@@ -59,7 +59,7 @@ def fill_by_group_mode(
         )
         for c in columns
     }
-    return joined.withColumns(filled).drop(*[f"__mode_{c}" for c in columns])
+    return joined.withColumns(filled).select(*df.columns)
 
 
 def split_hash(keys: list[str], seed: int) -> Column:
