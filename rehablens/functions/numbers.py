@@ -16,6 +16,11 @@ def extract_number(col: Column) -> Column:
     return F.regexp_extract(col, "([0-9]+)", 1).try_cast("double")
 
 
+def has_number(col: Column) -> Column:
+    """True exactly where :func:`extract_number` is not null: the text holds an ASCII digit."""
+    return col.rlike("[0-9]")
+
+
 def split_tokens(col: Column, sep: str = ",") -> Column:
     """Split on every occurrence of ``sep``; empty tokens and spaces are kept."""
     return F.split(col, _quote(sep), -1)

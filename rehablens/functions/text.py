@@ -13,12 +13,18 @@ from functools import lru_cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Python's ``\s`` and ``str.strip`` treat U+001C..U+001F as white space, Java's
-# Unicode ``\s`` does not; this class matches the Python set.
-WHITESPACE_CLASS = r"[\s\x{1c}-\x{1f}]"
-_WS_RUN = "(?U)" + WHITESPACE_CLASS + "+"
-_WS_EDGES = "(?U)^" + WHITESPACE_CLASS + "+|" + WHITESPACE_CLASS + "+$"
-_WS_ONLY = "(?U)^" + WHITESPACE_CLASS + "*$"
+# The characters Python's ``str.isspace`` accepts (Java's ``\s`` is ASCII
+# only, and its Unicode mode misses U+001C..U+001F): tab to carriage return,
+# the four separators U+001C..U+001F, space, next line, no-break space,
+# Ogham space, the en-quad..hair spaces, line and paragraph separators,
+# narrow no-break, medium mathematical and ideographic spaces.
+WHITESPACE_CLASS = (
+    r"[\x{09}-\x{0d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
+    r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+)
+_WS_RUN = WHITESPACE_CLASS + "+"
+_WS_EDGES = "^" + WHITESPACE_CLASS + "+|" + WHITESPACE_CLASS + "+$"
+_WS_ONLY = "^" + WHITESPACE_CLASS + "*$"
 
 # Latin letters that have no ASCII decomposition and fold to more than one
 # letter or to a letter not named in their Unicode name.
@@ -128,8 +134,14 @@ def fold_to_ascii(col: Column) -> Column:
     """
     src, dst, multi = latin_fold_table()
     out = F.translate(col, src, dst)
-    for ch, rep in multi:
-        out = F.replace(out, F.lit(ch), F.lit(rep))
+    # Letters that fold to several ASCII letters are rare.  Rows holding one
+    # are found by deleting them all with ``translate`` and comparing
+    # lengths; only those rows fold them, by one pass over a constant array
+    # of (letter, replacement) pairs, which keeps the generated code small.
+    letters = "".join(ch for ch, _ in multi)
+    pairs = F.array(*[F.struct(F.lit(ch).alias("ch"), F.lit(rep).alias("rep")) for ch, rep in multi])
+    expanded = F.aggregate(pairs, out, lambda acc, p: F.replace(acc, p["ch"], p["rep"]))
+    out = F.when(F.length(F.translate(out, letters, "")) < F.length(out), expanded).otherwise(out)
     return F.regexp_replace(out, r"(?<=[A-Za-z])\p{M}+", "")
 
 

@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rehablens.functions.numbers import has_number
+
 EPISODE_KEY = ["treatment", "sessions", "patient_id"]
 MODEL_KEY = ["patient_id", "treatment"]
 
@@ -28,6 +30,31 @@ def all_not_null(columns: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns])
 
 
+# Cleaned columns whose null-ness can be read off the raw text they are
+# derived from: the cleaned name is null exactly when the raw name is, and a
+# duration number exactly when its text has no digit.
+_PRESENT_FROM_SOURCE = {
+    "treatment": ("treatment_raw", lambda c: c.isNotNull()),
+    "sessions": ("treatment_duration", has_number),
+    "minutes": ("session_duration", has_number),
+}
+
+
+def keys_present(df: DataFrame, keys: list[str]) -> Column:
+    """True when none of ``keys`` is null, tested on raw source columns where possible.
+
+    A filter on a derived column makes Catalyst inline the whole derivation
+    (text normalisation, number extraction) into the filter, so it runs
+    twice, and possibly in the scan before rows are spread over the tasks.
+    Testing the raw text gives the same rows at the cost of a null check.
+    """
+    tests = []
+    for key in keys:
+        source, test = _PRESENT_FROM_SOURCE.get(key, (None, None))
+        tests.append(test(F.col(source)) if source in df.columns else F.col(key).isNotNull())
+    return reduce(lambda a, b: a & b, tests)
+
+
 def group_mode(col: str | Column) -> Column:
     """Most frequent non-null value; ties go to the smallest (code-point order)."""
     return F.mode(col, deterministic=True)
@@ -41,7 +68,7 @@ def collapse_records(
     Rows with a null key are dropped.  Each column's mode is chosen on its
     own, so one output row can combine values from different input rows.
     """
-    keyed = df.where(all_not_null(keys))
+    keyed = df.where(keys_present(df, keys))
     aggs = [F.avg(F.col(c)).cast("double").alias(c) for c in mean_columns]
     aggs += [group_mode(c).alias(c) for c in mode_columns]
     return keyed.groupBy(*keys).agg(*aggs)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rehablens.operators.collapse import all_not_null
+from rehablens.operators.collapse import keys_present
 
 CONFLICT_KEY = ["patient_id", "treatment", "sessions"]
 
@@ -21,14 +21,14 @@ def find_conflicts(clean: DataFrame, more_than: int = 0, keys=CONFLICT_KEY, col:
     A null value gives its own row when present; ``n_diagnoses`` counts only
     non-null values.
     """
-    pairs = clean.where(all_not_null(list(keys))).select(*keys, col).distinct()
+    pairs = clean.where(keys_present(clean, list(keys))).select(*keys, col).distinct()
     counted = pairs.withColumn("n_diagnoses", F.count(col).over(Window.partitionBy(*keys)))
     return counted.where(F.col("n_diagnoses") > more_than)
 
 
 def conflict_summary(clean: DataFrame, thresholds=(0, 1), keys=CONFLICT_KEY, col: str = "diagnoses") -> DataFrame:
     """Per threshold: keys with more distinct non-null values than it, and their rows."""
-    per_key = clean.where(all_not_null(list(keys))).groupBy(*keys).agg(
+    per_key = clean.where(keys_present(clean, list(keys))).groupBy(*keys).agg(
         F.count_distinct(col).alias("n_distinct"), F.count(F.lit(1)).alias("n_rows")
     )
     aggs = []

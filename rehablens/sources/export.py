@@ -64,16 +64,31 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all task slots when its files give fewer splits.
+
+    A Parquet file is split at row-group boundaries, so a small export
+    written as one row group is read, cleaned and decoded by one task while
+    the other cores wait.  Such a scan is redistributed round-robin to the
+    default parallelism; a large table already yields more splits than
+    slots and is returned unchanged, with no extra shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Exported treatment sheet rows."""
-    return spark.read.schema(RECORD_SCHEMA).parquet(path)
+    return spread(spark.read.schema(RECORD_SCHEMA).parquet(path))
 
 
 def read_revisions(spark: SparkSession, path: str) -> DataFrame:
     """Change feed of corrections to the exported rows."""
-    return spark.read.schema(REVISION_SCHEMA).parquet(path)
+    return spread(spark.read.schema(REVISION_SCHEMA).parquet(path))
 
 
 def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
     """Uploaded clinic workbook files, one row per upload."""
-    return spark.read.schema(WORKBOOK_SCHEMA).parquet(path)
+    return spread(spark.read.schema(WORKBOOK_SCHEMA).parquet(path))

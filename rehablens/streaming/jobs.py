@@ -30,8 +30,8 @@ from rehablens.operators.collapse import (
     EPISODE_KEY,
     EPISODE_MEANS,
     MODE_COLUMNS,
-    all_not_null,
     group_mode,
+    keys_present,
 )
 from rehablens.operators.revisions import RECORD_OUTPUT
 from rehablens.sources.export import RECORD_SCHEMA, REVISION_SCHEMA, SHEET_COLUMNS, WORKBOOK_SCHEMA, table_path
@@ -105,7 +105,8 @@ def start_episode_table(
     """
     storage_root(spark)
     _use_rocksdb(spark)
-    clean = clean_records(read_stream(spark, source, RECORD_SCHEMA)).where(all_not_null(EPISODE_KEY))
+    rows = clean_records(read_stream(spark, source, RECORD_SCHEMA))
+    clean = rows.where(keys_present(rows, EPISODE_KEY))
     aggs = [F.avg(c).cast("double").alias(c) for c in EPISODE_MEANS]
     aggs += [group_mode(c).alias(c) for c in MODE_COLUMNS]
     changed = clean.groupBy(*EPISODE_KEY).agg(*aggs)
