@@ -107,7 +107,12 @@ def latin_fold_table() -> tuple[str, str, tuple[tuple[str, str], ...]]:
                 dst.append(base)
             else:
                 multi.append((ch, base))
-    multi.extend(LATIN_EXPANSIONS.items())
+    for ch, base in LATIN_EXPANSIONS.items():
+        if len(base) == 1:
+            src.append(ch)
+            dst.append(base)
+        else:
+            multi.append((ch, base))
     return "".join(src), "".join(dst), tuple(multi)
 
 

@@ -62,12 +62,16 @@ def fill_by_group_mode(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def prepared_rows(model_grain: DataFrame) -> DataFrame:
     """The model table: filled, lumped, normalised, mode-filled, rows with a target only."""
-    df = model_grain.withColumn("treatment_key", F.col("treatment"))
+    spark = model_grain.sparkSession
+    # Each lookup step joins its input with an aggregate of that input, so
+    # the collapsed rows and the lumped rows are written once and read back
+    # rather than derived again for every branch of the plan.
+    df = materialize(spark, model_grain, "model_grain").withColumn("treatment_key", F.col("treatment"))
     df = fill_unknown(df, ["chronic_conditions", "allergies"])
     df = lump_rare(df, "treatment", "treatment")
     df = lump_rare(df, "diagnoses", "diagnoses")
     df = df.withColumns({c: normalize_text(F.col(c)) for c in NORMALIZED})
-    df = fill_modes(df, "treatment", GROUP_FILLED)
+    df = fill_modes(materialize(spark, df, "model_lumped"), "treatment", GROUP_FILLED)
     df = fill_unknown(df, ["allergies", "chronic_conditions"])
     return df.where(F.col("sessions").isNotNull()).select(*MODEL_COLUMNS)
 
@@ -206,8 +210,10 @@ def regression_pipeline() -> Pipeline:
     return Pipeline(stages=[
         OneHotEncoder(inputCols=pos, outputCols=vec, handleInvalid="keep", dropLast=True),
         VectorAssembler(inputCols=NUMERIC_FEATURES + vec, outputCol="features"),
+        # L-BFGS keeps per-task state linear in the number of features; the
+        # normal-equation solver would sum a dense features-squared matrix.
         LinearRegression(featuresCol="features", labelCol="sessions", regParam=0.1,
-                         elasticNetParam=0.0, maxIter=100),
+                         elasticNetParam=0.0, maxIter=100, solver="l-bfgs"),
     ])
 
 
@@ -221,7 +227,8 @@ def sessions_regression(spark: SparkSession, base_dir: str) -> DataFrame:
     split = _split_table(spark, base_dir)
     fitted, _ = fitted_features(spark, split)
     long = fitted.transform(split, ROW_KEY + ["split"])
-    wide = _wide_features(long, fitted.vocabulary)
+    # Fitting, predicting and the error table all read the wide rows.
+    wide = materialize(spark, _wide_features(long, fitted.vocabulary), "wide_features")
     targets = split.select(*ROW_KEY, "sessions")
     train = wide.where(F.col("split") == "train").join(targets, ROW_KEY)
     model = regression_pipeline().fit(train)
