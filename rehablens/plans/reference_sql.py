@@ -101,3 +101,93 @@ scored AS (
 )
 SELECT * FROM scored WHERE abs(zscore) > 3 OR ratio > 2
 """
+
+# Episodes of treatments with more than ten episodes, per treatment.
+FREQUENT_TREATMENTS_SQL = f"""
+WITH {EPISODES_CTE}
+SELECT treatment, count(*) AS n_episodes FROM collapsed GROUP BY treatment HAVING count(*) > 10
+"""
+
+# Mean and spread of sessions and other means per frequent treatment.
+TREATMENT_GROUP_STATS_SQL = f"""
+WITH {EPISODES_CTE}
+SELECT treatment, count(*) AS n_episodes, avg(sessions) AS sessions_mean,
+       stddev_samp(sessions) AS sessions_std, avg(minutes) AS minutes_mean,
+       avg(age) AS age_mean, avg(n_conditions) AS n_conditions_mean
+FROM collapsed GROUP BY treatment HAVING count(*) > 10
+"""
+
+# Mean sessions per department, a missing department counted as unknown.
+MEAN_SESSIONS_BY_DEPARTMENT_SQL = f"""
+WITH {EPISODES_CTE}
+SELECT coalesce(department, 'Bilinmiyor') AS department, count(*) AS n_episodes,
+       avg(sessions) AS sessions_mean
+FROM collapsed GROUP BY ALL
+"""
+
+# Mean sessions per distinct (possibly fractional) condition count.
+MEAN_SESSIONS_BY_CONDITION_COUNT_SQL = f"""
+WITH {EPISODES_CTE}
+SELECT n_conditions, count(*) AS n_episodes, avg(sessions) AS sessions_mean
+FROM collapsed GROUP BY n_conditions
+"""
+
+# Share of episodes planned at exactly fifteen sessions.
+SESSIONS_SHARE_15_SQL = f"""
+WITH {EPISODES_CTE}
+SELECT count(*) AS n_episodes, count(*) FILTER (WHERE sessions = 15) AS n_at_15,
+       CASE WHEN count(*) = 0 THEN NULL
+            ELSE (count(*) FILTER (WHERE sessions = 15))::DOUBLE / count(*) END AS share
+FROM collapsed
+"""
+
+# One copy of each distinct export row.
+DEDUPE_EXACT_ROWS_SQL = "SELECT DISTINCT * FROM treatment_records"
+
+# Nationality groups by exact comparison.
+RECODE_NATIONALITY_SQL = """
+SELECT record_id, nationality,
+       CASE WHEN nationality IN ('Tokelau', 'Azerbaycan', 'Libya', 'Arnavutluk') THEN 'Yabancı'
+            WHEN nationality = 'Türkiye' THEN 'Türk'
+            ELSE 'Diğer' END AS nationality_group
+FROM treatment_records
+"""
+
+
+def _conflicts_sql(more_than: int) -> str:
+    """Distinct diagnoses under each episode key with more than ``more_than`` of them."""
+    return f"""
+WITH cleaned AS ({CLEAN_RECORDS_SQL}),
+pairs AS (
+  SELECT DISTINCT patient_id, treatment, sessions, diagnoses FROM cleaned
+  WHERE patient_id IS NOT NULL AND treatment IS NOT NULL AND sessions IS NOT NULL
+),
+counted AS (
+  SELECT *, count(diagnoses) OVER (PARTITION BY patient_id, treatment, sessions) AS n_diagnoses
+  FROM pairs
+)
+SELECT * FROM counted WHERE n_diagnoses > {more_than}
+"""
+
+
+# Every diagnosis of episode keys with any diagnosis.
+FIND_CONFLICTS_SQL = _conflicts_sql(0)
+# Every diagnosis of episode keys with two or more different diagnoses.
+FIND_TRUE_CONFLICTS_SQL = _conflicts_sql(1)
+
+# Distinct non-null values of each categorical episode column.
+DISTINCT_COUNTS_SQL = f"""
+WITH {EPISODES_CTE},
+e AS (SELECT * REPLACE (coalesce(department, 'Bilinmiyor') AS department) FROM collapsed)
+SELECT column_name AS "column", n_distinct, n_rows FROM (
+  SELECT 'treatment' AS column_name, count(DISTINCT treatment) AS n_distinct, count(*) AS n_rows FROM e
+  UNION ALL SELECT 'sex', count(DISTINCT sex), count(*) FROM e
+  UNION ALL SELECT 'blood_type', count(DISTINCT blood_type), count(*) FROM e
+  UNION ALL SELECT 'nationality', count(DISTINCT nationality), count(*) FROM e
+  UNION ALL SELECT 'chronic_conditions', count(DISTINCT chronic_conditions), count(*) FROM e
+  UNION ALL SELECT 'department', count(DISTINCT department), count(*) FROM e
+  UNION ALL SELECT 'allergies', count(DISTINCT allergies), count(*) FROM e
+  UNION ALL SELECT 'diagnoses', count(DISTINCT diagnoses), count(*) FROM e
+  UNION ALL SELECT 'body_sites', count(DISTINCT body_sites), count(*) FROM e
+)
+"""

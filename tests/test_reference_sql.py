@@ -14,6 +14,18 @@ CASES = {
     "episode_table": (episodes.episode_table, reference_sql.EPISODE_TABLE_SQL),
     "model_grain_table": (prepare.model_grain_table, reference_sql.MODEL_GRAIN_TABLE_SQL),
     "episode_anomalies": (episodes.episode_anomalies, reference_sql.EPISODE_ANOMALIES_SQL),
+    "frequent_treatments": (episodes.frequent_treatments, reference_sql.FREQUENT_TREATMENTS_SQL),
+    "treatment_group_stats": (episodes.treatment_group_stats, reference_sql.TREATMENT_GROUP_STATS_SQL),
+    "mean_sessions_by_department": (
+        episodes.mean_sessions_by_department, reference_sql.MEAN_SESSIONS_BY_DEPARTMENT_SQL),
+    "mean_sessions_by_condition_count": (
+        episodes.mean_sessions_by_condition_count, reference_sql.MEAN_SESSIONS_BY_CONDITION_COUNT_SQL),
+    "sessions_share_15": (episodes.sessions_share_15, reference_sql.SESSIONS_SHARE_15_SQL),
+    "dedupe_exact_rows": (records.dedupe_exact_rows, reference_sql.DEDUPE_EXACT_ROWS_SQL),
+    "recode_nationality": (records.recode_nationality, reference_sql.RECODE_NATIONALITY_SQL),
+    "find_conflicts": (records.find_conflicts_job, reference_sql.FIND_CONFLICTS_SQL),
+    "find_true_conflicts": (records.find_true_conflicts, reference_sql.FIND_TRUE_CONFLICTS_SQL),
+    "distinct_counts": (episodes.distinct_counts, reference_sql.DISTINCT_COUNTS_SQL),
 }
 
 
