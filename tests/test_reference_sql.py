@@ -35,3 +35,12 @@ def test_job_matches_reference_sql(spark, data_dir, name):
     job, sql = CASES[name]
     ok, why = same_result(job(spark, base), base, sql)
     assert ok, why
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_reference_sql_on_odd_rows(spark, data_dir, name):
+    """Same comparison on the small tables full of nulls, repeated rows and repeated keys."""
+    base = os.path.join(data_dir, "odd")
+    job, sql = CASES[name]
+    ok, why = same_result(job(spark, base), base, sql)
+    assert ok, why
