@@ -191,3 +191,135 @@ SELECT column_name AS "column", n_distinct, n_rows FROM (
   UNION ALL SELECT 'body_sites', count(DISTINCT body_sites), count(*) FROM e
 )
 """
+
+# Python's white-space set, as a DuckDB (RE2) character class.
+_WS_CLASS = (
+    r"[\t\n\x{0b}\f\r\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
+    r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+)
+
+# Right-closed age bands of the episode's mean age, with their order.
+_AGE_BAND_CASE = """CASE WHEN age > 0 AND age <= 18 THEN 1 WHEN age > 18 AND age <= 30 THEN 2
+            WHEN age > 30 AND age <= 50 THEN 3 WHEN age > 50 AND age <= 60 THEN 4
+            WHEN age > 60 AND age <= 70 THEN 5 WHEN age > 70 AND age <= 120 THEN 6 END"""
+_AGE_BAND_LABELS = (
+    "(VALUES (1, 'Çocuk (0-18)'), (2, 'Genç (19-30)'), (3, 'Orta yaş (30-50)'), "
+    "(4, '50-60'), (5, '60-70'), (6, '70+')) AS l(band_order, age_band)"
+)
+
+AGE_BANDS_SQL = f"""
+WITH {EPISODES_CTE},
+banded AS (SELECT treatment, sessions, patient_id, age, ({_AGE_BAND_CASE})::INTEGER AS band_order
+           FROM collapsed)
+SELECT b.treatment, b.sessions, b.patient_id, b.age, l.age_band, b.band_order
+FROM banded b LEFT JOIN {_AGE_BAND_LABELS} ON b.band_order = l.band_order
+"""
+
+# Mean sessions per age band, all six bands listed.
+MEAN_SESSIONS_BY_AGE_BAND_SQL = f"""
+WITH {EPISODES_CTE},
+banded AS (SELECT sessions, ({_AGE_BAND_CASE})::INTEGER AS band_order FROM collapsed)
+SELECT l.band_order::INTEGER AS band_order, l.age_band, count(b.sessions) AS n_episodes,
+       avg(b.sessions) AS sessions_mean
+FROM {_AGE_BAND_LABELS} LEFT JOIN banded b ON b.band_order = l.band_order
+GROUP BY l.band_order, l.age_band
+"""
+
+# Each episode against its own treatment's mean and spread.
+GROUP_DEVIATION_SQL = f"""
+WITH {EPISODES_CTE},
+stats AS (SELECT treatment, avg(sessions) AS sessions_mean, stddev_samp(sessions) AS sessions_std
+          FROM collapsed GROUP BY treatment)
+SELECT e.treatment, e.sessions, e.patient_id, s.sessions_mean, s.sessions_std,
+       abs(e.sessions - s.sessions_mean) AS diff,
+       e.sessions / nullif(s.sessions_mean, 0) AS ratio,
+       (e.sessions - s.sessions_mean) / nullif(s.sessions_std, 0) AS zscore
+FROM collapsed e JOIN stats s USING (treatment)
+"""
+
+# Mean sessions of domestic and foreign rows per treatment, where both exist.
+COMPARE_NATIONALITY_COHORTS_SQL = f"""
+WITH cleaned AS ({CLEAN_RECORDS_SQL}),
+grouped AS (
+  SELECT treatment, sessions,
+         CASE WHEN nationality IN ('Tokelau', 'Azerbaycan', 'Libya', 'Arnavutluk') THEN 'Yabancı'
+              WHEN nationality = 'Türkiye' THEN 'Türk' ELSE 'Diğer' END AS grp
+  FROM cleaned WHERE treatment IS NOT NULL
+),
+means AS (
+  SELECT treatment, avg(sessions) FILTER (WHERE grp = 'Türk') AS mean_turk,
+         avg(sessions) FILTER (WHERE grp = 'Yabancı') AS mean_foreign
+  FROM grouped GROUP BY treatment
+)
+SELECT * FROM means WHERE mean_turk IS NOT NULL AND mean_foreign IS NOT NULL
+"""
+
+
+def _explode_conditions_sql(fill_missing: bool) -> str:
+    """One row per comma-separated condition token, with its 1-based position."""
+    value = "coalesce(chronic_conditions, 'Bilinmiyor')" if fill_missing else "chronic_conditions"
+    where = "" if fill_missing else "WHERE chronic_conditions IS NOT NULL"
+    return f"""
+WITH cleaned AS ({CLEAN_RECORDS_SQL}),
+lists AS (SELECT record_id, patient_id, treatment, sessions, string_split({value}, ',') AS l
+          FROM cleaned {where})
+SELECT record_id, patient_id, treatment, sessions,
+       unnest(generate_series(1, len(l)))::INTEGER AS position, unnest(l) AS token
+FROM lists
+"""
+
+
+# Condition tokens of every row, a missing list read as unknown.
+EXPLODE_CONDITIONS_SQL = _explode_conditions_sql(True)
+# Condition tokens of the rows that have a condition list.
+EXPLODE_CONDITIONS_PRESENT_SQL = _explode_conditions_sql(False)
+
+# Frequency table of every raw text column, ranked within the column.
+_COUNTED_COLUMNS = [
+    "sex", "blood_type", "nationality", "chronic_conditions", "department", "allergies",
+    "diagnoses", "treatment", "treatment_duration", "body_sites", "session_duration",
+]
+CATEGORY_COUNTS_SQL = """
+WITH counts AS (
+""" + "\n  UNION ALL\n".join(
+    f"  SELECT '{c}' AS column_name, {c} AS value, count(*) AS n FROM treatment_records "
+    f"WHERE {c} IS NOT NULL GROUP BY {c}"
+    for c in _COUNTED_COLUMNS
+) + """
+)
+SELECT column_name AS "column", value, n,
+       (row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value ASC))::INTEGER AS rank
+FROM counts
+"""
+
+# Exact quartiles of sessions per treatment, interpolated linearly.
+SESSIONS_QUANTILES_BY_TREATMENT_SQL = f"""
+WITH {EPISODES_CTE}
+SELECT treatment, count(*) AS n, quantile_cont(sessions, 0.25) AS q25,
+       quantile_cont(sessions, 0.5) AS q50, quantile_cont(sessions, 0.75) AS q75
+FROM collapsed GROUP BY treatment
+"""
+
+# Mean position of each distinct sessions value among all episodes.
+MIDRANKS_SESSIONS_SQL = f"""
+WITH {EPISODES_CTE},
+counts AS (SELECT sessions, count(*) AS n FROM collapsed GROUP BY sessions)
+SELECT sessions, n,
+       sum(n) OVER (ORDER BY sessions ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+         - (n - 1) / 2.0 AS midrank
+FROM counts
+"""
+
+# Mean sessions per trimmed body-site token, ranked from shortest to longest mean.
+BODY_SITE_SUMMARY_SQL = f"""
+WITH {EPISODES_CTE},
+sites AS (
+  SELECT regexp_replace(unnest(string_split(coalesce(body_sites, 'Bilinmiyor'), ',')),
+                        '^{_WS_CLASS}+|{_WS_CLASS}+$', '', 'g') AS site, sessions
+  FROM collapsed
+),
+means AS (SELECT site, count(*) AS n, avg(sessions) AS sessions_mean FROM sites GROUP BY site)
+SELECT site, n, sessions_mean,
+       (row_number() OVER (ORDER BY sessions_mean ASC, site ASC))::INTEGER AS rank
+FROM means
+"""

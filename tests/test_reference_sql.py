@@ -26,6 +26,19 @@ CASES = {
     "find_conflicts": (records.find_conflicts_job, reference_sql.FIND_CONFLICTS_SQL),
     "find_true_conflicts": (records.find_true_conflicts, reference_sql.FIND_TRUE_CONFLICTS_SQL),
     "distinct_counts": (episodes.distinct_counts, reference_sql.DISTINCT_COUNTS_SQL),
+    "age_bands": (episodes.age_bands, reference_sql.AGE_BANDS_SQL),
+    "mean_sessions_by_age_band": (episodes.mean_sessions_by_age_band, reference_sql.MEAN_SESSIONS_BY_AGE_BAND_SQL),
+    "group_deviation": (episodes.group_deviation_job, reference_sql.GROUP_DEVIATION_SQL),
+    "compare_nationality_cohorts": (
+        records.compare_nationality_cohorts, reference_sql.COMPARE_NATIONALITY_COHORTS_SQL),
+    "explode_conditions": (records.explode_conditions, reference_sql.EXPLODE_CONDITIONS_SQL),
+    "explode_conditions_present": (
+        records.explode_conditions_present, reference_sql.EXPLODE_CONDITIONS_PRESENT_SQL),
+    "category_counts": (records.category_counts, reference_sql.CATEGORY_COUNTS_SQL),
+    "sessions_quantiles_by_treatment": (
+        episodes.sessions_quantiles_by_treatment, reference_sql.SESSIONS_QUANTILES_BY_TREATMENT_SQL),
+    "midranks_sessions": (episodes.midranks_sessions, reference_sql.MIDRANKS_SESSIONS_SQL),
+    "body_site_summary": (episodes.body_site_summary, reference_sql.BODY_SITE_SUMMARY_SQL),
 }
 
 
