@@ -323,3 +323,164 @@ SELECT site, n, sessions_mean,
        (row_number() OVER (ORDER BY sessions_mean ASC, site ASC))::INTEGER AS rank
 FROM means
 """
+
+# Episode columns summarised by the describe, fence and outlier queries.
+_DESCRIBED = ["age", "minutes", "n_conditions", "sessions"]
+_FENCED = ["age", "sessions", "minutes"]
+
+
+def _long_values(columns: list[str]) -> str:
+    """Episode values of ``columns`` as (column_name, v) rows, nulls dropped."""
+    return "\n  UNION ALL\n".join(
+        f"  SELECT '{c}' AS column_name, {c}::DOUBLE AS v FROM collapsed WHERE {c} IS NOT NULL"
+        for c in columns
+    )
+
+
+def _listed(columns: list[str]) -> str:
+    return "(VALUES " + ", ".join(f"('{c}')" for c in columns) + ") AS c(column_name)"
+
+
+# Count, mean, spread and quartiles of each numeric episode column.
+DESCRIBE_NUMERIC_SQL = f"""
+WITH {EPISODES_CTE},
+vals AS (
+{_long_values(_DESCRIBED)}
+),
+stats AS (
+  SELECT column_name, count(*) AS n, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS mn,
+         quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50,
+         quantile_cont(v, 0.75) AS q75, max(v) AS mx
+  FROM vals GROUP BY column_name
+)
+SELECT c.column_name AS "column", coalesce(s.n, 0) AS count, s.mean, s.std, s.mn AS min,
+       s.q25, s.q50, s.q75, s.mx AS max
+FROM {_listed(_DESCRIBED)} LEFT JOIN stats s USING (column_name)
+"""
+
+_FENCES_CTE = f"""
+vals AS (
+{_long_values(_FENCED)}
+),
+quart AS (
+  SELECT column_name, count(*) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.75) AS q3
+  FROM vals GROUP BY column_name
+),
+fences AS (
+  SELECT column_name, n, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper FROM quart
+)"""
+
+# Share of values outside the 1.5 interquartile-range fences per column.
+OUTLIER_RATES_SQL = f"""
+WITH {EPISODES_CTE},{_FENCES_CTE},
+outside AS (
+  SELECT f.column_name, count(*) FILTER (WHERE v.v < f.lower OR v.v > f.upper) AS n_outliers
+  FROM fences f JOIN vals v USING (column_name) GROUP BY f.column_name
+)
+SELECT c.column_name AS "column", coalesce(f.n, 0) AS n, f.lower, f.upper,
+       coalesce(o.n_outliers, 0) AS n_outliers,
+       CASE WHEN coalesce(f.n, 0) = 0 THEN NULL ELSE 100.0 * o.n_outliers / f.n END AS pct
+FROM {_listed(_FENCED)} LEFT JOIN fences f USING (column_name)
+LEFT JOIN outside o USING (column_name)
+"""
+
+# Episodes whose value lies outside its column's fences, one row per column.
+IQR_OUTLIERS_SQL = f"""
+WITH {EPISODES_CTE},{_FENCES_CTE},
+episode_vals AS (
+""" + "\n  UNION ALL\n".join(
+    f"  SELECT treatment, sessions, patient_id, '{c}' AS column_name, {c}::DOUBLE AS value "
+    f"FROM collapsed WHERE {c} IS NOT NULL"
+    for c in _FENCED
+) + """
+)
+SELECT e.treatment, e.sessions, e.patient_id, e.column_name AS "column", e.value, f.lower, f.upper
+FROM episode_vals e JOIN fences f USING (column_name)
+WHERE e.value < f.lower OR e.value > f.upper
+"""
+
+# Thirty equal-width bins of sessions, the largest value in the last bin.
+SESSIONS_HISTOGRAM_SQL = f"""
+WITH {EPISODES_CTE},
+rng AS (
+  SELECT CASE WHEN min(sessions) = max(sessions) THEN min(sessions) - 0.5 ELSE min(sessions) END AS lo,
+         CASE WHEN min(sessions) = max(sessions) THEN max(sessions) + 0.5 ELSE max(sessions) END AS hi
+  FROM collapsed
+),
+grid AS (
+  SELECT g.i::INTEGER AS bin, r.lo + (g.i - 1) * ((r.hi - r.lo) / 30.0) AS lower,
+         r.lo + g.i * ((r.hi - r.lo) / 30.0) AS upper
+  FROM rng r, generate_series(1, 30) AS g(i) WHERE r.lo IS NOT NULL
+)
+SELECT g.bin, g.lower, g.upper,
+       (SELECT count(*) FROM collapsed e
+        WHERE e.sessions >= g.lower AND (e.sessions < g.upper OR g.bin = 30)) AS n
+FROM grid g
+"""
+
+# Episode keys with more distinct diagnoses than each threshold, and their rows.
+CONFLICT_SUMMARY_SQL = f"""
+WITH cleaned AS ({CLEAN_RECORDS_SQL}),
+per_key AS (
+  SELECT count(DISTINCT diagnoses) AS n_distinct, count(*) AS n_rows FROM cleaned
+  WHERE patient_id IS NOT NULL AND treatment IS NOT NULL AND sessions IS NOT NULL
+  GROUP BY patient_id, treatment, sessions
+)
+SELECT t.threshold::INTEGER AS threshold, count(p.n_rows) AS n_keys,
+       coalesce(sum(p.n_rows), 0)::BIGINT AS n_rows
+FROM (VALUES (0), (1)) AS t(threshold) LEFT JOIN per_key p ON p.n_distinct > t.threshold
+GROUP BY t.threshold
+"""
+
+# Counts of the dirty values in the cleaned rows.
+QUALITY_REPORT_SQL = f"""
+WITH cleaned AS ({CLEAN_RECORDS_SQL}),
+c AS (
+  SELECT count(*) AS "rows",
+         count(*) FILTER (WHERE patient_id IS NULL) AS null_patient_id,
+         count(*) FILTER (WHERE treatment IS NULL) AS null_treatment,
+         count(*) FILTER (WHERE treatment = '') AS empty_treatment,
+         count(*) FILTER (WHERE sessions IS NULL) AS null_sessions,
+         count(*) FILTER (WHERE minutes IS NULL) AS null_minutes,
+         count(*) FILTER (WHERE age IS NULL) AS null_age,
+         count(*) FILTER (WHERE age = 0) AS age_zero,
+         count(*) FILTER (WHERE age > 120) AS age_over_120,
+         count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM treatment_records)) AS repeated_rows
+  FROM cleaned
+)
+UNPIVOT c ON COLUMNS(*) INTO NAME "check" VALUE n
+"""
+
+_SHEET = (
+    "patient_id, age, sex, blood_type, nationality, chronic_conditions, department, allergies, "
+    "diagnoses, treatment, treatment_duration, body_sites, session_duration"
+)
+
+# Current records: the latest revision of each record applied as an upsert.
+MERGE_RECORD_REVISIONS_SQL = f"""
+WITH recs AS (SELECT DISTINCT * FROM treatment_records),
+revs AS (SELECT DISTINCT * FROM record_revisions),
+latest AS (
+  SELECT * FROM revs
+  QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY revised_at DESC, revision_id DESC) = 1
+)
+SELECT r.record_id,
+""" + ",\n".join(
+    f"       CASE WHEN l.revision_id IS NULL THEN r.{c} ELSE l.{c} END AS {c}"
+    for c in [c.strip() for c in _SHEET.split(",")]
+) + """,
+       r.entered_at, r.exported_at, l.revision_id AS last_revision_id
+FROM recs r LEFT JOIN latest l USING (record_id)
+WHERE l.change_type IS DISTINCT FROM 'D'
+"""
+
+# One-off treatments and diagnoses planned at fifteen sessions relabelled as other.
+LUMP_RARE_CATEGORIES_SQL = f"""
+WITH {MODEL_GRAIN_CTE},
+tc AS (SELECT treatment, count(*) AS n FROM collapsed WHERE treatment IS NOT NULL GROUP BY treatment),
+dc AS (SELECT diagnoses, count(*) AS n FROM collapsed WHERE diagnoses IS NOT NULL GROUP BY diagnoses)
+SELECT m.patient_id, m.treatment, m.sessions, m.diagnoses,
+       CASE WHEN tc.n = 1 AND m.sessions = 15 THEN 'Diğer' ELSE m.treatment END AS treatment_lumped,
+       CASE WHEN dc.n = 1 AND m.sessions = 15 THEN 'Diğer' ELSE m.diagnoses END AS diagnoses_lumped
+FROM collapsed m LEFT JOIN tc USING (treatment) LEFT JOIN dc USING (diagnoses)
+"""

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from rehablens.plans import episodes, prepare, records, reference_sql
+from rehablens.plans import episodes, intake, prepare, records, reference_sql
 from tests.sqlcompare import same_result
 
 CASES = {
@@ -39,6 +39,14 @@ CASES = {
         episodes.sessions_quantiles_by_treatment, reference_sql.SESSIONS_QUANTILES_BY_TREATMENT_SQL),
     "midranks_sessions": (episodes.midranks_sessions, reference_sql.MIDRANKS_SESSIONS_SQL),
     "body_site_summary": (episodes.body_site_summary, reference_sql.BODY_SITE_SUMMARY_SQL),
+    "describe_numeric": (episodes.describe_numeric, reference_sql.DESCRIBE_NUMERIC_SQL),
+    "outlier_rates": (episodes.outlier_rates, reference_sql.OUTLIER_RATES_SQL),
+    "iqr_outliers": (episodes.iqr_outliers, reference_sql.IQR_OUTLIERS_SQL),
+    "sessions_histogram": (episodes.sessions_histogram, reference_sql.SESSIONS_HISTOGRAM_SQL),
+    "conflict_summary": (records.conflict_summary, reference_sql.CONFLICT_SUMMARY_SQL),
+    "quality_report": (records.quality_report, reference_sql.QUALITY_REPORT_SQL),
+    "merge_record_revisions": (intake.merge_record_revisions, reference_sql.MERGE_RECORD_REVISIONS_SQL),
+    "lump_rare_categories": (prepare.lump_rare_categories, reference_sql.LUMP_RARE_CATEGORIES_SQL),
 }
 
 
