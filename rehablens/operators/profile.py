@@ -7,12 +7,12 @@ of one job per column.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rehablens.functions.numbers import safe_divide
 from rehablens.operators.outliers import to_long
-from rehablens.operators.ranks import exact_quantiles
+from rehablens.operators.ranks import exact_quantiles, row_numbers
 
 DESCRIBE_PROBS = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
@@ -73,8 +73,7 @@ def category_counts(df: DataFrame, columns: list[str]) -> DataFrame:
         ).alias("kv")
     ).select("kv.column", "kv.value").where(F.col("value").isNotNull())
     counts = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("column").orderBy(F.desc("n"), F.asc("value"))
-    return counts.withColumn("rank", F.row_number().over(w).cast("int"))
+    return row_numbers(counts, ["column"], [F.desc("n"), F.asc("value")], "rank")
 
 
 def distinct_counts(df: DataFrame, columns: list[str]) -> DataFrame:

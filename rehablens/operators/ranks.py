@@ -129,3 +129,39 @@ def exact_quantiles(
     """
     cc = cumulative_counts(value_counts(df, value, by), value, by)
     return quantiles_from_cumulative(cc, value, probs, by)
+
+
+def row_numbers(
+    df: DataFrame, by: list[str], order: list[Column], name: str = "rank"
+) -> DataFrame:
+    """Exact 1-based row numbers within each ``by`` group, in ``order``, computed in parallel.
+
+    A window partitioned by the group alone sorts a whole group in one
+    task, however many rows it has.  Here rows are range-partitioned on
+    ``by + order``, so a large group spans several tasks; each task numbers
+    its own rows, and the row counts per task and group (at most tasks plus
+    groups rows, as the ranges are contiguous) give each task's offset.
+    ``order`` must make rows distinct within a group for the numbers to be
+    reproducible.
+    """
+    by = list(by)
+    ranged = df.repartitionByRange(*by, *order).withColumn("__part", F.spark_partition_id())
+    local = ranged.withColumn(
+        "__local", F.row_number().over(Window.partitionBy("__part", *by).orderBy(*order))
+    )
+    earlier = Window.partitionBy(*by).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        ranged.groupBy("__part", *by)
+        .agg(F.count(F.lit(1)).alias("__size"))
+        .withColumn("__offset", F.coalesce(F.sum("__size").over(earlier), F.lit(0)))
+        .select(F.col("__part").alias("__o_part"), *[F.col(c).alias(f"__o_{c}") for c in by],
+                "__offset")
+    )
+    # A null group is a group too: match it null-safely.
+    match = [F.col("__part") == F.col("__o_part")]
+    match += [F.col(c).eqNullSafe(F.col(f"__o_{c}")) for c in by]
+    return (
+        local.join(offsets, match)
+        .withColumn(name, (F.col("__offset") + F.col("__local")).cast("int"))
+        .drop("__part", "__local", "__offset", "__o_part", *[f"__o_{c}" for c in by])
+    )

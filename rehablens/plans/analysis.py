@@ -33,6 +33,7 @@ from rehablens.operators.ranks import (
     cumulative_counts,
     midranks,
     quantiles_from_cumulative,
+    row_numbers,
     value_counts,
 )
 from rehablens.operators.reshape import melt, multi_hot
@@ -91,8 +92,7 @@ def body_site_summary(ep: DataFrame) -> DataFrame:
     summary = sites.groupBy("site").agg(
         F.count(F.lit(1)).alias("n"), F.avg("sessions").alias("sessions_mean")
     )
-    w = Window.orderBy(F.asc("sessions_mean"), F.asc("site"))
-    return summary.withColumn("rank", F.row_number().over(w).cast("int"))
+    return row_numbers(summary, [], [F.asc("sessions_mean"), F.asc("site")], "rank")
 
 
 def box_stats_sessions(ep: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from rehablens.operators.ranks import exact_quantiles, midranks, value_counts
+from rehablens.operators.ranks import exact_quantiles, midranks, row_numbers, value_counts
 from tests.worked import worked
 
 
@@ -68,3 +68,26 @@ def test_ranks_do_not_depend_on_partitioning(spark):
     a = {r["v"]: r["midrank"] for r in midranks(value_counts(df.repartition(1), "v"), "v").collect()}
     b = {r["v"]: r["midrank"] for r in midranks(value_counts(df.repartition(7, F.rand()), "v"), "v").collect()}
     assert a == b
+
+
+def test_row_numbers_match_brute_force_with_a_hot_group(spark):
+    """A group holding a third of the rows spans several tasks and is still numbered exactly."""
+    rng = np.random.default_rng(7)
+    rows = [("hot", int(n), f"v{i:05d}") for i, n in enumerate(rng.integers(0, 20, 600))]
+    rows += [(g, int(n), f"w{i:05d}") for i, (g, n) in
+             enumerate(zip(rng.choice(["a", "b", "c", ""], 1200), rng.integers(0, 20, 1200)))]
+    rows += [(None, 3, "x1"), (None, 3, "x0")]
+    df = spark.createDataFrame(rows, "g string, n long, value string").repartition(6)
+    out = row_numbers(df, ["g"], [F.desc("n"), F.asc("value")], "rank")
+    got = {(r["g"], r["value"]): r["rank"] for r in out.collect()}
+    expected = {}
+    for g in {r[0] for r in rows}:
+        members = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[1], r[2]))
+        expected.update({(g, r[2]): i + 1 for i, r in enumerate(members)})
+    assert got == expected
+
+
+def test_row_numbers_without_groups(spark):
+    df = spark.createDataFrame([(float(x),) for x in [3, 1, 2, 5, 4]], "v double")
+    out = row_numbers(df, [], [F.asc("v")], "r").collect()
+    assert {r["v"]: r["r"] for r in out} == {1.0: 1, 2.0: 2, 3.0: 3, 4.0: 4, 5.0: 5}
