@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rehablens.operators.clean import OTHER, UNKNOWN
 from rehablens.operators.collapse import group_mode
 from rehablens.operators.outliers import to_long
-from rehablens.operators.ranks import exact_quantiles
+from rehablens.operators.ranks import exact_quantiles, row_numbers
 from rehablens.storage import reuse
 
 NUMERIC_FEATURES = ["age", "n_conditions", "minutes"]
@@ -190,11 +190,9 @@ def category_vocabulary(
         .distinct()
     )
     order = F.create_map(*[x for i, c in enumerate(columns) for x in (F.lit(c), F.lit(i))])
-    positioned = cats.withColumns(
-        {
-            "position": (F.row_number().over(Window.partitionBy("column").orderBy("category")) - 1).cast("int"),
-            "col_order": order[F.col("column")],
-        }
+    numbered = row_numbers(cats, ["column"], [F.asc("category")], "position")
+    positioned = numbered.withColumns(
+        {"position": (F.col("position") - 1).cast("int"), "col_order": order[F.col("column")]}
     )
     sizes = positioned.groupBy("column", "col_order").agg(F.count(F.lit(1)).alias("size"))
     offsets = sizes.withColumn(

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rehablens.functions.numbers import nonempty_tokens, split_tokens
 from rehablens.functions.text import trim_whitespace
+from rehablens.operators.ranks import row_numbers
 
 
 def explode_tokens(
@@ -27,13 +28,11 @@ def explode_tokens(
 def token_vocabulary(held: DataFrame) -> DataFrame:
     """Distinct tokens sorted by code point with a 0-based ``token_index``.
 
-    The vocabulary is one row per distinct token; numbering it is a single
-    sorted pass over that (small) table.
+    The vocabulary is one row per distinct token, numbered in parallel.
     """
     distinct = held.select("token").distinct()
-    return distinct.withColumn(
-        "token_index", (F.row_number().over(Window.orderBy("token")) - 1).cast("int")
-    )
+    numbered = row_numbers(distinct, [], [F.asc("token")], "token_index")
+    return numbered.withColumn("token_index", (F.col("token_index") - 1).cast("int"))
 
 
 def multi_hot(df: DataFrame, keys: list[str], col: str) -> DataFrame:

@@ -205,9 +205,11 @@ def condition_effects(ep: DataFrame) -> DataFrame:
 def top_condition_effects(ep: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` significant conditions with the largest ``|d|`` (null last, ties by token)."""
     sig = condition_effects(ep).where("significant")
-    w = Window.orderBy(F.abs("d").desc_nulls_last(), F.asc("token"))
-    ranked = sig.withColumn("rank", F.row_number().over(w).cast("int"))
-    return ranked.where(F.col("rank") <= k).select(
+    order = [F.abs("d").desc_nulls_last(), F.asc("token")]
+    # An ordered limit keeps the k best per task before merging; only those k are ranked.
+    top = sig.orderBy(*order).limit(k)
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    return ranked.select(
         "rank", "token", "p", "d", "mean_without", "mean_with"
     )
 
