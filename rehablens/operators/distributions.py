@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rehablens.operators.ranks import cumulative_counts, quantiles_from_cumulative, value_counts
+from rehablens.storage import reuse
 
 BOX_PROBS = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 _SQRT_2PI = math.sqrt(2.0 * math.pi)
@@ -71,9 +72,10 @@ def histogram(df: DataFrame, value: str, bins: int = 30) -> DataFrame:
     ``lo + i * w`` exactly as reported.
     """
     vals = df.select(F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
-    lo, hi = _range(vals, "v")
+    # The range and the counts all read one checkpointed table of distinct values.
+    vc = reuse(value_counts(vals, "v"))
+    lo, hi = _range(vc, "v")
     w = (hi - lo) / float(bins)
-    vc = value_counts(vals, "v")
     guess = F.least(F.greatest(F.floor((F.col("v") - lo) / w) + 1, F.lit(1)), F.lit(bins))
 
     def edge(i: Column) -> Column:
@@ -112,15 +114,19 @@ def kde(df: DataFrame, value: str, grid: int = 200, hist_bins: int = 30) -> Data
     fewer than two values or no spread.
     """
     vals = df.select(F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
-    st = vals.agg(
-        F.count(F.lit(1)).alias("n"), F.stddev_samp("v").alias("s"),
+    # Every statistic below reads one checkpointed table of distinct values
+    # and their counts; the spread is a two-pass weighted sum of squares.
+    vc = reuse(value_counts(vals, "v"))
+    first = vc.agg(
+        F.sum("n").cast("double").alias("n"), (F.sum(F.col("n") * F.col("v")) / F.sum("n")).alias("m"),
         F.min("v").alias("lo"), F.max("v").alias("hi"),
     )
-    n = st.select(F.col("n").cast("double")).scalar()
-    h = st.select(F.col("s") * F.pow(F.col("n").cast("double"), -0.2)).scalar()
-    lo, hi = st.select("lo").scalar(), st.select("hi").scalar()
+    n = first.select("n").scalar()
+    mean = first.select("m").scalar()
+    lo, hi = first.select("lo").scalar(), first.select("hi").scalar()
+    ss = vc.agg(F.sum(F.col("n") * F.pow(F.col("v") - mean, 2))).scalar()
+    h = F.sqrt(F.try_divide(ss, n - 1)) * F.pow(n, -0.2)
     step = (hi - lo) / float(grid - 1)
-    vc = value_counts(vals, "v")
     points = vc.select("v", "n", F.posexplode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("point", "j"))
     x = lo + F.col("point") * step
     sums = points.groupBy("point").agg(F.sum(_gaussian_sum(x, F.col("v"), h, F.col("n"))).alias("k"))

@@ -12,6 +12,7 @@ from rehablens.sources.export import (
     read_workbooks,
     table_path,
 )
+from rehablens.storage import materialize
 
 
 def records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -36,6 +37,16 @@ def episode_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return episodes(cleaned(spark, base_dir))
 
 
+def written_episode_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Episode table written once and read back, for jobs that read their episodes more than once.
+
+    A job that joins per-treatment statistics back to the episodes, or takes
+    several quantiles, would otherwise clean and collapse the export once per
+    branch of its plan.
+    """
+    return materialize(spark, episode_rows(spark, base_dir), "episodes")
+
+
 def model_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Model-grain table (not written)."""
     return model_grain(cleaned(spark, base_dir))

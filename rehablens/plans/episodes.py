@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rehablens.operators.outliers import group_anomalies, group_deviation, group_stats
 from rehablens.plans import analysis as A
-from rehablens.plans.common import episode_rows
+from rehablens.plans.common import episode_rows, written_episode_rows
 from rehablens.storage import materialize
 
 ANOMALY_MEANS = {
@@ -48,7 +48,7 @@ def episode_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
     z-score of sessions exceeds 3 in absolute value or whose sessions are
     more than twice the treatment mean.
     """
-    return anomalies_of(episode_rows(spark, base_dir))
+    return anomalies_of(written_episode_rows(spark, base_dir))
 
 
 def frequent_treatments(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -70,16 +70,19 @@ def treatment_group_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def group_deviation_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every episode against its own treatment's session mean and spread."""
-    out = group_deviation(episode_rows(spark, base_dir), "treatment", "sessions")
+    out = group_deviation(written_episode_rows(spark, base_dir), "treatment", "sessions")
     return out.select(
         "treatment", "sessions", "patient_id", "sessions_mean", "sessions_std",
         "diff", "ratio", "zscore",
     )
 
 
-def _on_episodes(analysis, doc: str):
+def _on_episodes(analysis, doc: str, rereads: bool = False):
+    """A job running ``analysis`` on the episodes; written first when it reads them more than once."""
+    source = written_episode_rows if rereads else episode_rows
+
     def job(spark: SparkSession, base_dir: str) -> DataFrame:
-        return analysis(episode_rows(spark, base_dir))
+        return analysis(source(spark, base_dir))
 
     job.__name__ = analysis.__name__
     job.__doc__ = doc
@@ -94,17 +97,21 @@ mean_sessions_by_department = _on_episodes(
 mean_sessions_by_condition_count = _on_episodes(
     A.mean_sessions_by_condition_count, "Mean planned sessions per mean chronic-condition count.")
 body_site_summary = _on_episodes(
-    A.body_site_summary, "Mean planned sessions and count per treated body site, ranked by mean.")
+    A.body_site_summary, "Mean planned sessions and count per treated body site, ranked by mean.",
+    rereads=True)
 box_stats_sessions = _on_episodes(
-    A.box_stats_sessions, "Box-plot numbers of sessions overall and by age band, sex, department, blood type.")
+    A.box_stats_sessions, "Box-plot numbers of sessions overall and by age band, sex, department, blood type.",
+    rereads=True)
 sessions_histogram = _on_episodes(A.sessions_histogram, "Thirty equal-width bin counts of sessions.")
 sessions_density = _on_episodes(
     A.sessions_density, "Gaussian kernel density of sessions on 200 points, also scaled to the histogram.")
 violin_by_condition_count = _on_episodes(
-    A.violin_by_condition_count, "Per condition count: a density of sessions on 100 points and quartiles.")
+    A.violin_by_condition_count, "Per condition count: a density of sessions on 100 points and quartiles.",
+    rereads=True)
 scatter_points = _on_episodes(A.scatter, "Weighted scatter points of sessions against age and minutes.")
 multi_hot_conditions = _on_episodes(
-    A.multi_hot_conditions, "Sparse indicator rows of chronic-condition tokens against a sorted vocabulary.")
+    A.multi_hot_conditions, "Sparse indicator rows of chronic-condition tokens against a sorted vocabulary.",
+    rereads=True)
 midranks_sessions = _on_episodes(A.midranks_sessions, "Midranks of sessions over all episodes.")
 correlation_matrix = _on_episodes(
     A.correlations, "Pairwise-complete Pearson correlations of age, minutes, condition count, sessions.")
@@ -113,11 +120,14 @@ pearson_minutes_sessions = _on_episodes(
 spearman_minutes_sessions = _on_episodes(
     A.spearman_minutes_sessions, "Spearman correlation of minutes with sessions and its p-value.")
 iqr_outliers = _on_episodes(
-    A.iqr_outliers, "Episodes whose age, sessions or minutes lie outside that column's 1.5 IQR fences.")
+    A.iqr_outliers, "Episodes whose age, sessions or minutes lie outside that column's 1.5 IQR fences.",
+    rereads=True)
 outlier_rates = _on_episodes(
-    A.outlier_rates_of, "Percentage of outlying age, sessions and minutes values by the 1.5 IQR rule.")
+    A.outlier_rates_of, "Percentage of outlying age, sessions and minutes values by the 1.5 IQR rule.",
+    rereads=True)
 approx_outlier_rates = _on_episodes(
-    A.approx_outlier_rates, "Outlier percentages with approximate quartiles, for very large inputs.")
+    A.approx_outlier_rates, "Outlier percentages with approximate quartiles, for very large inputs.",
+    rereads=True)
 approx_sessions_quantiles = _on_episodes(
     A.approx_sessions_quantiles, "Approximate quartiles of sessions per treatment.")
 sessions_quantiles_by_treatment = _on_episodes(
@@ -131,7 +141,8 @@ top_condition_effects = _on_episodes(
 top_effects_long = _on_episodes(
     A.top_effects_long, "The top five condition effects as long rows for a grouped bar chart.")
 describe_numeric = _on_episodes(
-    A.describe, "Count, mean, std, min, quartiles and max of each numeric episode column.")
+    A.describe, "Count, mean, std, min, quartiles and max of each numeric episode column.",
+    rereads=True)
 distinct_counts = _on_episodes(
     A.distinct_counts_of, "Exact distinct values of each categorical episode column.")
 sessions_share_15 = _on_episodes(A.sessions_share_15, "Share of episodes planned at exactly 15 sessions.")
@@ -139,5 +150,5 @@ sessions_share_15 = _on_episodes(A.sessions_share_15, "Share of episodes planned
 
 def treatment_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """One summary row per treatment, including its number of anomalous episodes."""
-    ep = episode_rows(spark, base_dir)
+    ep = written_episode_rows(spark, base_dir)
     return A.treatment_profile(ep, anomalies_of(ep))

@@ -76,3 +76,7 @@ def test_violin_groups(spark):
     h = ya.std(ddof=1) * 4 ** (-0.2)
     assert abs(a[0]["x"] - (5 - 2 * h)) < 1e-9 and abs(a[-1]["x"] - (15 + 2 * h)) < 1e-9
     assert (a[0]["q1"], a[0]["median"], a[0]["q3"]) == (8.75, 10.0, 11.25)
+
+
+def test_kde_single_value_gives_no_rows(spark):
+    assert kde(spark.createDataFrame([(4.0,)], "y double"), "y").count() == 0
