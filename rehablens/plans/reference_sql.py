@@ -34,7 +34,9 @@ def _clean_treatment(expr: str) -> str:
     return f"trim(regexp_replace({removed}, '\\s+', ' ', 'g'))"
 
 
-CLEAN_RECORDS_SQL = f"""
+def _clean_sql(source: str) -> str:
+    """Cleaned rows of ``source``, a table or subquery with the export's columns."""
+    return f"""
 SELECT record_id, patient_id, age, sex, blood_type, nationality, chronic_conditions,
        department, allergies, diagnoses,
        treatment AS treatment_raw,
@@ -46,10 +48,13 @@ SELECT record_id, patient_id, age, sex, blood_type, nationality, chronic_conditi
                             lambda t: regexp_replace(t, '^\\s+|\\s+$', '', 'g') <> '')) AS INTEGER)
          AS n_conditions,
        entered_at, exported_at
-FROM treatment_records
+FROM {source}
 """
 
 
+CLEAN_RECORDS_SQL = _clean_sql("treatment_records")
+
+
 def _collapse(source: str, keys: list[str], means: list[str]) -> str:
     """Group ``source`` by ``keys``: means, and modes with ties to the smallest value."""
     k = ", ".join(keys)
@@ -484,3 +489,89 @@ SELECT m.patient_id, m.treatment, m.sessions, m.diagnoses,
        CASE WHEN dc.n = 1 AND m.sessions = 15 THEN 'Diğer' ELSE m.diagnoses END AS diagnoses_lumped
 FROM collapsed m LEFT JOIN tc USING (treatment) LEFT JOIN dc USING (diagnoses)
 """
+
+# The six free-text columns of every row, normalised (no words removed).
+NORMALIZE_TEXT_COLUMNS_SQL = "SELECT record_id, " + ", ".join(
+    f"{_normalize(c)} AS {c}"
+    for c in ["treatment", "diagnoses", "body_sites", "department", "allergies", "chronic_conditions"]
+) + " FROM treatment_records"
+
+
+def _modes_by(source: str, key: str, columns: list[str]) -> str:
+    """Per ``key``: the most frequent non-null value of each column, ties to the smallest."""
+    parts = []
+    for c in columns:
+        parts.append(
+            f"m_{c} AS (SELECT {key}, first({c} ORDER BY n DESC, {c} ASC) AS mode_{c} FROM "
+            f"(SELECT {key}, {c}, count(*) AS n FROM {source} WHERE {c} IS NOT NULL GROUP BY ALL) "
+            f"GROUP BY {key})"
+        )
+    return ",\n".join(parts)
+
+
+_GROUP_FILLED = ["diagnoses", "body_sites", "department"]
+
+# Missing diagnoses, body sites and departments filled with their treatment's mode.
+FILL_BY_GROUP_MODE_SQL = f"""
+WITH {MODEL_GRAIN_CTE},
+{_modes_by("collapsed", "treatment", _GROUP_FILLED)}
+SELECT g.patient_id, g.treatment,
+""" + ",\n".join(
+    f"       coalesce(g.{c}, m_{c}.mode_{c}, 'Bilinmiyor') AS {c}" for c in _GROUP_FILLED
+) + "\nFROM collapsed g\n" + "\n".join(
+    f"LEFT JOIN m_{c} USING (treatment)" for c in _GROUP_FILLED
+) + "\n"
+
+# The episode table rebuilt on the current records after the revision merge.
+CURRENT_EPISODE_TABLE_SQL = "WITH " + _collapse(
+    _clean_sql(f"({MERGE_RECORD_REVISIONS_SQL})"),
+    ["treatment", "sessions", "patient_id"], ["age", "minutes", "n_conditions"],
+) + "\nSELECT * FROM collapsed"
+
+# One summary row per treatment, with its count of anomalous episodes.
+TREATMENT_PROFILE_SQL = f"""
+WITH anomalies AS ({EPISODE_ANOMALIES_SQL}),
+{EPISODES_CTE},
+per_treatment AS (
+  SELECT treatment, count(*) AS n_episodes, count(DISTINCT patient_id) AS n_patients,
+         avg(sessions) AS sessions_mean, stddev_samp(sessions) AS sessions_std,
+         quantile_cont(sessions, 0.25) AS q1, quantile_cont(sessions, 0.5) AS median,
+         quantile_cont(sessions, 0.75) AS q3,
+         (count(*) FILTER (WHERE sessions = 15))::DOUBLE / count(*) AS share_15,
+         avg(minutes) AS minutes_mean
+  FROM collapsed GROUP BY treatment
+),
+flagged AS (SELECT treatment, count(*) AS n FROM anomalies GROUP BY treatment)
+SELECT p.*, CASE WHEN p.n_episodes > 10 THEN coalesce(f.n, 0) END AS n_anomalies
+FROM per_treatment p LEFT JOIN flagged f USING (treatment)
+"""
+
+_PREP_NORMALIZED = ["diagnoses", "body_sites", "department", "allergies", "chronic_conditions"]
+
+# The model table: sentinels, lumping, normalisation and group-mode filling, in that order.
+PREPARE_MODEL_TABLE_SQL = f"""
+WITH {MODEL_GRAIN_CTE},
+s1 AS (SELECT * REPLACE (coalesce(chronic_conditions, 'Bilinmiyor') AS chronic_conditions,
+                          coalesce(allergies, 'Bilinmiyor') AS allergies),
+              treatment AS treatment_key
+       FROM collapsed),
+tc AS (SELECT treatment, count(*) AS n FROM s1 WHERE treatment IS NOT NULL GROUP BY treatment),
+s2 AS (SELECT s1.* REPLACE (CASE WHEN tc.n = 1 AND s1.sessions = 15 THEN 'Diğer'
+                                 ELSE s1.treatment END AS treatment)
+       FROM s1 LEFT JOIN tc USING (treatment)),
+dc AS (SELECT diagnoses, count(*) AS n FROM s2 WHERE diagnoses IS NOT NULL GROUP BY diagnoses),
+s3 AS (SELECT s2.* REPLACE (CASE WHEN dc.n = 1 AND s2.sessions = 15 THEN 'Diğer'
+                                 ELSE s2.diagnoses END AS diagnoses)
+       FROM s2 LEFT JOIN dc USING (diagnoses)),
+s4 AS (SELECT * REPLACE ({", ".join(f"{_normalize(c)} AS {c}" for c in _PREP_NORMALIZED)}) FROM s3),
+{_modes_by("s4", "treatment", _GROUP_FILLED)}
+SELECT s4.patient_id, s4.treatment_key, s4.treatment, s4.sessions, s4.age, s4.minutes,
+       s4.n_conditions,
+""" + ",\n".join(
+    f"       coalesce(s4.{c}, m_{c}.mode_{c}, 'Bilinmiyor') AS {c}" for c in _GROUP_FILLED
+) + """,
+       s4.allergies, s4.chronic_conditions
+FROM s4
+""" + "\n".join(f"LEFT JOIN m_{c} USING (treatment)" for c in _GROUP_FILLED) + """
+WHERE s4.sessions IS NOT NULL
+"""

@@ -47,6 +47,11 @@ CASES = {
     "quality_report": (records.quality_report, reference_sql.QUALITY_REPORT_SQL),
     "merge_record_revisions": (intake.merge_record_revisions, reference_sql.MERGE_RECORD_REVISIONS_SQL),
     "lump_rare_categories": (prepare.lump_rare_categories, reference_sql.LUMP_RARE_CATEGORIES_SQL),
+    "normalize_text_columns": (records.normalize_text_columns, reference_sql.NORMALIZE_TEXT_COLUMNS_SQL),
+    "fill_by_group_mode": (prepare.fill_by_group_mode, reference_sql.FILL_BY_GROUP_MODE_SQL),
+    "current_episode_table": (intake.current_episode_table, reference_sql.CURRENT_EPISODE_TABLE_SQL),
+    "treatment_profile": (episodes.treatment_profile, reference_sql.TREATMENT_PROFILE_SQL),
+    "prepare_model_table": (prepare.prepare_model_table, reference_sql.PREPARE_MODEL_TABLE_SQL),
 }
 
 
