@@ -575,3 +575,63 @@ FROM s4
 """ + "\n".join(f"LEFT JOIN m_{c} USING (treatment)" for c in _GROUP_FILLED) + """
 WHERE s4.sessions IS NOT NULL
 """
+
+# Row count, distinct patients and mean sessions per cleaned treatment.
+STREAM_TREATMENT_STATS_SQL = f"""
+WITH cleaned AS ({CLEAN_RECORDS_SQL})
+SELECT treatment, count(*) AS n_rows, count(DISTINCT patient_id) AS n_patients,
+       avg(sessions) AS sessions_mean
+FROM cleaned WHERE treatment IS NOT NULL GROUP BY treatment
+"""
+
+# Box-plot numbers of sessions overall and per age band, sex, department and blood type.
+BOX_STATS_SESSIONS_SQL = f"""
+WITH {EPISODES_CTE},
+banded AS (SELECT *, ({_AGE_BAND_CASE})::INTEGER AS band_order FROM collapsed),
+labelled AS (SELECT b.*, l.age_band FROM banded b LEFT JOIN {_AGE_BAND_LABELS} USING (band_order)),
+grouped AS (
+  SELECT 'all' AS grouping, 'all' AS grp, sessions AS v FROM labelled
+  UNION ALL SELECT 'age_band', age_band, sessions FROM labelled WHERE age_band IS NOT NULL
+  UNION ALL SELECT 'sex', sex, sessions FROM labelled WHERE sex IS NOT NULL
+  UNION ALL SELECT 'department', coalesce(department, 'Bilinmiyor'), sessions FROM labelled
+  UNION ALL SELECT 'blood_type', blood_type, sessions FROM labelled WHERE blood_type IS NOT NULL
+),
+quart AS (
+  SELECT grouping, grp, count(*) AS n, quantile_cont(v, 0.25) AS q1,
+         quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q3
+  FROM grouped GROUP BY grouping, grp
+),
+fenced AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM quart)
+SELECT f.grouping, f.grp, f.n, f.q1, f.median, f.q3,
+       min(g.v) FILTER (WHERE g.v >= f.lo) AS whisker_low,
+       max(g.v) FILTER (WHERE g.v <= f.hi) AS whisker_high,
+       count(*) FILTER (WHERE g.v < f.lo OR g.v > f.hi) AS n_beyond
+FROM fenced f JOIN grouped g USING (grouping, grp)
+GROUP BY f.grouping, f.grp, f.n, f.q1, f.median, f.q3
+"""
+
+# Episode counts per distinct (x, sessions) point, x being age or minutes.
+SCATTER_POINTS_SQL = f"""
+WITH {EPISODES_CTE}
+SELECT 'age' AS pair, age::DOUBLE AS x, sessions AS y, count(*) AS n
+FROM collapsed WHERE age IS NOT NULL GROUP BY age, sessions
+UNION ALL
+SELECT 'minutes', minutes::DOUBLE, sessions, count(*)
+FROM collapsed WHERE minutes IS NOT NULL GROUP BY minutes, sessions
+"""
+
+_CORRELATED = ["age", "minutes", "n_conditions", "sessions"]
+
+# Pearson correlations of every ordered pair over episodes where both values are present.
+CORRELATION_MATRIX_SQL = f"""
+WITH {EPISODES_CTE}
+""" + "\nUNION ALL\n".join(
+    f"""SELECT '{a}' AS col_a, '{b}' AS col_b, n,
+       CASE WHEN n < 2 OR va = 0 OR vb = 0 THEN NULL {"WHEN TRUE THEN 1.0 " if a == b else ""}ELSE r END AS r
+FROM (SELECT count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) AS n,
+             var_pop({a}) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) AS va,
+             var_pop({b}) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) AS vb,
+             corr({a}, {b}) AS r
+      FROM collapsed)"""
+    for a in _CORRELATED for b in _CORRELATED
+) + "\n"

@@ -7,6 +7,7 @@ import os
 import pytest
 
 from rehablens.plans import episodes, intake, prepare, records, reference_sql
+from rehablens.streaming import jobs as streaming
 from tests.sqlcompare import same_result
 
 CASES = {
@@ -52,6 +53,13 @@ CASES = {
     "current_episode_table": (intake.current_episode_table, reference_sql.CURRENT_EPISODE_TABLE_SQL),
     "treatment_profile": (episodes.treatment_profile, reference_sql.TREATMENT_PROFILE_SQL),
     "prepare_model_table": (prepare.prepare_model_table, reference_sql.PREPARE_MODEL_TABLE_SQL),
+    "box_stats_sessions": (episodes.box_stats_sessions, reference_sql.BOX_STATS_SESSIONS_SQL),
+    "scatter_points": (episodes.scatter_points, reference_sql.SCATTER_POINTS_SQL),
+    "correlation_matrix": (episodes.correlation_matrix, reference_sql.CORRELATION_MATRIX_SQL),
+    "stream_clean_records": (streaming.stream_clean_records, reference_sql.CLEAN_RECORDS_SQL),
+    "stream_episode_table": (streaming.stream_episode_table, reference_sql.EPISODE_TABLE_SQL),
+    "stream_treatment_stats": (streaming.stream_treatment_stats, reference_sql.STREAM_TREATMENT_STATS_SQL),
+    "stream_merge_revisions": (streaming.stream_merge_revisions, reference_sql.MERGE_RECORD_REVISIONS_SQL),
 }
 
 
