@@ -8,6 +8,8 @@ the job returns an index of them.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,16 +65,26 @@ def explore(clean: DataFrame, episode_table: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def explore_treatments(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run the whole analysis; write every result table and return ``(name, location, rows)``."""
+def explore_treatments(spark: SparkSession, base_dir: str, concurrent_writes: int = 4) -> DataFrame:
+    """Run the whole analysis; write every result table and return ``(name, location, rows)``.
+
+    The result tables are independent of each other, so up to
+    ``concurrent_writes`` of them are written at once, as concurrent Spark
+    jobs submitted from separate threads; the cluster then runs the tasks
+    of several small analyses side by side.
+    """
     run = new_location(spark, "explore")
     write_table(cleaned(spark, base_dir), f"{run}/clean_records")
     clean = spark.read.parquet(f"{run}/clean_records")
     write_table(episodes(clean), f"{run}/episode_table")
     ep = spark.read.parquet(f"{run}/episode_table")
-    index = []
-    for name, df in explore(clean, ep).items():
+
+    def write(item: tuple[str, DataFrame]) -> tuple[str, str, int]:
+        name, df = item
         path = f"{run}/{name}"
         write_table(df, path)
-        index.append((name, path, spark.read.parquet(path).count()))
+        return name, path, spark.read.parquet(path).count()
+
+    with ThreadPoolExecutor(max_workers=concurrent_writes) as pool:
+        index = list(pool.map(write, explore(clean, ep).items()))
     return spark.createDataFrame(index, "name string, location string, rows long")
