@@ -81,3 +81,43 @@ def test_vocabulary_and_unseen_categories(spark):
     assert cats == {(4, "c=b")}
     nums = {r["id"]: r["value"] for r in out if r["feature_index"] == 0}
     assert nums[4] == 0.0 and nums[5] == 0.0
+
+
+def test_key_presence_on_raw_columns_equals_null_checks_on_derived_keys(spark):
+    """Testing raw texts keeps exactly the rows whose cleaned keys are all present."""
+    from rehablens.operators.clean import clean_records
+    from rehablens.operators.collapse import EPISODE_KEY, all_not_null, keys_present
+    from rehablens.sources.export import RECORD_SCHEMA
+
+    names = [f.name for f in RECORD_SCHEMA.fields]
+    base = dict.fromkeys(names)
+    # Made-up rows for the test: odd names and durations, not clinic data.
+    odd = [
+        {"treatment": "Sol Diz", "treatment_duration": "15 Seans", "patient_id": 1},
+        {"treatment": "sol", "treatment_duration": "10", "patient_id": 2},
+        {"treatment": "  ", "treatment_duration": "x5y", "patient_id": 3},
+        {"treatment": None, "treatment_duration": "15", "patient_id": 4},
+        {"treatment": "Bel", "treatment_duration": "Seans", "patient_id": 5},
+        {"treatment": "Bel", "treatment_duration": "", "patient_id": 6},
+        {"treatment": "Bel", "treatment_duration": None, "patient_id": 7},
+        {"treatment": "Bel", "treatment_duration": "٣ Seans", "patient_id": 8},
+        {"treatment": "Bel", "treatment_duration": "9" * 400, "patient_id": 9},
+        {"treatment": "Bel", "treatment_duration": "12", "patient_id": None},
+    ]
+    rows = [tuple({**base, "record_id": i, **r}[n] for n in names) for i, r in enumerate(odd)]
+    clean = clean_records(spark.createDataFrame(rows, RECORD_SCHEMA))
+    fast = {r["record_id"] for r in clean.where(keys_present(clean, EPISODE_KEY)).collect()}
+    slow = {r["record_id"] for r in clean.where(all_not_null(EPISODE_KEY)).collect()}
+    assert fast == slow == {0, 1, 2, 8}
+
+
+def test_single_split_scan_is_spread_over_task_slots(spark, tmp_path):
+    from rehablens.sources.export import spread
+
+    path = str(tmp_path / "one_file")
+    spark.range(1000).coalesce(1).write.parquet(path)
+    one = spark.read.parquet(path)
+    assert one.rdd.getNumPartitions() == 1
+    assert spread(one).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    wide = spark.range(1000).repartition(spark.sparkContext.defaultParallelism * 2)
+    assert spread(wide).rdd.getNumPartitions() == wide.rdd.getNumPartitions()
