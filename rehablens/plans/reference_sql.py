@@ -635,3 +635,43 @@ FROM (SELECT count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) AS n,
       FROM collapsed)"""
     for a in _CORRELATED for b in _CORRELATED
 ) + "\n"
+
+# Gaussian kernel density of sessions on 200 points, with Scott's bandwidth.
+SESSIONS_DENSITY_SQL = f"""
+WITH {EPISODES_CTE},
+st AS (SELECT count(*)::DOUBLE AS n, stddev_samp(sessions) AS s, min(sessions) AS lo,
+              max(sessions) AS hi FROM collapsed),
+par AS (SELECT n, s * pow(n, -0.2) AS h, lo, hi FROM st WHERE n >= 2 AND s > 0),
+grid AS (SELECT g.j::INTEGER AS point, p.lo + g.j * ((p.hi - p.lo) / 199.0) AS x, p.n, p.h, p.lo, p.hi
+         FROM par p, generate_series(0, 199) AS g(j)),
+dens AS (
+  SELECT g.point, g.x, g.n, g.h, g.lo, g.hi,
+         sum(exp(-pow((g.x - e.sessions) / g.h, 2) / 2.0)) / (g.n * g.h * sqrt(2 * pi())) AS density
+  FROM grid g, collapsed e GROUP BY g.point, g.x, g.n, g.h, g.lo, g.hi
+)
+SELECT point, x, density, density * n * (hi - lo) / 30.0 AS scaled, h AS bandwidth FROM dens
+"""
+
+# Per condition count: a kernel density of sessions on 100 points and the quartiles.
+VIOLIN_BY_CONDITION_COUNT_SQL = f"""
+WITH {EPISODES_CTE},
+st AS (
+  SELECT n_conditions, count(*) AS n, stddev_samp(sessions) AS s, min(sessions) AS lo,
+         max(sessions) AS hi, quantile_cont(sessions, 0.25) AS q1,
+         quantile_cont(sessions, 0.5) AS median, quantile_cont(sessions, 0.75) AS q3
+  FROM collapsed GROUP BY n_conditions
+),
+par AS (
+  SELECT *, s * pow(n::DOUBLE, -0.2) AS h FROM st WHERE n >= 2 AND s > 0
+),
+grid AS (
+  SELECT p.*, g.j::INTEGER AS point,
+         (p.lo - 2.0 * p.h) + g.j * (((p.hi + 2.0 * p.h) - (p.lo - 2.0 * p.h)) / 99.0) AS x
+  FROM par p, generate_series(0, 99) AS g(j)
+)
+SELECT g.n_conditions, g.point, g.x,
+       sum(exp(-pow((g.x - e.sessions) / g.h, 2) / 2.0)) / (g.n * g.h * sqrt(2 * pi())) AS density,
+       g.n, g.h AS bandwidth, g.q1, g.median, g.q3
+FROM grid g JOIN collapsed e USING (n_conditions)
+GROUP BY g.n_conditions, g.point, g.x, g.n, g.h, g.q1, g.median, g.q3
+"""

@@ -56,6 +56,9 @@ CASES = {
     "box_stats_sessions": (episodes.box_stats_sessions, reference_sql.BOX_STATS_SESSIONS_SQL),
     "scatter_points": (episodes.scatter_points, reference_sql.SCATTER_POINTS_SQL),
     "correlation_matrix": (episodes.correlation_matrix, reference_sql.CORRELATION_MATRIX_SQL),
+    "sessions_density": (episodes.sessions_density, reference_sql.SESSIONS_DENSITY_SQL),
+    "violin_by_condition_count": (
+        episodes.violin_by_condition_count, reference_sql.VIOLIN_BY_CONDITION_COUNT_SQL),
     "stream_clean_records": (streaming.stream_clean_records, reference_sql.CLEAN_RECORDS_SQL),
     "stream_episode_table": (streaming.stream_episode_table, reference_sql.EPISODE_TABLE_SQL),
     "stream_treatment_stats": (streaming.stream_treatment_stats, reference_sql.STREAM_TREATMENT_STATS_SQL),
