@@ -675,3 +675,20 @@ SELECT g.n_conditions, g.point, g.x,
 FROM grid g JOIN collapsed e USING (n_conditions)
 GROUP BY g.n_conditions, g.point, g.x, g.n, g.h, g.q1, g.median, g.q3
 """
+
+# Indicator rows of chronic-condition tokens against the sorted token vocabulary.
+MULTI_HOT_CONDITIONS_SQL = f"""
+WITH {EPISODES_CTE},
+held AS (
+  SELECT DISTINCT treatment, sessions, patient_id, token FROM (
+    SELECT treatment, sessions, patient_id, unnest(string_split(chronic_conditions, ',')) AS token
+    FROM collapsed WHERE chronic_conditions IS NOT NULL
+  ) WHERE token <> ''
+),
+vocabulary AS (
+  SELECT token, (row_number() OVER (ORDER BY token) - 1)::INTEGER AS token_index
+  FROM (SELECT DISTINCT token FROM held)
+)
+SELECT h.treatment, h.sessions, h.patient_id, h.token, v.token_index
+FROM held h JOIN vocabulary v USING (token)
+"""
