@@ -692,3 +692,20 @@ vocabulary AS (
 SELECT h.treatment, h.sessions, h.patient_id, h.token, v.token_index
 FROM held h JOIN vocabulary v USING (token)
 """
+
+# Each export column's position, Spark SQL type name, row count and non-null count.
+PROFILE_COLUMNS_SQL = """
+WITH nn AS (
+  UNPIVOT (SELECT count(COLUMNS(*)) FROM treatment_records) ON COLUMNS(*)
+  INTO NAME column_name VALUE non_null
+),
+cols AS (SELECT column_name, ordinal_position, data_type FROM information_schema.columns
+         WHERE table_name = 'treatment_records')
+SELECT c.column_name AS "column", c.ordinal_position::INTEGER AS position,
+       CASE WHEN c.data_type = 'BIGINT' THEN 'bigint' WHEN c.data_type = 'INTEGER' THEN 'int'
+            WHEN c.data_type = 'VARCHAR' THEN 'string' WHEN c.data_type = 'DOUBLE' THEN 'double'
+            WHEN c.data_type = 'BOOLEAN' THEN 'boolean' WHEN c.data_type = 'BLOB' THEN 'binary'
+            WHEN c.data_type LIKE 'TIMESTAMP%' THEN 'timestamp' ELSE lower(c.data_type) END AS type,
+       (SELECT count(*) FROM treatment_records) AS "rows", n.non_null
+FROM cols c JOIN nn n USING (column_name)
+"""

@@ -57,6 +57,7 @@ CASES = {
     "scatter_points": (episodes.scatter_points, reference_sql.SCATTER_POINTS_SQL),
     "correlation_matrix": (episodes.correlation_matrix, reference_sql.CORRELATION_MATRIX_SQL),
     "multi_hot_conditions": (episodes.multi_hot_conditions, reference_sql.MULTI_HOT_CONDITIONS_SQL),
+    "profile_columns": (records.profile_columns, reference_sql.PROFILE_COLUMNS_SQL),
     "sessions_density": (episodes.sessions_density, reference_sql.SESSIONS_DENSITY_SQL),
     "violin_by_condition_count": (
         episodes.violin_by_condition_count, reference_sql.VIOLIN_BY_CONDITION_COUNT_SQL),
