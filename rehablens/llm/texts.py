@@ -75,12 +75,15 @@ def _powers_of(base: int, n: int) -> np.ndarray:
     return _powers[base][:n]
 
 
-def word_hashes(texts: TextSlice) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of all lower-cased words, and where each text's words start (one more at the end)."""
+def word_hashes(texts: TextSlice, breaks: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all lower-cased words, and where each text's words start (one more at the end).
+
+    ``breaks`` marks the bytes that end a word.
+    """
     n_texts = len(texts.offsets) - 1
     if not len(texts.data):
         return np.empty(0, np.uint64), np.zeros(n_texts + 1, np.int64)
-    inside = ~IS_SPACE[texts.data]
+    inside = ~breaks[texts.data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     at = texts.offsets[:-1]
