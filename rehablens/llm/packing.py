@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from rehablens.llm.tokens import piece_encoder, shared_file, text_groups, tokenizer_path
 from rehablens.storage import materialize
@@ -112,7 +113,7 @@ def pack_pieces(pieces: DataFrame, identity: list[str], capacity: int = 4096,
     tasks = pieces.count() // pieces_per_task + 1
     order = F.xxhash64(*identity)
     columns = pieces.columns
-    schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
+    schema = StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bins = BestFit(capacity, most_open)

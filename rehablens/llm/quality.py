@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from rehablens.llm.texts import IS_SPACE, TextSlice, utf8_slices, word_hashes
 
@@ -206,7 +207,7 @@ def with_score(docs: DataFrame, model: AdditiveModel) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(np.concatenate([np.empty(0), *scores]))], [*columns, "score"])
 
-    return docs.mapInArrow(add, docs.schema.add("score", "double"))
+    return docs.mapInArrow(add, StructType([*docs.schema, StructField("score", DoubleType())]))
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
