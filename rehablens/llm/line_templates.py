@@ -16,9 +16,8 @@ copy as a whole rather than one with boilerplate in it; its text stays for
 near-duplicate removal to judge.
 
 Lines of fewer than ``LEAST_TOKENS`` tokens never form templates.  Null texts
-stay null.  Rows with equal document ids count each
- as a document and lose the same lines.  An
-empty table gives an empty result.
+stay null.  Rows with equal document ids count each as a document and lose the
+same lines.  An empty table gives an empty result.
 """
 
 from __future__ import annotations

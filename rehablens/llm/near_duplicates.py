@@ -7,11 +7,12 @@ are computed, and every pair of one from each collection forms the key of a
 table: ``HALVES`` squared tables from ``2 * HALVES`` groups.
 
 * Documents with equal sets are one class and stand in for each other.
-* In every table, the members of a bucket are compared with its smallest id.
-  Links that hold on the full sets join documents to components.
-* Where a bucket still holds several components, their members are compared
-  with each other, so no pair that met in a bucket stays untested.  Groups of
-  many alike documents are joined by then and cost no pairs.
+* In every table, the members of a bucket are compared with its smallest id,
+  its hub.  Links that hold on the full sets join documents to components.
+* Most groups of alike documents are joined by then.  A document that is in
+  another component than a hub it met is compared with all that met the hub,
+  in blocks that yield one link per component, so no pair that shares a table
+  stays untested and no list of all pairs is made.
 
 A pair with exactly 80 percent resemblance shares no table with a probability
 of 0.04 percent, a pair with 85 percent of 0.02 in a thousand.
@@ -26,8 +27,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rehablens.llm.components import connected_components
@@ -38,6 +40,10 @@ from rehablens.storage import materialize
 HALVES = 12
 #: MinHash values in a small group.
 GROUP = 3
+#: Shingles in a block when all documents that met a hub are compared.
+BLOCK_SHINGLES = 1 << 20
+#: Size of the filter that names the documents to compare in full: 16 MB.
+FILTER_BITS = 1 << 27
 
 _SEEDS = mix(np.arange(1, 4 * HALVES * GROUP + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
@@ -82,11 +88,27 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
         sign, f"doc_id {kind}, n_shingles long, set_hash long, left array<long>, right array<long>")
 
 
-def full_sets(docs: DataFrame, width: int) -> DataFrame:
-    """doc_id and the hashes of all its distinct shingles."""
+def _filter_bit() -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+
+
+def full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """doc_id and the hashes of all its distinct shingles, for all ``wanted`` documents and few others.
+
+    The wanted ids go to the tasks as a bit filter of fixed size, so that no
+    text is shuffled.  A filter that fills up only lets more documents pass.
+    """
+    words = wanted.select(_filter_bit().alias("bit")).groupBy(F.floor(F.col("bit") / 64).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 AS int))")).alias("bits"))
+    bits = np.zeros(FILTER_BITS // 64, np.int64)
+    found = words.toArrow()  # at most FILTER_BITS / 64 rows
+    bits[found["word"].to_numpy()] = found["bits"].to_numpy()
+    passing = docs.sparkSession.sparkContext.broadcast(bits)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            bit = batch.column(2).to_numpy()
+            batch = batch.filter(pa.array(passing.value[bit // 64] >> (bit % 64) & 1 == 1))
             for part in utf8_slices(batch.column(1)):
                 sets, first = shingle_sets(part, width)
                 yield pa.RecordBatch.from_arrays(
@@ -95,7 +117,7 @@ def full_sets(docs: DataFrame, width: int) -> DataFrame:
                     ["doc_id", "shingles"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(build, f"doc_id {kind}, shingles array<long>")
+    return docs.select("doc_id", "text", _filter_bit().alias("bit")).mapInArrow(build, f"doc_id {kind}, shingles array<long>")
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
@@ -108,32 +130,74 @@ def confirmed(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(alike & (common * 100 >= (n - common) * threshold)).select("a", "b")
 
 
+def links_between_components(met: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
+    """Links (``a``, ``b``) that join components whose documents met the same hub.
+
+    ``met`` holds hub, doc_id, component and hub_component, without the hubs
+    themselves, whose links are known.
+    """
+    met = met.join(sets, "doc_id")
+    size, strays = F.size("shingles"), F.col("component") != F.col("hub_component")
+    blocks = met.groupBy("hub").agg(
+        (F.sum(F.when(strays, size).otherwise(0)) / BLOCK_SHINGLES).cast("int").alias("last_asking"),
+        (F.sum(size) / BLOCK_SHINGLES).cast("int").alias("last_block"),
+    )
+    met = met.join(blocks, "hub")
+
+    def part(last: str, seed: int):
+        return F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.col(last) + 1).cast("int")
+
+    columns = ["hub", "doc_id", "component", "shingles"]
+    asking = met.where(strays).select(*columns, F.lit(True).alias("asks"), part("last_asking", 0).alias("asking"),
+                                      F.explode(F.sequence(F.lit(0), "last_block")).alias("block"))
+    others = met.select(*columns, F.lit(False).alias("asks"),
+                        F.explode(F.sequence(F.lit(0), "last_asking")).alias("asking"), part("last_block", 1).alias("block"))
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        others = rows[~rows["asks"]]
+        links = []
+        if len(others):
+            known, codes = np.unique(np.concatenate(others["shingles"].to_list()), return_inverse=True)
+            sizes = others["shingles"].map(len).to_numpy()
+            starts = np.cumsum(sizes) - sizes
+            ids, components = others["doc_id"].to_numpy(), others["component"].to_numpy()
+            for doc_id, component, own in rows.loc[rows["asks"], ["doc_id", "component", "shingles"]].itertuples(index=False):
+                common = np.add.reduceat(np.isin(known, own, assume_unique=True)[codes], starts, dtype=np.int64)
+                alike = (components != component) & (common * 100 >= (sizes + len(own) - common) * threshold)
+                links += [(doc_id, b) for b in ids[alike][np.unique(components[alike], return_index=True)[1]]]
+        return pd.DataFrame(links, columns=["a", "b"])
+
+    kind = met.schema["doc_id"].dataType.simpleString()
+    return asking.unionByName(others).groupBy("hub", "asking", "block").applyInPandas(compare, f"a {kind}, b {kind}")
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, threshold: int = 80) -> DataFrame:
     """Every document's n_shingles, component_id (smallest id it is linked to, itself included) and kept."""
     spark = docs.sparkSession
     signed = materialize(spark, signatures(docs, width), "signatures")
     classes = signed.where("n_shingles > 0").groupBy("set_hash", "n_shingles").agg(F.min("doc_id").alias("class_id"))
     first = signed.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
+    # Each row becomes HALVES squared keys, so the rows are spread before.
+    first = first.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "set_hash")
     keys = first.select("doc_id", F.explode("left").alias("l"), "right").select(
         "doc_id", "l", F.explode("right").alias("r")).select(F.xxhash64("l", "r").alias("key"), "doc_id")
     buckets = keys.groupBy("key").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub < last")
-    members = materialize(spark, keys.join(buckets.select("key", "hub"), "key"), "buckets")
+    met = keys.join(buckets.select("key", "hub"), "key").where("doc_id > hub").select("hub", "doc_id").distinct()
+    met = materialize(spark, met, "buckets")
 
-    sets = materialize(spark, full_sets(
-        docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), width), "shingle-sets")
-    tested = members.where("doc_id > hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = materialize(spark, confirmed(tested, sets, threshold), "links")
+    sets = materialize(spark, full_sets(docs, met.select("doc_id").union(met.select("hub")), width), "shingle-sets")
+    links = materialize(spark, confirmed(met.select(F.col("hub").alias("a"), F.col("doc_id").alias("b")), sets, threshold), "links")
     joined = connected_components(links)
 
-    placed = members.join(joined.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
-        "key", "hub", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    mixed = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    placed = materialize(spark, placed.join(mixed.select("key"), "key", "left_semi"), "mixed-buckets")
-    other = placed.select("key", F.col("doc_id").alias("b"), F.col("component").alias("of"))
-    rest = (placed.withColumnRenamed("doc_id", "a").join(other, "key")
-            .where("component != of AND a < b AND a != hub").select("a", "b").distinct())
-    more = materialize(spark, confirmed(rest, sets, threshold), "links")
-    joined = connected_components(links.union(more))
+    placed = (met.join(joined.select(F.col("id").alias("doc_id"), "component"), "doc_id", "left")
+              .join(joined.select(F.col("id").alias("hub"), F.col("component").alias("hub_component")), "hub", "left")
+              .select("hub", "doc_id", F.coalesce("component", "doc_id").alias("component"),
+                      F.coalesce("hub_component", "hub").alias("hub_component")))
+    # Where all that met a hub are in one component, nothing is left to compare.
+    mixed = placed.groupBy("hub").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
+    placed = materialize(spark, placed.join(mixed.select("hub"), "hub", "left_semi"), "mixed-buckets")
+    more = links_between_components(placed, sets, threshold)
+    joined = connected_components(joined.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
 
     return (signed.select("doc_id", "n_shingles", "set_hash")
             .join(classes, ["set_hash", "n_shingles"], "left")

@@ -19,8 +19,13 @@ _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\
 #: A run of other characters with the one space before it, or white space up to there.
 PIECES = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
+#: For tokenizers that drop white space: only what stands between it.
+BARE_PIECES = re.compile(f"[^{_SPACE}]+")
+#: A split pattern never joins these to a letter or digit before them.
+_TAIL = ".,;:!?%$#&*|"
+
 #: Distinct pieces a worker remembers; the cache starts anew when it is full.
-CACHE_PIECES = 300_000
+CACHE_PIECES = 800_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -49,23 +54,35 @@ class PieceEncoder:
         self.tokenizer.no_padding()
         special = sorted((t.content for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
         self.special = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
+        ids = [e.ids for e in self.tokenizer.encode_batch(["a", " a", "A", " "], add_special_tokens=False)]
+        self.split = BARE_PIECES if ids[0] == ids[1] and not ids[3] else PIECES
+        self.lower_cases = ids[0] == ids[2]
         self.known: dict[str, bytes] = {}
 
     def _pieces(self, text: str) -> list[str]:
         if self.special and self.special.search(text):
-            return [p for part in self.special.split(text) for p in ([part] if self.special.fullmatch(part) else PIECES.findall(part))]
-        return PIECES.findall(text)
+            return [p for part in self.special.split(text) for p in ([part] if self.special.fullmatch(part) else self.split.findall(part))]
+        if self.lower_cases and "<" not in text:  # lower case could make a special token of other text
+            text = text.encode().lower().decode()  # A-Z only
+        return self.split.findall(text)
+
+    def _learn(self, pieces: list[str]) -> None:
+        for piece, e in zip(pieces, self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False), strict=True):
+            self.known[piece] = np.array(e.ids, dtype="<u4").tobytes()
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers; null texts count as empty."""
         pieces = [self._pieces(t or "") for t in texts]
         if len(self.known) > CACHE_PIECES:
             self.known.clear()
-        new = list(set().union(*pieces) - self.known.keys())
-        for k in range(0, len(new), 10_000):
-            part = new[k : k + 10_000]
-            for piece, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                self.known[piece] = np.array(e.ids, dtype="<u4").tobytes()
+        new = set().union(*pieces) - self.known.keys()
+        # Words come with and without punctuation after them: both parts are encoded once.
+        cut = {p: len(core) for p in new if (core := p.rstrip(_TAIL)) != p and core[-1:].isalnum()}
+        parts = list((new - cut.keys() | {q for p, n in cut.items() for q in (p[:n], p[n:])}) - self.known.keys())
+        for k in range(0, len(parts), 10_000):
+            self._learn(parts[k : k + 10_000])
+        for p, n in cut.items():
+            self.known[p] = self.known[p[:n]] + self.known[p[n:]]
         return [b"".join(map(self.known.__getitem__, p)) for p in pieces]
 
 
