@@ -23,6 +23,8 @@ PIECES = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 BARE_PIECES = re.compile(f"[^{_SPACE}]+")
 #: A split pattern never joins these to a letter or digit before them.
 _TAIL = ".,;:!?%$#&*|"
+#: A Latin letter or digit at the end that normalising never turns into a letter and a mark.
+_LETTER = re.compile("[0-9A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f]$")
 
 #: Distinct pieces a worker remembers; the cache starts anew when it is full.
 CACHE_PIECES = 800_000
@@ -77,7 +79,7 @@ class PieceEncoder:
             self.known.clear()
         new = set().union(*pieces) - self.known.keys()
         # Words come with and without punctuation after them: both parts are encoded once.
-        cut = {p: len(core) for p in new if (core := p.rstrip(_TAIL)) != p and core[-1:].isalnum()}
+        cut = {p: len(core) for p in new if (core := p.rstrip(_TAIL)) != p and _LETTER.search(core)}
         parts = list((new - cut.keys() | {q for p, n in cut.items() for q in (p[:n], p[n:])}) - self.known.keys())
         for k in range(0, len(parts), 10_000):
             self._learn(parts[k : k + 10_000])
