@@ -40,15 +40,8 @@ LATIN_EXPANSIONS = {
     "ſ": "s",
 }
 
-# Unicode blocks holding Latin letters beyond ASCII.
-_LATIN_BLOCKS = (
-    (0x00C0, 0x0250),  # Latin-1 Supplement, Latin Extended-A and -B
-    (0x0250, 0x02B0),  # IPA Extensions
-    (0x1D00, 0x1D80),  # Phonetic Extensions
-    (0x1E00, 0x1F00),  # Latin Extended Additional
-    (0x2C60, 0x2C80),  # Latin Extended-C
-    (0xA720, 0xA800),  # Latin Extended-D
-)
+# How the Unicode names of Latin letters start, full-width letters and ordinal signs included.
+_LATIN_NAMES = ("LATIN ", "FULLWIDTH LATIN ", "MASCULINE ORDINAL", "FEMININE ORDINAL")
 # A letter named after one to three base letters, possibly with a shape
 # modifier: "LATIN SMALL LETTER G WITH HOOK", "LATIN SMALL LETTER TURNED A",
 # "LATIN LETTER SMALL CAPITAL R", "LATIN SMALL LETTER DZ DIGRAPH".
@@ -87,26 +80,27 @@ def latin_fold_table() -> tuple[str, str, tuple[tuple[str, str], ...]]:
     LETTER D WITH STROKE" folds to "d", "LATIN SMALL LETTER SCHWA" to "e").
     """
     src, dst, multi = [], [], []
-    for lo, hi in _LATIN_BLOCKS:
-        for cp in range(lo, hi):
-            ch = chr(cp)
-            if not unicodedata.category(ch).startswith("L") or ch in LATIN_EXPANSIONS:
+    for cp in range(0x80, 0x10000):
+        ch = chr(cp)
+        if not unicodedata.name(ch, "").startswith(_LATIN_NAMES) or not unicodedata.category(ch).startswith("L"):
+            continue
+        if ch in LATIN_EXPANSIONS:
+            continue
+        base = "".join(
+            c for c in unicodedata.normalize("NFKD", ch) if not unicodedata.combining(c)
+        )
+        if not (base.isascii() and base.isalpha()):
+            base = _base_from_name(ch)
+            if base is None:
                 continue
-            base = "".join(
-                c for c in unicodedata.normalize("NFKD", ch) if not unicodedata.combining(c)
-            )
-            if not (base.isascii() and base.isalpha()):
-                base = _base_from_name(ch)
-                if base is None:
-                    continue
-            if unicodedata.category(ch) == "Lm":
-                # Modifier letters (superscripts) have no case of their own.
-                base = base.lower()
-            if len(base) == 1:
-                src.append(ch)
-                dst.append(base)
-            else:
-                multi.append((ch, base))
+        if unicodedata.category(ch) == "Lm":
+            # Modifier letters (superscripts) have no case of their own.
+            base = base.lower()
+        if len(base) == 1:
+            src.append(ch)
+            dst.append(base)
+        else:
+            multi.append((ch, base))
     for ch, base in LATIN_EXPANSIONS.items():
         if len(base) == 1:
             src.append(ch)

@@ -1,8 +1,9 @@
 """Collapsing repeated records into one row per key.
 
-One ``groupBy`` per grain.  Means and modes are combined map-side before
-the shuffle (``mode`` keeps a small value-count map per group), so a key
-holding a large share of the rows does not pull its raw rows into one task.
+Means, and modes of columns with few distinct values, are combined map-side
+before the shuffle.  Free text is counted per key and value first, and the
+counts then give the mode, so a key that holds a large share of the rows never
+has all its texts in one task's memory.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ MODE_COLUMNS = [
     "sex", "blood_type", "nationality", "chronic_conditions", "department", "allergies",
     "diagnoses", "treatment_duration", "body_sites", "session_duration",
 ]
+# Columns whose distinct values grow with the data.
+FREE_TEXT = ["chronic_conditions", "allergies", "diagnoses", "body_sites"]
 EPISODE_MEANS = ["age", "minutes", "n_conditions"]
 MODEL_MEANS = ["sessions", "age", "minutes", "n_conditions"]
 
@@ -60,6 +63,11 @@ def group_mode(col: str | Column) -> Column:
     return F.mode(col, deterministic=True)
 
 
+def most_counted(n: str, value: str, when: Column) -> Column:
+    """The value with the highest count among rows where ``when`` holds; ties go to the smallest."""
+    return F.min(F.when(when & F.col(value).isNotNull(), F.struct((-F.col(n)).alias("n"), F.col(value).alias("v"))))["v"]
+
+
 def collapse_records(
     df: DataFrame, keys: list[str], mean_columns: list[str], mode_columns: list[str]
 ) -> DataFrame:
@@ -69,9 +77,21 @@ def collapse_records(
     own, so one output row can combine values from different input rows.
     """
     keyed = df.where(keys_present(df, keys))
-    aggs = [F.avg(F.col(c)).cast("double").alias(c) for c in mean_columns]
-    aggs += [group_mode(c).alias(c) for c in mode_columns]
-    return keyed.groupBy(*keys).agg(*aggs)
+    free = [c for c in mode_columns if c in FREE_TEXT]
+    plain = [*mean_columns, *[c for c in mode_columns if c not in FREE_TEXT]]
+    # Each row counts once for its numbers and short texts (part 0), and once for each free text.
+    kinds = dict(keyed.select(*plain).dtypes)
+    nothing = [F.lit(None).cast(kinds[c]).alias(c) for c in plain]
+    parts = [F.struct(F.lit(0).alias("part"), F.lit(None).cast("string").alias("text"), *[F.col(c) for c in plain])]
+    parts += [F.struct(F.lit(k).alias("part"), F.col(c).alias("text"), *nothing) for k, c in enumerate(free, 1)]
+    counted = keyed.select(*keys, F.inline(F.array(*parts))).groupBy(*keys, "part", "text").agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.avg(c).cast("double").alias(f"of_{c}") if c in mean_columns else group_mode(c).alias(f"of_{c}") for c in plain],
+    )
+    return counted.groupBy(*keys).agg(
+        *[F.max(f"of_{c}").alias(c) for c in plain],
+        *[most_counted("n", "text", F.col("part") == k).alias(c) for k, c in enumerate(free, 1)],
+    )
 
 
 def episodes(clean: DataFrame) -> DataFrame:

@@ -1,13 +1,14 @@
 """Episode keys recorded with different diagnoses.
 
 Rows are first reduced to distinct ``(key, diagnoses)`` pairs with map-side
-combining, so repeated rows and a crowded key cost little; the per-key count
-of distinct diagnoses is then a window over those pairs only.
+combining, so repeated rows cost little.  The count of distinct diagnoses per
+key is aggregated from the pairs and joined back, so that the diagnoses of a
+crowded key never meet in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rehablens.operators.collapse import keys_present
@@ -22,8 +23,8 @@ def find_conflicts(clean: DataFrame, more_than: int = 0, keys=CONFLICT_KEY, col:
     non-null values.
     """
     pairs = clean.where(keys_present(clean, list(keys))).select(*keys, col).distinct()
-    counted = pairs.withColumn("n_diagnoses", F.count(col).over(Window.partitionBy(*keys)))
-    return counted.where(F.col("n_diagnoses") > more_than)
+    counts = pairs.groupBy(*keys).agg(F.count(col).alias("n_diagnoses"))
+    return pairs.join(counts.where(F.col("n_diagnoses") > more_than), list(keys))
 
 
 def conflict_summary(clean: DataFrame, thresholds=(0, 1), keys=CONFLICT_KEY, col: str = "diagnoses") -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rehablens.operators.clean import OTHER, UNKNOWN
-from rehablens.operators.collapse import group_mode
+from rehablens.operators.collapse import most_counted
 from rehablens.operators.outliers import to_long
 from rehablens.operators.ranks import exact_quantiles, row_numbers
 from rehablens.storage import reuse
@@ -49,9 +49,12 @@ def fill_by_group_mode(
 ) -> DataFrame:
     """Fill nulls with the most frequent value of the same group, else ``fallback``.
 
-    The modes of all columns are one aggregation per group, joined back.
+    The values are counted per group, and the modes taken from the counts are joined back.
     """
-    modes = df.groupBy(key).agg(*[group_mode(c).alias(f"__mode_{c}") for c in columns])
+    values = df.select(F.col(key), F.posexplode(F.array(*[F.col(c) for c in columns])).alias("part", "text"))
+    counts = values.where("text IS NOT NULL").groupBy(key, "part", "text").agg(F.count(F.lit(1)).alias("n"))
+    modes = counts.groupBy(key).agg(
+        *[most_counted("n", "text", F.col("part") == k).alias(f"__mode_{c}") for k, c in enumerate(columns)])
     joined = df.join(modes, key, "left")
     filled = {
         c: F.when(F.col(key).isNull(), F.col(c)).otherwise(
@@ -175,16 +178,14 @@ def category_vocabulary(
     ``position`` is the 0-based place within the column, ``feature_index``
     continues after the ``first_index`` numeric features.
     """
-    modes = train.agg(*[group_mode(c).alias(c) for c in columns])
-    mode_rows = modes.select(
-        F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("mode")) for c in columns]))
-    )
     long = train.select(
         F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("category"))
                             for c in columns])).alias("kv")
     ).select("kv.column", "kv.category")
+    counts = long.where("category IS NOT NULL").groupBy("column", "category").agg(F.count(F.lit(1)).alias("n"))
+    modes = counts.groupBy("column").agg(most_counted("n", "category", F.lit(True)).alias("mode"))
     cats = (
-        long.join(mode_rows, "column")
+        long.join(F.broadcast(modes), "column")
         .select("column", F.coalesce("category", "mode").alias("category"), "mode")
         .where(F.col("category").isNotNull())
         .distinct()

@@ -53,14 +53,18 @@ def flag_outliers(long: DataFrame, fences: DataFrame, by: list[str] = ("column",
     )
 
 
-def outlier_rates(long: DataFrame, fences: DataFrame) -> DataFrame:
-    """Per column: n, fences, the number of values outside and their percentage."""
+def outlier_rates(long: DataFrame, fences: DataFrame, columns: list[str]) -> DataFrame:
+    """Per column of ``columns``: n, fences, the number of values outside and their percentage.
+
+    A column without any value has n 0 and no fences.
+    """
     flagged = flag_outliers(long, fences.select("column", "lower", "upper"))
     counts = flagged.groupBy("column").agg(
         F.count(F.lit(1)).alias("n"), F.count_if("is_outlier").alias("n_outliers")
     )
     return (
-        fences.select("column", "q1", "q3", "lower", "upper")
+        long.sparkSession.createDataFrame([(c,) for c in columns], "column string")
+        .join(fences.select("column", "q1", "q3", "lower", "upper"), "column", "left")
         .join(counts, "column", "left")
         .select(
             "column",

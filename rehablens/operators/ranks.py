@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rehablens.storage import reuse
+from rehablens.storage import materialize, reuse
 
 
 def value_counts(
@@ -138,21 +138,22 @@ def row_numbers(
 
     A window partitioned by the group alone sorts a whole group in one
     task, however many rows it has.  Here rows are range-partitioned on
-    ``by + order``, so a large group spans several tasks; each task numbers
-    its own rows, and the row counts per task and group (at most tasks plus
-    groups rows, as the ranges are contiguous) give each task's offset.
+    ``by + order``, so a large group spans several tasks, and each task numbers
+    its own rows.  These rows are written once: range boundaries are sampled, so
+    only the stored rows tell how many each task has before the next one starts.
     ``order`` must make rows distinct within a group for the numbers to be
     reproducible.
     """
     by = list(by)
     ranged = df.repartitionByRange(*by, *order).withColumn("__part", F.spark_partition_id())
-    local = ranged.withColumn(
+    local = materialize(df.sparkSession, ranged.withColumn(
         "__local", F.row_number().over(Window.partitionBy("__part", *by).orderBy(*order))
-    )
+    ), "numbered")
     earlier = Window.partitionBy(*by).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per task and group; the ranges are contiguous, so at most tasks plus groups.
     offsets = (
-        ranged.groupBy("__part", *by)
-        .agg(F.count(F.lit(1)).alias("__size"))
+        local.groupBy("__part", *by)
+        .agg(F.max("__local").alias("__size"))
         .withColumn("__offset", F.coalesce(F.sum("__size").over(earlier), F.lit(0)))
         .select(F.col("__part").alias("__o_part"), *[F.col(c).alias(f"__o_{c}") for c in by],
                 "__offset")

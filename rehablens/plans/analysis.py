@@ -156,7 +156,7 @@ def iqr_outliers(ep: DataFrame) -> DataFrame:
 
 def outlier_rates_of(ep: DataFrame) -> DataFrame:
     long = to_long(ep, KEY, OUTLIER_COLUMNS)
-    return outlier_rates(long, iqr_fences(long)).select(
+    return outlier_rates(long, iqr_fences(long), OUTLIER_COLUMNS).select(
         "column", "n", "lower", "upper", "n_outliers", "pct"
     )
 
@@ -172,7 +172,7 @@ def approx_outlier_rates(ep: DataFrame, accuracy: int = 10000) -> DataFrame:
         "column", F.col("qs")[0].alias("q1"), F.col("qs")[1].alias("q3"),
         (F.col("qs")[0] - 1.5 * iqr).alias("lower"), (F.col("qs")[1] + 1.5 * iqr).alias("upper"),
     )
-    return outlier_rates(long, fences)
+    return outlier_rates(long, fences, OUTLIER_COLUMNS)
 
 
 def approx_sessions_quantiles(ep: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -17,6 +17,7 @@ import sys
 import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from decimal import Decimal
 from xml.etree import ElementTree as ET
 
 import pyarrow as pa
@@ -134,11 +135,13 @@ def read_sheet_rows(content: bytes) -> list[tuple[int, dict[int, str]]]:
 
 
 def _whole_number(text):
+    """The text as a 64-bit whole number; null if it is none."""
     if text is None:
         return None
     try:
-        return int(float(text.strip()))
-    except (ValueError, OverflowError):
+        number = Decimal(text.strip())
+        return int(number) if abs(number) < 2**63 else None
+    except ArithmeticError:
         return None
 
 
@@ -148,7 +151,7 @@ def decode_workbook(workbook_id: int, file_name: str, content: bytes) -> list[di
         rows = read_sheet_rows(content)
     except Exception as exc:  # any unreadable upload is quarantined, not fatal
         return [{"workbook_id": workbook_id, "file_name": file_name, "status": QUARANTINED,
-                 "error": f"{type(exc).__name__}: {exc}"[:500]}]
+                 "error": f"{type(exc).__name__}: {exc}"}]
     header_cells = rows[0][1] if rows else {}
     mapping = {}
     for col, name in header_cells.items():
@@ -175,11 +178,10 @@ _ARROW_SCHEMA = pa.schema(
 
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        out = []
+        # One workbook's rows at a time, so that memory does not grow with the batch.
         for wid, name, content in zip(*(batch.column(c).to_pylist()
                                          for c in ("workbook_id", "file_name", "content"))):
-            out.extend(decode_workbook(wid, name, content or b""))
-        yield pa.RecordBatch.from_pylist(out, schema=_ARROW_SCHEMA)
+            yield pa.RecordBatch.from_pylist(decode_workbook(wid, name, content or b""), schema=_ARROW_SCHEMA)
 
 
 def decode_workbooks(uploads: DataFrame) -> DataFrame:

@@ -1,15 +1,12 @@
 """Where jobs write their tables, checkpoints and fitted state.
 
-Jobs write under the shared folder the cluster names in
-``spark.checkpoint.dir``.  Only on a local master, where the machine's own
-disk is the shared storage, is a private folder created when the setting is
-missing; on a cluster a missing setting is an error rather than a silent
-machine-local path that other executors cannot see.
+Jobs write under the shared folder the session names in
+``spark.checkpoint.dir``, or else under its warehouse folder, which all
+executors share too.  The choice is the same on every master.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,12 +18,7 @@ def storage_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError(
-                "set spark.checkpoint.dir to a folder shared by all executors; "
-                "jobs write their tables and checkpoints there"
-            )
-        root = tempfile.mkdtemp(prefix="rehablens-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/job_tables"
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -7,9 +7,9 @@ point without losing or repeating rows:
 * cleaned rows and decoded workbooks go to Parquet file sinks, which commit
   each micro-batch exactly once;
 * the episode table and the per-treatment statistics are streaming
-  aggregations in update mode whose changed rows are upserted by key;
-* revisions are upserted into the current-records table, where the latest
-  revision by ``(revised_at, revision_id)`` wins whatever the arrival order.
+  aggregations in update mode whose changed rows are written by batch number;
+* revisions are written by batch number next to the exported records, and the
+  latest by ``(revised_at, revision_id)`` wins whatever the arrival order.
 
 The ``start_*`` functions take explicit source, table and checkpoint paths
 and return the running query; the ``stream_*`` functions run a job over a
@@ -33,11 +33,11 @@ from rehablens.operators.collapse import (
     group_mode,
     keys_present,
 )
-from rehablens.operators.revisions import RECORD_OUTPUT
-from rehablens.sources.export import RECORD_SCHEMA, REVISION_SCHEMA, SHEET_COLUMNS, WORKBOOK_SCHEMA, table_path
+from rehablens.operators.revisions import apply_revisions, latest_revisions, unknown_revisions
+from rehablens.sources.export import RECORD_SCHEMA, REVISION_SCHEMA, WORKBOOK_SCHEMA, table_path
 from rehablens.sources.workbooks import DECODED_SCHEMA, decode_workbooks, quarantine, sheet_rows
 from rehablens.storage import new_location, storage_root
-from rehablens.streaming.upsert import BUCKET, upsert
+from rehablens.streaming.changes import latest_rows, start_table, write_batch
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -57,9 +57,9 @@ def read_stream(spark: SparkSession, path: str, schema, files_per_batch: int = 1
 
 
 def _use_rocksdb(spark: SparkSession) -> None:
-    """Keep aggregation state in RocksDB (spills to disk) unless a provider is configured."""
+    """Keep aggregation state in RocksDB (spills to disk) unless the user has set a provider."""
     key = "spark.sql.streaming.stateStore.providerClass"
-    if not spark.conf.get(key, None) or "HDFSBackedStateStoreProvider" in spark.conf.get(key):
+    if not spark.sparkContext.getConf().contains(key) and "HDFSBacked" in (spark.conf.get(key, None) or "HDFSBacked"):
         spark.conf.set(key, ROCKSDB)
 
 
@@ -97,7 +97,7 @@ def stream_clean_records(spark: SparkSession, base_dir: str) -> DataFrame:
 def start_episode_table(
     spark: SparkSession, source: str, table: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Maintain the episode table: a streaming aggregation whose changed episodes are upserted.
+    """Maintain the episode table: a streaming aggregation that writes the changed episodes of each batch.
 
     The aggregation state holds, per episode, the running sums for the means
     and the value counts for the modes, so a late row updates its episode
@@ -110,9 +110,10 @@ def start_episode_table(
     aggs = [F.avg(c).cast("double").alias(c) for c in EPISODE_MEANS]
     aggs += [group_mode(c).alias(c) for c in MODE_COLUMNS]
     changed = clean.groupBy(*EPISODE_KEY).agg(*aggs)
+    start_table(spark, table, changed.schema)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.sparkSession, table, batch, EPISODE_KEY)
+        write_batch(batch, table, batch_id)
 
     writer = (
         changed.writeStream.outputMode("update").foreachBatch(write)
@@ -127,7 +128,7 @@ def stream_episode_table(spark: SparkSession, base_dir: str) -> DataFrame:
     root = new_location(spark, "stream_episode_table")
     _finish(start_episode_table(spark, table_path(base_dir, "treatment_records"),
                                 f"{root}/table", f"{root}/checkpoint"))
-    return spark.read.parquet(f"{root}/table").select(*EPISODE_KEY, *EPISODE_MEANS, *MODE_COLUMNS)
+    return latest_rows(spark, f"{root}/table", EPISODE_KEY).select(*EPISODE_KEY, *EPISODE_MEANS, *MODE_COLUMNS)
 
 
 # Per-treatment statistics ---------------------------------------------------------
@@ -155,9 +156,10 @@ def start_treatment_stats(
         F.sum("sessions").alias("sessions_sum"),
         F.count("sessions").alias("sessions_n"),
     )
+    start_table(spark, table, pairs.schema)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.sparkSession, table, batch, PAIR_KEY)
+        write_batch(batch, table, batch_id)
 
     writer = pairs.writeStream.outputMode("update").foreachBatch(write).option(
         "checkpointLocation", checkpoint
@@ -180,94 +182,62 @@ def stream_treatment_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     root = new_location(spark, "stream_treatment_stats")
     _finish(start_treatment_stats(spark, table_path(base_dir, "treatment_records"),
                                   f"{root}/pairs", f"{root}/checkpoint"))
-    return treatment_stats(spark.read.parquet(f"{root}/pairs"))
+    return treatment_stats(latest_rows(spark, f"{root}/pairs", PAIR_KEY))
 
 
 # Revisions ----------------------------------------------------------------------
 
-RECORD_KEY = ["record_id"]
-
-
-def load_current_records(spark: SparkSession, records: DataFrame, table: str) -> None:
-    """Seed the current-records table from the export (repeats of a record once)."""
-    base = records.dropDuplicates(RECORD_KEY).withColumns(
-        {"last_revision_id": F.lit(None).cast("long"),
-         "last_revised_at": F.lit(None).cast("timestamp"),
-         "deleted": F.lit(False)}
-    )
-    upsert(spark, table, base, RECORD_KEY)
-
-
-def _apply_latest(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Keep, per touched record, the stored row or the newer revision applied to it."""
-    newer = (F.col("n.revised_at") > F.col("o.last_revised_at")) | F.col("o.last_revised_at").isNull() | (
-        (F.col("n.revised_at") == F.col("o.last_revised_at"))
-        & (F.col("n.revision_id") > F.col("o.last_revision_id"))
-    )
-    joined = old.alias("o").join(new.alias("n"), RECORD_KEY, "left")
-    take = F.col("n.revision_id").isNotNull() & newer
-    upd = take & (F.col("n.change_type") == "U")
-    cols = [F.col("record_id")]
-    for c in SHEET_COLUMNS:
-        cols.append(F.when(upd, F.col(f"n.{c}")).otherwise(F.col(f"o.{c}")).alias(c))
-    cols += [
-        F.col("o.entered_at").alias("entered_at"),
-        F.col("o.exported_at").alias("exported_at"),
-        F.when(take, F.col("n.revision_id")).otherwise(F.col("o.last_revision_id")).alias("last_revision_id"),
-        F.when(take, F.col("n.revised_at")).otherwise(F.col("o.last_revised_at")).alias("last_revised_at"),
-        F.when(take, F.col("n.change_type") == "D").otherwise(F.col("o.deleted")).alias("deleted"),
-        F.col(f"o.{BUCKET}").alias(BUCKET),
-    ]
-    return joined.select(*cols)
+def load_current_records(records: DataFrame, table: str) -> None:
+    """Seed the current-records table with the exported records (repeats of a record once)."""
+    records.dropDuplicates(["record_id"]).write.mode("overwrite").parquet(f"{table}/exported")
 
 
 def start_merge_revisions(
-    spark: SparkSession, source: str, table: str, unknown: str, checkpoint: str,
-    available_now: bool = True,
+    spark: SparkSession, source: str, table: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Upsert arriving revisions into the current-records table.
-
-    Within a batch the latest revision per record is picked; it replaces the
-    stored record only if it is later than the revision already applied, and
-    a delete leaves a tombstone so an older update arriving afterwards stays
-    ignored.  Revisions of records not in the table are appended to
-    ``unknown`` (replays of a batch may append them again; readers dedupe on
-    revision_id).
+    """Write arriving revisions next to the exported records, the latest per record and batch.
+
+    Which revision of a record is the latest depends on the revisions alone, so
+    they may arrive in any order, and a delete outlives older updates that
+    arrive after it.
     """
     storage_root(spark)
-    revs = read_stream(spark, source, REVISION_SCHEMA)
+    start_table(spark, f"{table}/revisions", REVISION_SCHEMA)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        distinct = batch.dropDuplicates(["revision_id"])
-        known = session.read.parquet(table).select("record_id")
-        distinct.join(known, RECORD_KEY, "left_anti").withColumn(
-            "batch_id", F.lit(batch_id)
-        ).write.mode("append").parquet(unknown)
-        payload = F.struct(*[F.col(c) for c in ["revision_id", "revised_at", "change_type", *SHEET_COLUMNS]])
-        latest = distinct.join(known, RECORD_KEY, "left_semi").groupBy("record_id").agg(
-            F.max_by(payload, F.struct("revised_at", "revision_id")).alias("r")
-        ).select("record_id", "r.*")
-        upsert(session, table, latest, RECORD_KEY, resolve=_apply_latest)
-
-    writer = revs.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+        write_batch(latest_revisions(batch), f"{table}/revisions", batch_id)
+
+    writer = read_stream(spark, source, REVISION_SCHEMA).writeStream.foreachBatch(write).option(
+        "checkpointLocation", checkpoint
+    )
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def current_records(table: DataFrame) -> DataFrame:
-    """Surviving records of the current-records table, in the export's columns."""
-    return table.where(~F.col("deleted")).select(*RECORD_OUTPUT)
+def _exported_and_revisions(spark: SparkSession, table: str) -> tuple[DataFrame, DataFrame]:
+    return (spark.read.schema(RECORD_SCHEMA).parquet(f"{table}/exported"),
+            spark.read.schema(REVISION_SCHEMA).parquet(f"{table}/revisions"))
+
+
+def current_records(spark: SparkSession, table: str) -> DataFrame:
+    """The records of a current-records table after the latest revision of each."""
+    exported, revisions = _exported_and_revisions(spark, table)
+    return apply_revisions(exported, latest_revisions(revisions))
+
+
+def unknown_record_revisions(spark: SparkSession, table: str) -> DataFrame:
+    """The latest revisions that name a record the export does not have."""
+    exported, revisions = _exported_and_revisions(spark, table)
+    return unknown_revisions(exported, latest_revisions(revisions))
 
 
 def stream_merge_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Seed the current records from the export, stream the revisions in, return the result."""
-    root = new_location(spark, "stream_merge_revisions")
+    table = new_location(spark, "stream_merge_revisions")
     records = spark.read.schema(RECORD_SCHEMA).parquet(table_path(base_dir, "treatment_records"))
-    load_current_records(spark, records, f"{root}/records")
-    _finish(start_merge_revisions(spark, table_path(base_dir, "record_revisions"),
-                                  f"{root}/records", f"{root}/unknown_revisions", f"{root}/checkpoint"))
-    return current_records(spark.read.parquet(f"{root}/records"))
+    load_current_records(records, table)
+    _finish(start_merge_revisions(spark, table_path(base_dir, "record_revisions"), table, f"{table}/checkpoint"))
+    return current_records(spark, table)
 
 
 # Workbooks ------------------------------------------------------------------------

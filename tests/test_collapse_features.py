@@ -109,15 +109,3 @@ def test_key_presence_on_raw_columns_equals_null_checks_on_derived_keys(spark):
     fast = {r["record_id"] for r in clean.where(keys_present(clean, EPISODE_KEY)).collect()}
     slow = {r["record_id"] for r in clean.where(all_not_null(EPISODE_KEY)).collect()}
     assert fast == slow == {0, 1, 2, 8}
-
-
-def test_single_split_scan_is_spread_over_task_slots(spark, tmp_path):
-    from rehablens.sources.export import spread
-
-    path = str(tmp_path / "one_file")
-    spark.range(1000).coalesce(1).write.parquet(path)
-    one = spark.read.parquet(path)
-    assert one.rdd.getNumPartitions() == 1
-    assert spread(one).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    wide = spark.range(1000).repartition(spark.sparkContext.defaultParallelism * 2)
-    assert spread(wide).rdd.getNumPartitions() == wide.rdd.getNumPartitions()

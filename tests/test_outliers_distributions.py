@@ -15,7 +15,9 @@ from tests.worked import worked
 def test_iqr_fences_and_rate_worked(spark):
     long = to_long(worked(spark), ["id"], ["y"])
     fences = iqr_fences(long)
-    r = outlier_rates(long, fences).collect()[0]
+    rates = {row["column"]: row for row in outlier_rates(long, fences, ["y", "no_values"]).collect()}
+    assert rates["no_values"]["n"] == 0 and rates["no_values"]["pct"] is None
+    r = rates["y"]
     assert (r["lower"], r["upper"], r["n"], r["n_outliers"]) == (-5.0, 35.0, 12, 1)
     assert abs(r["pct"] - 8.333333) < 1e-5
 

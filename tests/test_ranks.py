@@ -91,3 +91,15 @@ def test_row_numbers_without_groups(spark):
     df = spark.createDataFrame([(float(x),) for x in [3, 1, 2, 5, 4]], "v double")
     out = row_numbers(df, [], [F.asc("v")], "r").collect()
     assert {r["v"]: r["r"] for r in out} == {1.0: 1, 2.0: 2, 3.0: 3, 4.0: 4, 5.0: 5}
+
+
+def test_row_numbers_stay_gapless_without_exchange_reuse(spark):
+    """Range boundaries are sampled anew by every read of an unwritten plan."""
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        df = spark.range(600_000).select(F.format_string("%07d", "id").alias("category"), F.rand(1).alias("unused"))
+        out = row_numbers(df, [], [F.asc("category")], "position")
+        wrong = out.where(F.col("position") - 1 != F.col("category").cast("long")).count()
+        assert (out.count(), wrong) == (600_000, 0)
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")

@@ -17,6 +17,7 @@ from rehablens.operators.collapse import EPISODE_KEY, episodes
 from rehablens.operators.revisions import apply_revisions, latest_revisions
 from rehablens.sources.export import RECORD_SCHEMA, REVISION_SCHEMA, table_path
 from rehablens.streaming import jobs
+from rehablens.streaming.changes import latest_rows, write_batch
 
 
 @pytest.fixture(scope="module")
@@ -66,7 +67,7 @@ def test_clean_and_episodes_restart(spark, small):
     q1 = jobs.start_clean_records(spark, inbox, f"{root}/clean", f"{root}/ck_clean")
     q1.awaitTermination()
     _same_rows(spark.read.parquet(f"{root}/clean"), clean_records(records))
-    streamed = spark.read.parquet(f"{root}/episodes").drop("bucket")
+    streamed = latest_rows(spark, f"{root}/episodes", EPISODE_KEY)
     batch = episodes(clean_records(records))
     _same_rows(streamed.select(*batch.columns), batch)
     assert streamed.select(*EPISODE_KEY).distinct().count() == streamed.count()
@@ -81,7 +82,7 @@ def test_treatment_stats_restart(spark, small):
     for n, part in enumerate(parts):
         _land(spark, part, inbox, n)
         jobs.start_treatment_stats(spark, inbox, f"{root}/pairs", f"{root}/ck").awaitTermination()
-    got = jobs.treatment_stats(spark.read.parquet(f"{root}/pairs"))
+    got = jobs.treatment_stats(latest_rows(spark, f"{root}/pairs", jobs.PAIR_KEY))
     clean = clean_records(records).where(F.col("treatment").isNotNull())
     want = clean.groupBy("treatment").agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -105,11 +106,21 @@ def test_merge_revisions_out_of_order_with_restart(spark, small):
     parts = _arrive(revisions, f"{root}/parts", "revised_at", parts=2, descending=True)
     inbox = f"{root}/inbox"
     os.makedirs(inbox)
-    jobs.load_current_records(spark, records, f"{root}/records")
+    jobs.load_current_records(records, f"{root}/records")
     for n, part in enumerate(parts):
         _land(spark, part, inbox, n)
-        jobs.start_merge_revisions(spark, inbox, f"{root}/records", f"{root}/unknown",
-                                   f"{root}/ck").awaitTermination()
-    got = jobs.current_records(spark.read.parquet(f"{root}/records"))
+        jobs.start_merge_revisions(spark, inbox, f"{root}/records", f"{root}/ck").awaitTermination()
+    got = jobs.current_records(spark, f"{root}/records")
     want = apply_revisions(records, latest_revisions(revisions))
     _same_rows(got.select(*want.columns), want)
+
+
+def test_latest_rows_match_null_keys_and_repeated_batches(spark, tmp_path):
+    table = str(tmp_path / "pairs")
+    schema = "treatment string, patient_id long, n_rows long"
+    write_batch(spark.createDataFrame([("bel", None, 1), ("bel", 7, 2)], schema), table, 0)
+    # An attempt that failed half-way and the one that repeats it.
+    write_batch(spark.createDataFrame([("bel", None, 3)], schema), table, 1)
+    write_batch(spark.createDataFrame([("bel", None, 3), ("diz", 8, 1)], schema), table, 1)
+    rows = {tuple(r) for r in latest_rows(spark, table, ["treatment", "patient_id"]).collect()}
+    assert rows == {("bel", None, 3), ("bel", 7, 2), ("diz", 8, 1)}
