@@ -2,7 +2,8 @@
 
 Lines are parsed by a tree of fixed depth, as log messages are.  The first
 level is the number of tokens, the next ``DEPTH`` levels are the leading
-tokens; tokens with digits count as variable fields everywhere.  In a leaf, the
+tokens; tokens with digits count as variable fields, unless they are most of the
+line.  In a leaf, the
 remaining tokens are cut into ``FIELDS`` fields, and a line takes part in one
 template without a variable field and one for each field that may vary.  Two
 lines share a template if they differ in one field at most.  Every level is a
@@ -50,7 +51,9 @@ def template_keys(line: str) -> tuple[int, list[int]]:
     if n < LEAST_TOKENS:
         return n, []
     if not _DIGITS.isdisjoint(line):
-        tokens = [t if _DIGITS.isdisjoint(t) else VARIABLE for t in tokens]
+        masked = [t if _DIGITS.isdisjoint(t) else VARIABLE for t in tokens]
+        if 2 * masked.count(VARIABLE) <= n:  # else it is data rather than a message about data
+            tokens = masked
     branch = f"{n}\n" + "\n".join(tokens[:DEPTH]) + "\n"
     rest = tokens[DEPTH:]
     cuts = [len(rest) * k // FIELDS for k in range(FIELDS + 1)]
