@@ -2,13 +2,12 @@
 
 Lines are parsed by a tree of fixed depth, as log messages are.  The first
 level is the number of tokens, the next ``DEPTH`` levels are the leading
-tokens; tokens with digits count as variable fields, unless they are most of the
-line.  In a leaf, the
-remaining tokens are cut into ``FIELDS`` fields, and a line takes part in one
-template without a variable field and one for each field that may vary.  Two
-lines share a template if they differ in one field at most.  Every level is a
-hash of the line itself, so templates are counted by plain aggregation and no
-task ever holds the lines of a leaf.
+tokens; tokens with digits count as variable fields, unless they are most of
+the line.  In a leaf, the remaining tokens are cut into ``FIELDS`` fields, and a
+line takes part in one template without a variable field and one for each field
+that may vary.  Two lines share a template if they differ in one field at most.
+Every level is a hash of the line itself, so templates are counted by plain
+aggregation and no task ever holds the lines of a leaf.
 
 A template that occurs in ``LEAST_DOCUMENTS`` documents recurs.  Its lines stay
 in the document with the smallest id and are dropped from all others.  Where
