@@ -77,10 +77,10 @@ class PieceEncoder:
         pieces = [self._pieces(t or "") for t in texts]
         if len(self.known) > CACHE_PIECES:
             self.known.clear()
-        new = set().union(*pieces) - self.known.keys()
+        new = set().union(*pieces).difference(self.known)
         # Words come with and without punctuation after them: both parts are encoded once.
         cut = {p: len(core) for p in new if (core := p.rstrip(_TAIL)) != p and _LETTER.search(core)}
-        parts = list((new - cut.keys() | {q for p, n in cut.items() for q in (p[:n], p[n:])}) - self.known.keys())
+        parts = list((new.difference(cut) | {q for p, n in cut.items() for q in (p[:n], p[n:])}).difference(self.known))
         for k in range(0, len(parts), 10_000):
             self._learn(parts[k : k + 10_000])
         for p, n in cut.items():
