@@ -9,9 +9,9 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from functools import lru_cache
 
-import numpy as np
 from pyspark.sql import SparkSession
 
 #: Unicode white space, as the tokenizers' own split patterns read it.
@@ -25,6 +25,9 @@ BARE_PIECES = re.compile(f"[^{_SPACE}]+")
 _TAIL = ".,;:!?%$#&*|"
 #: A Latin letter or digit at the end that normalising never turns into a letter and a mark.
 _LETTER = re.compile("[0-9A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f]$")
+#: A word that every split pattern leaves whole, and the sign that byte-level models have for a space.
+_WORD = re.compile(" ?[A-Za-z]+")
+_SPACE_SIGN = "\u0120"
 
 #: Distinct pieces a worker remembers; the cache starts anew when it is full.
 CACHE_PIECES = 800_000
@@ -44,6 +47,11 @@ def shared_file(spark: SparkSession, path: str):
         return spark.sparkContext.broadcast(f.read())
 
 
+def packed(ids: list[int]) -> bytes:
+    """The ids as little-endian unsigned 32-bit integers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class PieceEncoder:
     """Encodes texts with a ``tokenizers`` definition, remembering the ids of pieces."""
 
@@ -59,6 +67,8 @@ class PieceEncoder:
         ids = [e.ids for e in self.tokenizer.encode_batch(["a", " a", "A", " "], add_special_tokens=False)]
         self.split = BARE_PIECES if ids[0] == ids[1] and not ids[3] else PIECES
         self.lower_cases = ids[0] == ids[2]
+        # Whole words can go straight to the merge rules, unless a special token looks like one.
+        self.model = None if any(map(_WORD.fullmatch, special)) else self.tokenizer.model
         self.known: dict[str, bytes] = {}
 
     def _pieces(self, text: str) -> list[str]:
@@ -69,8 +79,15 @@ class PieceEncoder:
         return self.split.findall(text)
 
     def _learn(self, pieces: list[str]) -> None:
-        for piece, e in zip(pieces, self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False), strict=True):
-            self.known[piece] = np.array(e.ids, dtype="<u4").tobytes()
+        others = []
+        for piece in pieces:
+            if self.model and _WORD.fullmatch(piece):
+                word = piece.lower() if self.lower_cases else piece.replace(" ", _SPACE_SIGN)
+                self.known[piece] = packed([t.id for t in self.model.tokenize(word)])
+            else:
+                others.append(piece)
+        for piece, e in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
+            self.known[piece] = packed(e.ids)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers; null texts count as empty."""
