@@ -202,9 +202,9 @@ def condition_effects(ep: DataFrame) -> DataFrame:
     return token_effects(ep, "chronic_conditions", "sessions", more_than=5, alpha=0.05)
 
 
-def top_condition_effects(ep: DataFrame, k: int = 5) -> DataFrame:
+def top_effects(effects: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` significant conditions with the largest ``|d|`` (null last, ties by token)."""
-    sig = condition_effects(ep).where("significant")
+    sig = effects.where("significant")
     order = [F.abs("d").desc_nulls_last(), F.asc("token")]
     # An ordered limit keeps the k best per task before merging; only those k are ranked.
     top = sig.orderBy(*order).limit(k)
@@ -214,8 +214,16 @@ def top_condition_effects(ep: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
+def top_condition_effects(ep: DataFrame) -> DataFrame:
+    return top_effects(condition_effects(ep))
+
+
 def top_effects_long(ep: DataFrame) -> DataFrame:
-    top = top_condition_effects(ep)
+    return effects_long(top_condition_effects(ep))
+
+
+def effects_long(top: DataFrame) -> DataFrame:
+    """One row per condition and mean, for a grouped bar chart."""
     return melt(top.select("token", "mean_without", "mean_with"), ["token"],
                 ["mean_without", "mean_with"])
 

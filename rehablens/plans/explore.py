@@ -16,23 +16,30 @@ from pyspark.sql import functions as F
 from rehablens.operators.clean import UNKNOWN, nationality_group
 from rehablens.operators.collapse import episodes
 from rehablens.operators.conflicts import find_conflicts
+from rehablens.operators.profile import describe_numeric, profile_columns
 from rehablens.operators.reshape import explode_tokens
 from rehablens.plans import analysis as A
 from rehablens.plans.common import cleaned
 from rehablens.plans.episodes import anomalies_of
 from rehablens.plans.records import FOREIGN_LABEL, HOME_LABEL, pivot_means
-from rehablens.storage import new_location, write_table
+from rehablens.storage import materialize, new_location, write_table
 
 
 def explore(clean: DataFrame, episode_table: DataFrame) -> dict[str, DataFrame]:
     """Named result tables of the analysis, from the cleaned rows and the episodes."""
     ep = episode_table
-    anomalies = anomalies_of(ep)
+    spark = ep.sparkSession
+    # Read by several result tables: written once.
+    anomalies = materialize(spark, anomalies_of(ep), "anomalies")
+    effects = materialize(spark, A.condition_effects(ep), "condition_effects")
+    top = materialize(spark, A.top_effects(effects), "top_condition_effects")
     keep = ["record_id", "patient_id", "treatment", "sessions"]
     cohorts = clean.where(F.col("treatment").isNotNull()).withColumn(
         "nationality_group", nationality_group(F.col("nationality"))
     )
     return {
+        "profile_columns": profile_columns(clean),
+        "describe_records": describe_numeric(clean, ["age", "sessions", "minutes", "n_conditions"]),
         "describe_numeric": A.describe(ep),
         "conflicts": find_conflicts(clean, 0),
         "correlation_matrix": A.correlations(ep),
@@ -46,9 +53,10 @@ def explore(clean: DataFrame, episode_table: DataFrame) -> dict[str, DataFrame]:
         "kruskal_department": A.kruskal_department(ep),
         "mean_sessions_by_department": A.mean_sessions_by_department(ep),
         "mean_sessions_by_condition_count": A.mean_sessions_by_condition_count(ep),
-        "condition_effects": A.condition_effects(ep),
-        "top_condition_effects": A.top_condition_effects(ep),
-        "top_effects_long": A.top_effects_long(ep),
+        "episodes_by_blood_type": ep.groupBy("blood_type").agg(F.count("*").alias("n_episodes")),
+        "condition_effects": effects,
+        "top_condition_effects": top,
+        "top_effects_long": A.effects_long(top),
         "scatter_points": A.scatter(ep),
         "mean_sessions_by_age_band": A.mean_sessions_by_age_band(ep),
         "violin_by_condition_count": A.violin_by_condition_count(ep),

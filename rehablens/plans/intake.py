@@ -10,6 +10,7 @@ from rehablens.operators.collapse import episodes
 from rehablens.operators.revisions import apply_revisions, latest_revisions, unknown_revisions
 from rehablens.plans.common import records, revisions, workbooks
 from rehablens.operators.clean import clean_records as clean_rows
+from rehablens.sources.export import RECORD_SCHEMA, REVISION_SCHEMA
 from rehablens.sources.workbooks import (
     decode_workbooks,
     quarantine,
@@ -44,25 +45,40 @@ def workbook_episode_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return episodes(derive_sheet_columns(rows))
 
 
-def merge_record_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current state of every record after applying its latest revision.
+def upsert_records(records: DataFrame, revisions: DataFrame, table: str) -> DataFrame:
+    """Add records and revisions to the table of current records at ``table``; returns its current rows.
 
-    The current records are written as a table keyed by record_id (hash
-    bucketed, so a later upsert rewrites only the buckets it touches), and
-    revisions naming unknown records are written to a report table.
+    The table keeps the first row of every record_id and all revisions, and only
+    ever grows by what is new.  Readers apply the latest revision of each record.
+    So merges can come in any order, and one that is repeated changes nothing.
+    ``unknown_revisions`` in the same folder lists the revisions that named no
+    known record when they came.
     """
-    recs, revs = records(spark, base_dir), revisions(spark, base_dir)
-    current = apply_revisions(recs, latest_revisions(revs))
-    root = new_location(spark, "current_records")
-    write_table(unknown_revisions(recs, revs), f"{root}/unknown_revisions")
-    write_table(current.withColumn("bucket", record_bucket(F.col("record_id"))),
-                f"{root}/records", partition_by=["bucket"])
-    return spark.read.parquet(f"{root}/records").drop("bucket")
+    spark = records.sparkSession
+
+    def stored(name: str, schema) -> DataFrame:
+        return spark.read.schema(schema).parquet(f"{table}/{name}")
+
+    def add(rows: DataFrame, name: str, schema, key: str) -> None:
+        spark.createDataFrame([], schema).write.mode("append").parquet(f"{table}/{name}")  # readable from the start
+        new = rows.dropDuplicates([key]).join(stored(name, schema).select(key), key, "left_anti")
+        new.select(*schema.fieldNames()).write.mode("append").parquet(f"{table}/{name}")
 
+    add(records, "records", RECORD_SCHEMA, "record_id")
+    add(revisions, "revisions", REVISION_SCHEMA, "revision_id")
+    known = stored("records", RECORD_SCHEMA)
+    add(unknown_revisions(known, revisions), "unknown_revisions", REVISION_SCHEMA, "revision_id")
+    return apply_revisions(known, latest_revisions(stored("revisions", REVISION_SCHEMA)))
 
-def record_bucket(record_id, buckets: int = 64):
-    """Hash bucket of a record id; the current-records table is partitioned by it."""
-    return F.pmod(F.xxhash64(record_id), F.lit(buckets)).cast("int")
+
+def merge_record_revisions(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
+    """Current state of every record after applying its latest revision.
+
+    The records are upserted into the table at ``table``, or else into a new one
+    (see :func:`upsert_records`).
+    """
+    table = table or new_location(spark, "current_records")
+    return upsert_records(records(spark, base_dir), revisions(spark, base_dir), table)
 
 
 def current_episode_table(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -144,17 +144,21 @@ class FittedFeatures:
         return transform_features(rows, self.numeric, self.vocabulary, keys)
 
 
-def fitted_features(spark: SparkSession, split: DataFrame) -> tuple[FittedFeatures, str]:
-    """Fit on the training rows, save the state, and load it back."""
-    path = new_location(spark, "feature_state")
+def fitted_features(spark: SparkSession, split: DataFrame, path: str | None = None) -> FittedFeatures:
+    """Fit on the training rows, save the state in the new folder ``path``, and load it back."""
+    path = path or new_location(spark, "feature_state")
     FittedFeatures.fit(split.where(F.col("split") == "train")).save(path)
-    return FittedFeatures.load(spark, path), path
+    return FittedFeatures.load(spark, path)
 
 
-def fit_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Long sparse feature rows of both sides, from state fitted on the training rows."""
+def fit_features(spark: SparkSession, base_dir: str, state: str | None = None) -> DataFrame:
+    """Long sparse feature rows of both sides, from state fitted on the training rows.
+
+    The state is saved in the new folder ``state``, from which
+    :meth:`FittedFeatures.load` reads it to transform other rows.
+    """
     split = _split_table(spark, base_dir)
-    fitted, _ = fitted_features(spark, split)
+    fitted = fitted_features(spark, split, state)
     return fitted.transform(split, ROW_KEY + ["split"]).select(
         *ROW_KEY, "split", "feature", F.col("feature_index").cast("int"), "value"
     )
@@ -167,7 +171,7 @@ def prepare_features(spark: SparkSession, base_dir: str) -> DataFrame:
     feature_index, value)``, partitioned by split on disk.
     """
     split = _split_table(spark, base_dir)
-    fitted, _ = fitted_features(spark, split)
+    fitted = fitted_features(spark, split)
     rows = fitted.transform(split, ROW_KEY + ["split", "sessions"]).select(
         *ROW_KEY, "split", "sessions", "feature", F.col("feature_index").cast("int"), "value"
     )
@@ -203,8 +207,16 @@ def _wide_features(long: DataFrame, vocabulary: DataFrame) -> DataFrame:
     )
 
 
-def regression_pipeline() -> Pipeline:
-    """One-hot encoding of the categorical positions, assembly, and a ridge regression."""
+#: A category seen in this many training rows gets about half of its own effect; rarer ones get less.
+SHRINKAGE_ROWS = 50
+
+
+def regression_pipeline(n_train: int) -> Pipeline:
+    """One-hot encoding of the categorical positions, assembly, and a ridge regression.
+
+    The features are not standardised again: that would shrink rare
+    categories least, whose effects are known worst.
+    """
     pos = [f"{c}__pos" for c in CATEGORICAL_FEATURES]
     vec = [f"{c}__vec" for c in CATEGORICAL_FEATURES]
     return Pipeline(stages=[
@@ -212,29 +224,29 @@ def regression_pipeline() -> Pipeline:
         VectorAssembler(inputCols=NUMERIC_FEATURES + vec, outputCol="features"),
         # L-BFGS keeps per-task state linear in the number of features; the
         # normal-equation solver would sum a dense features-squared matrix.
-        LinearRegression(featuresCol="features", labelCol="sessions", regParam=0.1,
-                         elasticNetParam=0.0, maxIter=100, solver="l-bfgs"),
+        LinearRegression(featuresCol="features", labelCol="sessions", regParam=SHRINKAGE_ROWS / max(n_train, 1),
+                         elasticNetParam=0.0, standardization=False, maxIter=100, solver="l-bfgs"),
     ])
 
 
-def sessions_regression(spark: SparkSession, base_dir: str) -> DataFrame:
+def sessions_regression(spark: SparkSession, base_dir: str, location: str | None = None) -> DataFrame:
     """Fit a ridge regression of sessions on the training feature rows; predict the test rows.
 
-    The model is saved, and the test error is written next to it with the
-    error of always predicting the mean training sessions.  Test targets
-    are joined only after predicting.
+    The new folder ``location`` gets the trained ``model`` and its ``errors``:
+    the test error and that of always predicting the mean training sessions.
+    Test targets are joined only after predicting.
     """
     split = _split_table(spark, base_dir)
-    fitted, _ = fitted_features(spark, split)
+    fitted = fitted_features(spark, split)
     long = fitted.transform(split, ROW_KEY + ["split"])
     # Fitting, predicting and the error table all read the wide rows.
     wide = materialize(spark, _wide_features(long, fitted.vocabulary), "wide_features")
     targets = split.select(*ROW_KEY, "sessions")
     train = wide.where(F.col("split") == "train").join(targets, ROW_KEY)
-    model = regression_pipeline().fit(train)
-    model_path = new_location(spark, "sessions_model")
-    model.save(model_path)
-    model = PipelineModel.load(model_path)
+    model = regression_pipeline(train.count()).fit(train)
+    location = location or new_location(spark, "sessions_model")
+    model.save(f"{location}/model")
+    model = PipelineModel.load(f"{location}/model")
     test = wide.where(F.col("split") == "test")
     predicted = model.transform(test).select(*ROW_KEY, F.col("prediction").alias("predicted"))
     result = predicted.join(targets, ROW_KEY).select(*ROW_KEY, "sessions", "predicted")
@@ -244,5 +256,5 @@ def sessions_regression(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sqrt(F.avg(F.pow(F.col("predicted") - F.col("sessions"), 2))).alias("rmse"),
         F.sqrt(F.avg(F.pow(mean_train - F.col("sessions"), 2))).alias("baseline_rmse"),
     )
-    write_table(errors, f"{model_path}-errors")
+    write_table(errors, f"{location}/errors")
     return result

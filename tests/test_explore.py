@@ -19,7 +19,7 @@ def _rows(df):
 def test_exploration_tables_equal_standalone_jobs(spark, data_dir):
     base = os.path.join(data_dir, "sf0.001")
     index = {r["name"]: r for r in explore.explore_treatments(spark, base).collect()}
-    assert len(index) == 26
+    assert len(index) == 29
     standalone = {
         "describe_numeric": episodes.describe_numeric,
         "sessions_histogram": episodes.sessions_histogram,
