@@ -1,31 +1,40 @@
 """Personal data in texts, and the terms around it that give it away.
 
 Patterns find e-mail addresses, IP addresses, payment card numbers and phone
-numbers.  Masking them is not enough where other words near them point to the
+numbers.  Masking them is not enough where other words in the texts point to the
 same person, so the corpus is asked how much a term discloses.  For a term and
-a protected value (one address or number), pointwise mutual information says
-how much seeing the term tells about the value; divided by the information
-content of the value it becomes a share between 0 (nothing) and 1 (everything).
-Terms from ``GENERALISE_FROM`` on are replaced by a general word, those from
-``REMOVE_FROM`` on are removed.
-
-Only terms seen with a value in at least ``LEAST_CONTEXTS`` different contexts
-count, so copies of one passage do not make its words look like secrets.  Null
-texts count as empty and have no spans.  Rows with equal document ids get the
-same added spans.  An empty table gives an empty result.
+a protected entity, pointwise mutual information over whole documents says how
+much seeing the term tells about the entity; divided by the information content
+of the entity it becomes a share between 0 (nothing) and 1 (everything).  Terms
+from ``GENERALISE_FROM`` on are replaced by a general word, those from
+``REMOVE_FROM`` on are removed, where they stand near a value.
+
+An entity is one address or number, or a broader one that it belongs to, such
+as an e-mail domain or a network.  Most values are too rare to be judged alone,
+but share a broader entity with others.
+
+Only terms seen with an entity in at least ``LEAST_SOURCES`` sources count, and
+more often than chance explains, given how many pairs are judged.
+Documents that repeat each other's text are one source, so copies do not make
+their words look like secrets.  Null texts count as empty and have no spans.
+Rows with equal document ids are searched for the same terms.
+An empty table gives an empty result.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rehablens.llm.texts import mix, utf8_slices, word_hashes
+from rehablens.llm.components import connected_components
+from rehablens.llm.texts import mix, shingle_sets, utf8_slices, word_hashes
 from rehablens.storage import materialize
 
 #: Kinds of spans: what the patterns find, then what the co-occurrences add.
@@ -34,9 +43,15 @@ KINDS = ("email", "ip", "card", "phone", "related", "revealing")
 REPLACEMENTS = ("[EMAIL]", "[IP]", "[CARD]", "[PHONE]", "[TERM]", "")
 GENERALISE_FROM = 0.7
 REMOVE_FROM = 0.95
-LEAST_CONTEXTS = 3
+LEAST_SOURCES = 3
+#: So many of all judged pairs may be expected to pass by chance.
+CHANCE_PAIRS = 0.05
 #: Characters on either side of a value that make up its context.
 CONTEXT_CHARACTERS = 80
+#: Documents are copies if they share the context of a value or one of so many pairs of min-hashes, which
+#: most do that have a third of their shingles in common, and few that have a tenth.
+SKETCH_PAIRS = 16
+SHINGLE_WORDS = 5
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -87,50 +102,84 @@ def find_spans(text: str) -> list[Span]:
     return sorted(found)
 
 
-def _hash_terms(terms: list[str]) -> np.ndarray:
-    hashes = [word_hashes(part, _TERM_BREAKS)[0] for part in utf8_slices(pa.array(terms, pa.string()))]
-    return np.concatenate([np.empty(0, np.uint64), *hashes]).view(np.int64)
+def entities(kind: int, found: str) -> list[str]:
+    """What a value names, from the value itself to the broadest entity it belongs to."""
+    if kind == 0:
+        levels = [found.lower(), found[found.index("@") :].lower()]
+    elif kind == 1:
+        parts = [str(int(p)) for p in found.split(".")]
+        levels = [".".join(parts[:k]) for k in (4, 3, 2, 1)]
+    else:
+        digits = _NOT_DIGIT.sub("", found)
+        levels = [digits, digits[:6], digits[:4]] if kind == 2 else [digits, digits[:-4], digits[:-7]]
+    return [f"{KINDS[kind]}:{level}:{value}" for level, value in enumerate(levels)]
+
+
+def _document_terms(texts: pa.Array) -> list[np.ndarray]:
+    """The hashes of each text's distinct terms."""
+    out = []
+    for part in utf8_slices(texts):
+        words, first = word_hashes(part, _TERM_BREAKS)
+        out += [np.unique(words[a:b]).view(np.int64) for a, b in zip(first[:-1], first[1:], strict=True)]
+    return out
+
+
+def _sketches(texts: pa.Array) -> list[np.ndarray]:
+    """Pairs of min-hashes of each text's shingles, every pair as one number; none for a text without words."""
+    out, salts = [], mix(np.arange(1, 2 * SKETCH_PAIRS + 1, dtype=np.uint64))
+    for part in utf8_slices(texts):
+        shingles, first = shingle_sets(part, SHINGLE_WORDS)
+        for a, b in zip(first[:-1], first[1:], strict=True):
+            least = np.array([mix(shingles[a:b] ^ salt).min() for salt in salts] if a < b else [], np.uint64)
+            out.append(mix(least[::2] + mix(least[1::2])).view(np.int64))
+    return out
+
+
+def _signed(data: str) -> int:
+    return int(np.uint64(xxhash.xxh64_intdigest(data)).view(np.int64))
 
 
 SPANS = "array<struct<start: int, kind: int, end: int>>"
+TERMS = "array<struct<term: long, kind: int>>"
 
 
-def find_personal_data(docs: DataFrame) -> DataFrame:
-    """doc_id, spans, and mentions: each value found with the terms of its context."""
+def find_mentions(docs: DataFrame) -> DataFrame:
+    """One row per text with personal data: its entities, the other terms in it, and hashes that its copies share."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spans, mentions, terms = [], [], []
-            for text in batch.column(1).to_pylist():
-                own = find_spans(text or "")
-                spans.append([{"start": a, "kind": kind, "end": b} for a, kind, b in own])
-                mentions.append([])
-                for a, kind, b in own:
-                    near = [m for lo, hi in ((max(a - CONTEXT_CHARACTERS, 0), a), (b, b + CONTEXT_CHARACTERS))
-                            for m in _TERM.finditer(text, lo, min(hi, len(text)))
-                            if not any(x < m.end() and m.start() < y for x, _, y in own)]
-                    value = text[a:b].lower() if kind < 2 else _NOT_DIGIT.sub("", text[a:b])
-                    mentions[-1].append({"value": f"{KINDS[kind]}:{value}", "context": len(terms), "terms": [
-                        {"term": len(terms) + k, "start": m.start(), "end": m.end()} for k, m in enumerate(near)]})
-                    terms += [m[0] for m in near]
-            hashes = _hash_terms(terms)
-            for own in mentions:
-                for mention in own:
-                    at, n = mention["context"], len(mention["terms"])
-                    context = mix(hashes[at : at + n].view(np.uint64) + np.arange(n, dtype=np.uint64))
-                    mention["context"] = int(np.bitwise_xor.reduce(context).view(np.int64)) if n else 0
-                    for term in mention["terms"]:
-                        term["term"] = int(hashes[term["term"]])
-            span = pa.struct({"start": pa.int32(), "kind": pa.int32(), "end": pa.int32()})
-            term = pa.struct({"term": pa.int64(), "start": pa.int32(), "end": pa.int32()})
-            mention = pa.struct({"value": pa.string(), "context": pa.int64(), "terms": pa.list_(term)})
+            named, rests, contexts = [], [], []
+            for text in batch.column(0).to_pylist():
+                spans = find_spans(text or "")
+                if not spans:
+                    continue
+                pieces, at = [], 0
+                for a, _, b in spans:
+                    pieces += [text[at:a], " " * (b - max(a, at))]
+                    at = max(at, b)
+                rest = "".join([*pieces, text[at:]])
+                near = {" ".join(_TERM.findall(rest[max(a - CONTEXT_CHARACTERS, 0) : b + CONTEXT_CHARACTERS])) for a, _, b in spans}
+                named.append(sorted({_signed(e) for a, kind, b in spans for e in entities(kind, text[a:b])}))
+                rests.append(rest)
+                contexts.append([_signed(c) for c in near if c])
+            rest = pa.array(rests, pa.large_string())
+            marks = [[*s.tolist(), *c] for s, c in zip(_sketches(rest), contexts, strict=True)]
+            longs = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(spans, pa.list_(span)), pa.array(mentions, pa.list_(mention))],
-                ["doc_id", "spans", "mentions"])
+                [pa.array(named, longs), pa.array(_document_terms(rest), longs), pa.array(marks, longs)], ["entities", "terms", "marks"])
+
+    found = docs.select("text").mapInArrow(find, "entities array<long>, terms array<long>, marks array<long>")
+    # A text of nothing but values has no marks; all such texts are one source.
+    return found.withColumn("source", F.coalesce(F.get("marks", F.lit(0)), F.lit(0)))
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(find, f"doc_id {kind}, spans {SPANS}, mentions array<struct<"
-                                                    "value: string, context: long, terms: array<struct<term: long, start: int, end: int>>>>")
+
+def with_sources(spark: SparkSession, found: DataFrame) -> DataFrame:
+    """The mentions with one ``source`` for all documents that repeat each other's text."""
+    marks = found.select("source", F.explode("marks").alias("mark"))
+    first = marks.groupBy("mark").agg(F.min("source").alias("a"), F.max("source").alias("z")).where("a < z")
+    edges = marks.join(first, "mark").where("source > a").select("a", F.col("source").alias("b")).distinct()
+    same = connected_components(materialize(spark, edges, "copies")).withColumnRenamed("id", "source")
+    return found.join(same, "source", "left").select("entities", "terms", F.coalesce("component", "source").alias("source"))
 
 
 def term_documents(docs: DataFrame) -> DataFrame:
@@ -138,41 +187,80 @@ def term_documents(docs: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = []
-            for part in utf8_slices(batch.column(0)):
-                words, first = word_hashes(part, _TERM_BREAKS)
-                own += [np.unique(words[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)]
-            terms, n = np.unique(np.concatenate([np.empty(0, np.uint64), *own]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(n.astype(np.int64))], ["term", "n"])
+            terms, n = np.unique(np.concatenate([np.empty(0, np.int64), *_document_terms(batch.column(0))]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(terms), pa.array(n.astype(np.int64))], ["term", "n"])
 
     return docs.select("text").mapInArrow(count, "term long, n long")
 
 
-def disclosing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """Spans of terms that disclose a value mentioned next to them: doc_id, added.
-
-    ``found`` is the written result of ``find_personal_data`` for ``docs``.
-    """
+def disclosing_terms(docs: DataFrame) -> DataFrame:
+    """Terms that disclose a protected entity: term, kind."""
     spark = docs.sparkSession
-    mentions = found.select("doc_id", F.explode("mentions").alias("m")).select("doc_id", "m.*")
-    values = mentions.select("value", "context").distinct().groupBy("value").agg(F.count("*").alias("n_value"))
-    values = values.where(F.col("n_value") >= LEAST_CONTEXTS)
-    terms = mentions.select("doc_id", "value", "context", F.explode("terms").alias("t")).select("doc_id", "value", "context", "t.*")
-    together = (terms.select("value", "term", "context").distinct().groupBy("value", "term").agg(F.count("*").alias("n_both"))
-                .where(F.col("n_both") >= LEAST_CONTEXTS).join(values, "value"))
-    together = materialize(spark, together, "co-occurrences")
+    found = with_sources(spark, materialize(spark, find_mentions(docs), "mentions"))
+    found = materialize(spark, found, "sources")
+    named = found.select("source", F.explode("entities").alias("entity")).groupBy("entity").agg(
+        F.count("*").alias("n_entity"), F.count_distinct("source").alias("sources"))
+    named = materialize(spark, named.where(F.col("sources") >= LEAST_SOURCES).drop("sources"), "entities")
+    terms = found.select("source", F.explode("terms").alias("term")).distinct().groupBy("term").agg(F.count("*").alias("sources"))
+    terms = materialize(spark, terms.where(F.col("sources") >= LEAST_SOURCES).select("term"), "terms")
     # Counted over all documents; joined before the sum, so that only terms in question are shuffled.
-    everywhere = term_documents(docs).join(together.select("term").distinct(), "term", "left_semi")
-    everywhere = everywhere.groupBy("term").agg(F.sum("n").alias("n_term"))
-    n = F.lit(float(found.count()))
-    n_both = F.least("n_both", "n_value", "n_term")
-    share = F.log2(n_both * n / (F.col("n_term") * F.col("n_value"))) / F.log2(n / F.col("n_value"))
-    disclosed = together.join(everywhere, "term").select("value", "term", share.alias("share")).where(F.col("share") >= GENERALISE_FROM)
+    everywhere = term_documents(docs).join(terms, "term", "left_semi").groupBy("term").agg(F.sum("n").alias("n_term"))
+    everywhere = materialize(spark, everywhere, "term-documents")
+    n = F.lit(float(docs.count()))
+
+    def share(n_both):
+        # Null for an entity in every document, about which nothing is left to disclose.
+        return F.try_divide(F.log2(n_both * n / (F.col("n_term") * F.col("n_entity"))), F.log2(n / F.col("n_entity")))
+
+    pairs = (found.select("source", "terms", F.explode("entities").alias("entity")).join(named, "entity")
+             .select("source", "entity", "n_entity", F.explode("terms").alias("term")).join(everywhere, "term")
+             # Terms too common to reach the share even if every document with the entity had them.
+             .where(share(F.least("n_entity", "n_term")) >= GENERALISE_FROM))
+    together = pairs.groupBy("entity", "term", "n_entity", "n_term").agg(
+        F.count("*").alias("n_both"), F.count_distinct("source").alias("sources")).where(F.col("sources") >= LEAST_SOURCES)
+    # Chernoff's bound on meeting so often by chance, in bits.
+    n_both, by_chance = F.least("n_both", "n_term"), F.col("n_term") * F.col("n_entity") / n
+    surprise = n_both * F.log2(n_both / by_chance) - (n_both - by_chance) * math.log2(math.e)
+    together = together.where(surprise >= math.log2(max(named.count() * everywhere.count(), 1) / CHANCE_PAIRS))
+    disclosed = together.select("term", share(n_both).alias("share")).groupBy("term").agg(F.max("share").alias("share"))
     kind = F.when(F.col("share") >= REMOVE_FROM, KINDS.index("revealing")).otherwise(KINDS.index("related"))
-    spans = terms.join(disclosed, ["value", "term"]).groupBy("doc_id", "start", "end").agg(F.max(kind).alias("kind"))
-    added = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "kind", "end")).cast(SPANS).alias("added"))
     # Written, so that the next join knows its size.
-    return materialize(spark, added, "disclosing-terms")
+    return materialize(spark, disclosed.where(F.col("share") >= GENERALISE_FROM).select("term", kind.alias("kind")), "disclosing-terms")
+
+
+def documents_with_terms(docs: DataFrame, disclosed: DataFrame) -> DataFrame:
+    """The disclosing terms that occur in each document: of (its id), terms."""
+
+    def list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(_document_terms(batch.column(1)), pa.list_(pa.int64()))], ["of", "terms"])
+
+    own = docs.select("doc_id", "text").mapInArrow(list_terms, f"of {docs.schema['doc_id'].dataType.simpleString()}, terms array<long>")
+    own = own.select("of", F.explode("terms").alias("term")).join(disclosed, "term")
+    return own.groupBy("of").agg(F.collect_set(F.struct("term", "kind")).cast(TERMS).alias("terms"))
+
+
+def term_spans(text: str, spans: list[Span], kinds: dict[int, int]) -> list[Span]:
+    """Every place near, but outside, ``spans`` where one of the terms stands; ``kinds`` has their hashes."""
+    places = list(_TERM.finditer(text))
+    hashes = [h for part in utf8_slices(pa.array([m[0] for m in places], pa.string()))
+              for h in word_hashes(part, _TERM_BREAKS)[0].view(np.int64).tolist()]
+    return [(m.start(), kinds[h], m.end()) for m, h in zip(places, hashes, strict=True)
+            if h in kinds and not any(a < m.end() and m.start() < b for a, _, b in spans)
+            and any(a - CONTEXT_CHARACTERS <= m.start() and m.end() <= b + CONTEXT_CHARACTERS for a, _, b in spans)]
+
+
+def _with_terms(docs: DataFrame) -> DataFrame:
+    """The documents with the disclosing terms to look for in each, as the last column."""
+    own = materialize(docs.sparkSession, documents_with_terms(docs, disclosing_terms(docs)), "document-terms")
+    return docs.join(own, docs["doc_id"] == own["of"], "left").select(*[docs[c] for c in docs.columns], own["terms"].alias("_terms"))
+
+
+def _all_spans(text: str | None, terms: list[dict] | None) -> tuple[list[Span], list[Span]]:
+    """Personal data by pattern, and the disclosing terms."""
+    spans = find_spans(text or "")
+    return spans, term_spans(text, spans, {t["term"]: t["kind"] for t in terms}) if text and terms else []
 
 
 def masked(text: str, spans: list[Span]) -> str:
@@ -187,32 +275,37 @@ def masked(text: str, spans: list[Span]) -> str:
 
 def sanitise(docs: DataFrame) -> DataFrame:
     """The documents with personal data and disclosing terms masked in ``text``; other columns as they are."""
-    found = materialize(docs.sparkSession, find_personal_data(docs), "personal-data")
-    marked = found.join(disclosing_terms(docs, found), "doc_id", "left").where("size(spans) > 0").select(
-        F.col("doc_id").alias("of"), F.concat("spans", F.coalesce("added", F.expr("array()").cast(SPANS))).alias("spans"))
-    marked = materialize(docs.sparkSession, marked.dropDuplicates(["of"]), "spans")
     names = docs.columns
     at = names.index("text")
 
     def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t if not spans else masked(t, [(s["start"], s["kind"], s["end"]) for s in spans])
-                     for t, spans in zip(batch.column(at).to_pylist(), batch.column(len(names)).to_pylist(), strict=True)]
+            texts = []
+            for text, terms in zip(batch.column(at).to_pylist(), batch.column(len(names)).to_pylist(), strict=True):
+                spans, added = _all_spans(text, terms)
+                texts.append(masked(text, spans + added) if spans or added else text)
             columns = batch.columns[: len(names)]
             columns[at] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    joined = docs.join(marked, docs["doc_id"] == marked["of"], "left").select(*[docs[c] for c in names], marked["spans"].alias("_spans"))
-    return joined.mapInArrow(mask, docs.schema)
+    return _with_terms(docs).mapInArrow(mask, docs.schema)
 
 
 def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     """Personal data and disclosing terms of all documents: counts by kind and the spans."""
     docs = spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "text")
-    found = materialize(spark, find_personal_data(docs), "personal-data")
-    both = found.join(disclosing_terms(docs, found), "doc_id", "left")
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        span = pa.list_(pa.struct({"start": pa.int32(), "kind": pa.int32(), "end": pa.int32()}))
+        for batch in batches:
+            both = [[[dict(zip(("start", "kind", "end"), s, strict=True)) for s in spans] for spans in _all_spans(text, terms)]
+                    for text, terms in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([b[0] for b in both], span), pa.array([b[1] for b in both], span)], ["doc_id", "spans", "added"])
+
+    both = _with_terms(docs).mapInArrow(find, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, spans {SPANS}, added {SPANS}")
     names = F.array(*map(F.lit, KINDS))
-    every = F.array_sort(F.concat("spans", F.coalesce("added", F.expr("array()").cast(SPANS))))
+    every = F.array_sort(F.concat("spans", "added"))
 
     def written(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s.kind), s.start, s.end)), ",")

@@ -212,6 +212,16 @@ def test_terms_that_disclose_a_value_are_masked(spark):
     assert got[400] == got[401] == "copy of one passage [EMAIL]" and got[402] is None
 
 
+def test_rare_values_are_judged_by_their_domain(spark):
+    # Made-up addresses, each in one document only, of a company named near all of them.
+    rows = [(k, f"n{k} m{k} Zorblax o{k} user{k}@zb.example.com p{k}") for k in range(5)] + [(k, f"some words {k}") for k in range(10, 300)]
+    copied = " ".join(f"c{k}" for k in range(60))
+    rows += [(400 + k, f"{copied} e{k} r@copy.example.com f{k} {copied}") for k in range(5)]
+    got = {r.doc_id: r.text for r in privacy.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[1] == "n1 m1  o1 [EMAIL] p1" and got[10] == "some words 10"
+    assert got[401] == f"{copied} e1 [EMAIL] f1 {copied}"
+
+
 def test_search_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "BLOCK_VECTORS", 100)
     rng = np.random.default_rng(4)
