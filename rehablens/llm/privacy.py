@@ -7,7 +7,7 @@ a protected entity, pointwise mutual information over whole documents says how
 much seeing the term tells about the entity; divided by the information content
 of the entity it becomes a share between 0 (nothing) and 1 (everything).  Terms
 from ``GENERALISE_FROM`` on are replaced by a general word, those from
-``REMOVE_FROM`` on are removed, where they stand near a value.
+``REMOVE_FROM`` on are removed, wherever they stand in any text.
 
 An entity is one address or number, or a broader one that it belongs to, such
 as an e-mail domain or a network.  Most values are too rare to be judged alone,
@@ -242,13 +242,12 @@ def documents_with_terms(docs: DataFrame, disclosed: DataFrame) -> DataFrame:
 
 
 def term_spans(text: str, spans: list[Span], kinds: dict[int, int]) -> list[Span]:
-    """Every place near, but outside, ``spans`` where one of the terms stands; ``kinds`` has their hashes."""
+    """Every place outside ``spans`` where one of the terms stands; ``kinds`` has their hashes."""
     places = list(_TERM.finditer(text))
     hashes = [h for part in utf8_slices(pa.array([m[0] for m in places], pa.string()))
               for h in word_hashes(part, _TERM_BREAKS)[0].view(np.int64).tolist()]
     return [(m.start(), kinds[h], m.end()) for m, h in zip(places, hashes, strict=True)
-            if h in kinds and not any(a < m.end() and m.start() < b for a, _, b in spans)
-            and any(a - CONTEXT_CHARACTERS <= m.start() and m.end() <= b + CONTEXT_CHARACTERS for a, _, b in spans)]
+            if h in kinds and not any(a < m.end() and m.start() < b for a, _, b in spans)]
 
 
 def _with_terms(docs: DataFrame) -> DataFrame:

@@ -222,6 +222,15 @@ def test_rare_values_are_judged_by_their_domain(spark):
     assert got[401] == f"{copied} e1 [EMAIL] f1 {copied}"
 
 
+def test_disclosing_terms_are_masked_wherever_they_stand(spark):
+    # Made-up texts: the name is repeated far from the address, and in a document without it.
+    far = " ".join(["plain"] * 40)
+    rows = [(k, f"n{k} m{k} Zorblax o{k} q.z@mail.example.com p{k} {far} zorblax r{k}") for k in range(40)]
+    rows += [(k, f"some plain words {k}") for k in range(50, 900)] + [(900, "Zorblax called again")]
+    got = {r.doc_id: r.text for r in privacy.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[1] == f"n1 m1  o1 [EMAIL] p1 {far}  r1" and got[900] == " called again"
+
+
 def test_search_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "BLOCK_VECTORS", 100)
     rng = np.random.default_rng(4)
