@@ -17,7 +17,7 @@ Only terms seen with an entity in at least ``LEAST_SOURCES`` sources count, and
 more often than chance explains, given how many pairs are judged.
 Documents that repeat each other's text are one source, so copies do not make
 their words look like secrets.  Null texts count as empty and have no spans.
-Rows with equal document ids are searched for the same terms.
+Rows with equal document ids, null included, are searched for the same terms.
 An empty table gives an empty result.
 """
 
@@ -253,7 +253,7 @@ def term_spans(text: str, spans: list[Span], kinds: dict[int, int]) -> list[Span
 def _with_terms(docs: DataFrame) -> DataFrame:
     """The documents with the disclosing terms to look for in each, as the last column."""
     own = materialize(docs.sparkSession, documents_with_terms(docs, disclosing_terms(docs)), "document-terms")
-    return docs.join(own, docs["doc_id"] == own["of"], "left").select(*[docs[c] for c in docs.columns], own["terms"].alias("_terms"))
+    return docs.join(own, docs["doc_id"].eqNullSafe(own["of"]), "left").select(*[docs[c] for c in docs.columns], own["terms"].alias("_terms"))
 
 
 def _all_spans(text: str | None, terms: list[dict] | None) -> tuple[list[Span], list[Span]]:

@@ -231,6 +231,13 @@ def test_disclosing_terms_are_masked_wherever_they_stand(spark):
     assert got[1] == f"n1 m1  o1 [EMAIL] p1 {far}  r1" and got[900] == " called again"
 
 
+def test_rows_without_an_id_are_masked(spark):
+    # Made-up addresses; two rows share an id but not their text.
+    rows = [(None, "write to a@mail.example.com"), (None, "or b.c@mail.example.com"), (1, "x y@mail.example.com"), (1, "y@mail.example.com and more")]
+    got = sorted(r.text for r in privacy.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert got == ["[EMAIL] and more", "or [EMAIL]", "write to [EMAIL]", "x [EMAIL]"]
+
+
 def test_search_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "BLOCK_VECTORS", 100)
     rng = np.random.default_rng(4)
