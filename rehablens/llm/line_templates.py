@@ -10,10 +10,11 @@ Every level is a hash of the line itself, so templates are counted by plain
 aggregation and no task ever holds the lines of a leaf.
 
 A template that occurs in ``LEAST_DOCUMENTS`` documents recurs.  Its lines stay
-in the document with the smallest id and are dropped from all others.  Where
-they make up more than ``COPY_SHARE`` of a document's tokens, the document is a
-copy as a whole rather than one with boilerplate in it; its text stays for
-near-duplicate removal to judge.
+in the document with the smallest id and are dropped from all others, whatever
+their share of the text.  Only where a single other document has nearly the same
+lines (``COPY_SHARE``), the document is a copy as a whole rather than one with
+boilerplate in it; it keeps what that document keeps, for near-duplicate removal
+to judge.
 
 Lines of fewer than ``LEAST_TOKENS`` tokens never form templates.  Null texts
 stay null.  Rows with equal document ids count each as a document and lose the
@@ -36,7 +37,8 @@ DEPTH = 2
 FIELDS = 4
 LEAST_TOKENS = 4
 LEAST_DOCUMENTS = 3
-COPY_SHARE = 0.5
+#: As for near-duplicates: what two documents have in common, of all that either has.
+COPY_SHARE = 0.8
 #: Stands for a token with digits, and for a field that may vary.
 VARIABLE = "<*>"
 
@@ -105,10 +107,22 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     templates = materialize(spark, templates.where(F.col("n") >= LEAST_DOCUMENTS).select("key", "first"), "line-templates")
     lines = parsed.select("doc_id", F.col("n_tokens").alias("all"), F.explode("lines").alias("l"))
     keyed = lines.select("doc_id", "all", "l.line", "l.n_tokens", F.explode("l.keys").alias("key"))
-    repeated = keyed.join(templates, "key").where("doc_id > first").select("doc_id", "all", "line", "n_tokens").distinct()
-    dropped = repeated.groupBy("doc_id").agg(
-        F.collect_list("line").alias("lines"), F.sum("n_tokens").alias("n"), F.max("all").alias("all"))
-    return dropped.where(F.col("n") <= COPY_SHARE * F.col("all")).select("doc_id", "lines")
+    repeated = keyed.join(templates, "key").where("doc_id > first").groupBy("doc_id", "all", "line", "n_tokens").agg(F.min("first").alias("first"))
+    repeated = materialize(spark, repeated, "repeated-lines")
+    recurring = repeated.groupBy("doc_id").agg(F.sum("n_tokens").alias("n"), F.max("all").alias("all"))
+    # Only documents that consist of recurring lines can be copies; each is compared with the one that has most of them first.
+    likely = recurring.where(F.col("n") >= COPY_SHARE * F.col("all")).select("doc_id", "all")
+    source = repeated.groupBy("doc_id", "first").agg(F.sum("n_tokens").alias("n")).groupBy("doc_id").agg(F.max_by("first", "n").alias("source"))
+    sizes = parsed.groupBy(F.col("doc_id").alias("source")).agg(F.max("n_tokens").alias("all_source"))
+    pairs = materialize(spark, likely.join(source, "doc_id").join(sizes, "source"), "likely-copies")
+    held = keyed.select(F.col("doc_id").alias("source"), "key").join(pairs.select("source").distinct(), "source", "left_semi").distinct()
+    common = keyed.drop("all").join(pairs, "doc_id").join(held, ["source", "key"], "left_semi").select(
+        "doc_id", "source", "all", "all_source", "line", "n_tokens").distinct()
+    copies = common.groupBy("doc_id", "source", "all", "all_source").agg(F.sum("n_tokens").alias("n")).where(
+        F.col("n") >= COPY_SHARE * (F.col("all") + F.col("all_source") - F.col("n")))
+    # A copy keeps the lines that its source keeps, so the two stay alike.
+    kept = copies.select("doc_id", F.col("source").alias("first"))
+    return repeated.join(kept, ["doc_id", "first"], "left_anti").groupBy("doc_id").agg(F.collect_list("line").alias("lines"))
 
 
 def without_recurring_lines(docs: DataFrame) -> DataFrame:

@@ -272,6 +272,17 @@ def test_recurring_lines_go_but_copies_and_first_lines_stay(spark):
     assert all(got[k] == (t, 0) for k, t in rows[4:])
 
 
+def test_pages_of_mostly_boilerplate_lose_it(spark):
+    # Made-up pages: two blocks of common lines around a few words of their own, and whole copies of another page.
+    common = ["\n".join(f"{c}{k} is a line that all pages of site {c} have" for k in "pqrstu") for c in "ab"]
+    own = [" ".join(f"{c}{i}" for i in range(30)) for c in "uvwxyz"]
+    copied = "\n".join(" ".join(f"{c}{i}" for i in range(50)) for c in "klmno")
+    rows = [(k, f"{common[0]}\n{own[k]}\n{common[1]}") for k in range(6)] + [(k, f"{copied}\n{common[0]}\nz{k}") for k in range(10, 14)]
+    got = {r.doc_id: r.text for r in line_templates.without_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[0] == rows[0][1] and all(got[k] == own[k] for k in range(1, 6))
+    assert all(got[k] == f"{copied}\nz{k}" for k in range(10, 14))
+
+
 def test_empty_tables(spark, nothing):
     path = tokenizer_path("byte_bpe_50k.json")
     store = token_store.write_store(nothing, path)
