@@ -61,8 +61,9 @@ def derive_sheet_columns(df: DataFrame) -> DataFrame:
 
 
 def clean_records(records: DataFrame) -> DataFrame:
-    """Cleaned export rows: one per input row, repeated rows kept."""
-    return derive_sheet_columns(records).select(*CLEAN_RECORD_COLUMNS)
+    """Cleaned export rows: one per input row, repeated rows kept; columns that are not listed come last."""
+    added = [c for c in records.columns if c not in CLEAN_RECORD_COLUMNS]
+    return derive_sheet_columns(records).select(*CLEAN_RECORD_COLUMNS, *added)
 
 
 def normalize_columns(df: DataFrame, columns=NORMALIZED_COLUMNS) -> DataFrame:

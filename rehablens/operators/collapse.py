@@ -1,9 +1,10 @@
 """Collapsing repeated records into one row per key.
 
-Means, and modes of columns with few distinct values, are combined map-side
-before the shuffle.  Free text is counted per key and value first, and the
-counts then give the mode, so a key that holds a large share of the rows never
-has all its texts in one task's memory.
+Nearly every key has few rows, and one aggregation finds its means and modes.  A
+mode needs the counts of all distinct texts of its key, so a key with very many
+rows, such as a placeholder patient number, would hold all its texts in one task's
+memory.  The rows of such crowded key values take a second path: free text is
+counted per key and value first, and the counts give the mode.
 """
 
 from __future__ import annotations
@@ -12,8 +13,10 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
 from rehablens.functions.numbers import has_number
+from rehablens.storage import materialize
 
 EPISODE_KEY = ["treatment", "sessions", "patient_id"]
 MODEL_KEY = ["patient_id", "treatment"]
@@ -22,10 +25,13 @@ MODE_COLUMNS = [
     "sex", "blood_type", "nationality", "chronic_conditions", "department", "allergies",
     "diagnoses", "treatment_duration", "body_sites", "session_duration",
 ]
-# Columns whose distinct values grow with the data.
-FREE_TEXT = ["chronic_conditions", "allergies", "diagnoses", "body_sites"]
 EPISODE_MEANS = ["age", "minutes", "n_conditions"]
 MODEL_MEANS = ["sessions", "age", "minutes", "n_conditions"]
+# Numbers and texts that tell rows apart or repeat another column, so that no mean or mode is taken.
+NOT_COLLAPSED = ["record_id", "workbook_id", "row_number", "treatment_raw"]
+
+# A key value with more rows than this is crowded.
+CROWDED_ROWS = 10_000
 
 
 def all_not_null(columns: list[str]) -> Column:
@@ -68,6 +74,40 @@ def most_counted(n: str, value: str, when: Column) -> Column:
     return F.min(F.when(when & F.col(value).isNotNull(), F.struct((-F.col(n)).alias("n"), F.col(value).alias("v"))))["v"]
 
 
+def _collapse_at_once(
+    keyed: DataFrame, keys: list[str], mean_columns: list[str], mode_columns: list[str]
+) -> DataFrame:
+    """Means and modes in one aggregation; a task holds the distinct texts of a key."""
+    return keyed.groupBy(*keys).agg(
+        *[F.avg(c).cast("double").alias(c) for c in mean_columns], *[group_mode(c).alias(c) for c in mode_columns]
+    )
+
+
+def _collapse_by_counts(
+    keyed: DataFrame, keys: list[str], mean_columns: list[str], mode_columns: list[str]
+) -> DataFrame:
+    """The same, from counts per key and text, so that no task holds the texts of a key."""
+    # Each row counts once for its numbers (part 0), and once for each of its texts.
+    kinds = dict(keyed.select(*mean_columns).dtypes) if mean_columns else {}
+    nothing = [F.lit(None).cast(kinds[c]).alias(c) for c in mean_columns]
+    parts = [F.struct(F.lit(0).alias("part"), F.lit(None).cast("string").alias("text"), *[F.col(c) for c in mean_columns])]
+    parts += [F.struct(F.lit(k).alias("part"), F.col(c).alias("text"), *nothing) for k, c in enumerate(mode_columns, 1)]
+    counted = keyed.select(*keys, F.inline(F.array(*parts))).groupBy(*keys, "part", "text").agg(
+        F.count(F.lit(1)).alias("n"), *[F.avg(c).cast("double").alias(f"of_{c}") for c in mean_columns]
+    )
+    return counted.groupBy(*keys).agg(
+        *[F.max(f"of_{c}").alias(c) for c in mean_columns],
+        *[most_counted("n", "text", F.col("part") == k).alias(c) for k, c in enumerate(mode_columns, 1)],
+    )
+
+
+def crowded_values(df: DataFrame, key: str) -> DataFrame:
+    """Values of ``key`` with more than ``CROWDED_ROWS`` rows; never more than rows / ``CROWDED_ROWS``."""
+    sizes = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    # Written, so that the joins know how small it is.
+    return materialize(df.sparkSession, sizes.where(F.col("n") > CROWDED_ROWS).select(key), "crowded")
+
+
 def collapse_records(
     df: DataFrame, keys: list[str], mean_columns: list[str], mode_columns: list[str]
 ) -> DataFrame:
@@ -76,28 +116,31 @@ def collapse_records(
     Rows with a null key are dropped.  Each column's mode is chosen on its
     own, so one output row can combine values from different input rows.
     """
-    keyed = df.where(keys_present(df, keys))
-    free = [c for c in mode_columns if c in FREE_TEXT]
-    plain = [*mean_columns, *[c for c in mode_columns if c not in FREE_TEXT]]
-    # Each row counts once for its numbers and short texts (part 0), and once for each free text.
-    kinds = dict(keyed.select(*plain).dtypes)
-    nothing = [F.lit(None).cast(kinds[c]).alias(c) for c in plain]
-    parts = [F.struct(F.lit(0).alias("part"), F.lit(None).cast("string").alias("text"), *[F.col(c) for c in plain])]
-    parts += [F.struct(F.lit(k).alias("part"), F.col(c).alias("text"), *nothing) for k, c in enumerate(free, 1)]
-    counted = keyed.select(*keys, F.inline(F.array(*parts))).groupBy(*keys, "part", "text").agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.avg(c).cast("double").alias(f"of_{c}") if c in mean_columns else group_mode(c).alias(f"of_{c}") for c in plain],
-    )
-    return counted.groupBy(*keys).agg(
-        *[F.max(f"of_{c}").alias(c) for c in plain],
-        *[most_counted("n", "text", F.col("part") == k).alias(c) for k, c in enumerate(free, 1)],
-    )
+    keyed = df.where(keys_present(df, keys)).select(*dict.fromkeys([*keys, *mean_columns, *mode_columns]))
+    # A key that is read as it is, so that counting its rows reads no other column.
+    key = next((k for k in keys if k not in _PRESENT_FROM_SOURCE), keys[0])
+    crowded = crowded_values(df, key)
+    few, many = keyed.join(crowded, key, "left_anti"), keyed.join(crowded, key, "left_semi")
+    return _collapse_at_once(few, keys, mean_columns, mode_columns).unionByName(
+        _collapse_by_counts(many, keys, mean_columns, mode_columns))
+
+
+def columns_by_type(df: DataFrame, besides: list[str]) -> tuple[list[str], list[str]]:
+    """The numeric and the text columns of ``df``, without those in ``besides``."""
+    numbers = [f.name for f in df.schema if isinstance(f.dataType, NumericType) and f.name not in besides]
+    texts = [f.name for f in df.schema if isinstance(f.dataType, StringType) and f.name not in besides]
+    return numbers, texts
 
 
 def episodes(clean: DataFrame) -> DataFrame:
-    """Episode grain: one row per (treatment, sessions, patient_id)."""
-    out = collapse_records(clean, EPISODE_KEY, EPISODE_MEANS, MODE_COLUMNS)
-    return out.select(*EPISODE_KEY, *EPISODE_MEANS, *MODE_COLUMNS)
+    """Episode grain: one row per (treatment, sessions, patient_id).
+
+    Columns that the sheet does not have of old come last: numbers as means, texts as modes.
+    """
+    numbers, texts = columns_by_type(clean, [*EPISODE_KEY, *EPISODE_MEANS, *MODE_COLUMNS, *NOT_COLLAPSED])
+    out = collapse_records(clean, EPISODE_KEY, [*EPISODE_MEANS, *numbers], [*MODE_COLUMNS, *texts])
+    added = [c for c in clean.columns if c in {*numbers, *texts}]
+    return out.select(*EPISODE_KEY, *EPISODE_MEANS, *MODE_COLUMNS, *added)
 
 
 def model_grain(clean: DataFrame) -> DataFrame:

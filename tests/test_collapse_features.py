@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import math
+import random
 
 from pyspark.sql import functions as F
 
+from rehablens.operators import collapse
+from rehablens.operators.clean import clean_records
 from rehablens.operators.collapse import collapse_records, group_mode
 from rehablens.operators.features import (
     category_vocabulary,
@@ -15,6 +18,7 @@ from rehablens.operators.features import (
     train_test_split,
     transform_features,
 )
+from rehablens.sources.export import RECORD_SCHEMA
 
 
 def test_mode_ties_go_to_smallest_code_point(spark):
@@ -33,6 +37,28 @@ def test_collapse_drops_null_keys_and_averages(spark):
     assert len(out) == 1 and out[0]["n"] == 3.0 and out[0]["s"] == "y"
 
 
+def test_crowded_keys_collapse_like_others(spark, monkeypatch):
+    rng = random.Random(6)
+    rows = [(rng.choice([1, 1, 1, 2, 3, None]), rng.choice("ab"), rng.choice([None, 1.0, 2.0]), rng.choice(["x", "y", "Ç", None]),
+             rng.choice([None, *"pqrstu"])) for _ in range(400)]
+    df = spark.createDataFrame(rows, "k int, t string, n double, s string, u string")
+    want = {tuple(r) for r in collapse_records(df, ["k", "t"], ["n"], ["s", "u"]).collect()}
+    for most in (0, 100):
+        monkeypatch.setattr(collapse, "CROWDED_ROWS", most)
+        got = collapse_records(df, ["k", "t"], ["n"], ["s", "u"])
+        assert got.columns == ["k", "t", "n", "s", "u"] and {tuple(r) for r in got.collect()} == want
+    assert len(want) == 6
+
+
+def test_episodes_carry_columns_added_later(spark):
+    rows = [(1, "Masaj", "10 Seans", 4, "x"), (1, "masaj", "10 seans", 7, "y"), (1, "MASAJ ", "10", None, "y")]
+    raw = spark.createDataFrame(rows, "patient_id long, treatment string, treatment_duration string, pain int, ward string")
+    missing = [c for c in RECORD_SCHEMA.fieldNames() if c not in raw.columns]
+    raw = raw.withColumns({c: F.lit(None).cast(RECORD_SCHEMA[c].dataType) for c in missing})
+    out = collapse.episodes(clean_records(raw))
+    assert out.columns[-2:] == ["pain", "ward"] and [tuple(r)[-2:] for r in out.collect()] == [(5.5, "y")]
+
+
 def test_lump_rare(spark):
     df = spark.createDataFrame(
         [("solo15", 15.0), ("solo10", 10.0), ("pair", 15.0), ("pair", 15.0), (None, 15.0), ("frac", 15.5)],
