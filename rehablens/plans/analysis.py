@@ -28,6 +28,7 @@ from rehablens.operators.outliers import (
     outlier_rates,
     to_long,
 )
+from rehablens.operators.pairs import pair_effects
 from rehablens.operators.profile import describe_numeric, distinct_counts, group_mean, value_share
 from rehablens.operators.ranks import (
     cumulative_counts,
@@ -202,6 +203,10 @@ def condition_effects(ep: DataFrame) -> DataFrame:
     return token_effects(ep, "chronic_conditions", "sessions", more_than=5, alpha=0.05)
 
 
+def condition_pair_effects(ep: DataFrame) -> DataFrame:
+    return pair_effects(ep, "chronic_conditions", "sessions", more_than=5)
+
+
 def top_effects(effects: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` significant conditions with the largest ``|d|`` (null last, ties by token)."""
     sig = effects.where("significant")

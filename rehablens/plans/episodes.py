@@ -136,6 +136,8 @@ kruskal_department = _on_episodes(
     A.kruskal_department, "Tie-corrected Kruskal-Wallis test of sessions across departments.")
 condition_effects = _on_episodes(
     A.condition_effects, "Mann-Whitney test and Cohen's d of sessions for each chronic condition.")
+condition_pair_effects = _on_episodes(
+    A.condition_pair_effects, "Mean sessions of episodes with both of two chronic conditions, only one, or neither.")
 top_condition_effects = _on_episodes(
     A.top_condition_effects, "The five significant conditions with the largest absolute effect.")
 top_effects_long = _on_episodes(

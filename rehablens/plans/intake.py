@@ -10,10 +10,13 @@ from rehablens.operators.collapse import episodes
 from rehablens.operators.revisions import apply_revisions, latest_revisions, unknown_revisions
 from rehablens.plans.common import records, revisions, workbooks
 from rehablens.operators.clean import clean_records as clean_rows
-from rehablens.sources.export import RECORD_SCHEMA, REVISION_SCHEMA
+from rehablens.sources.export import RECORD_SCHEMA, REVISION_SCHEMA, SHEET_COLUMNS
 from rehablens.sources.workbooks import (
+    DECODED_SCHEMA,
+    OK,
     decode_workbooks,
     quarantine,
+    read_workbook_folder,
     sheet_rows,
     small_arrow_batches,
 )
@@ -24,7 +27,7 @@ def decode_to_tables(spark: SparkSession, uploads: DataFrame, path: str) -> tupl
     """Decode uploads once into ``path`` (partitioned by status); return rows and quarantine."""
     with small_arrow_batches(spark):
         write_table(decode_workbooks(uploads), path, partition_by=["status"])
-    decoded = spark.read.parquet(path)
+    decoded = spark.read.schema(DECODED_SCHEMA).parquet(path)
     return sheet_rows(decoded), quarantine(decoded)
 
 
@@ -39,6 +42,33 @@ def ingest_workbooks(spark: SparkSession, base_dir: str) -> DataFrame:
     return rows
 
 
+def ingest_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Decode the first sheet of every .xlsx file in a folder, as :func:`ingest_workbooks` does for uploads.
+
+    Rows carry the file's name.  Unreadable files are listed by name in the
+    written table (``status=quarantined``).
+    """
+    path = new_location(spark, "intake-folder")
+    with small_arrow_batches(spark):
+        write_table(decode_workbooks(read_workbook_folder(spark, folder)), path, partition_by=["status"])
+    rows = spark.read.schema(DECODED_SCHEMA).parquet(path).where(F.col("status") == OK)
+    return rows.select("file_name", "row_number", *SHEET_COLUMNS)
+
+
+def quarantine_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per clinic and reason: how many uploads could not be read, and when the first and last of them came.
+
+    Reasons are 'empty' (no bytes), 'archive' (no complete zip archive, as after a
+    broken upload) and 'workbook' (an archive without a readable first sheet).
+    """
+    uploads = workbooks(spark, base_dir)
+    _, unreadable = decode_to_tables(spark, uploads, new_location(spark, "intake"))
+    about = uploads.select("workbook_id", "clinic_code", "uploaded_at")
+    return unreadable.select("workbook_id", "reason").join(about, "workbook_id").groupBy("clinic_code", "reason").agg(
+        F.count_distinct("workbook_id").alias("n_workbooks"), F.min("uploaded_at").alias("first_uploaded_at"),
+        F.max("uploaded_at").alias("last_uploaded_at"))
+
+
 def workbook_episode_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Episodes built from the decoded workbook rows, cleaned like the export."""
     rows, _ = decode_to_tables(spark, workbooks(spark, base_dir), new_location(spark, "intake"))

@@ -528,6 +528,69 @@ CURRENT_EPISODE_TABLE_SQL = "WITH " + _collapse(
     ["treatment", "sessions", "patient_id"], ["age", "minutes", "n_conditions"],
 ) + "\nSELECT * FROM collapsed"
 
+# Episodes whose records carry the last discharge form filed on them.
+EPISODE_OUTCOME_TABLE_SQL = f"""
+WITH forms AS (
+  SELECT record_id, arg_max(struct_pack(s := sessions_attended, o := outcome),
+                            struct_pack(f := filed_at, d := discharge_id)) AS form
+  FROM treatment_discharges GROUP BY record_id
+),
+widened AS (
+  SELECT c.*, form.s AS sessions_attended, form.o AS outcome
+  FROM ({CLEAN_RECORDS_SQL}) c LEFT JOIN forms USING (record_id)
+  WHERE treatment IS NOT NULL AND sessions IS NOT NULL AND patient_id IS NOT NULL
+),
+attended AS (
+  SELECT treatment, sessions, patient_id, avg(sessions_attended)::DOUBLE AS sessions_attended
+  FROM widened GROUP BY ALL
+),
+outcomes AS (
+  SELECT treatment, sessions, patient_id, first(outcome ORDER BY n DESC, outcome) AS outcome
+  FROM (SELECT treatment, sessions, patient_id, outcome, count(*) AS n FROM widened
+        WHERE outcome IS NOT NULL GROUP BY ALL)
+  GROUP BY ALL
+),
+{EPISODES_CTE}
+SELECT collapsed.*, sessions_attended, outcome FROM collapsed
+JOIN attended USING (treatment, sessions, patient_id)
+LEFT JOIN outcomes USING (treatment, sessions, patient_id)
+"""
+
+PLANNED_VS_ATTENDED_SQL = f"""
+SELECT treatment, count(*) AS n_episodes, count(sessions_attended) AS n_known,
+       avg(sessions) FILTER (WHERE sessions_attended IS NOT NULL) AS planned_mean,
+       avg(sessions_attended) AS attended_mean,
+       avg((sessions_attended < sessions)::INT) AS share_short
+FROM ({EPISODE_OUTCOME_TABLE_SQL}) GROUP BY treatment
+"""
+
+# Every pair of frequent conditions held together, against all episodes.
+CONDITION_PAIR_EFFECTS_SQL = f"""
+WITH {EPISODES_CTE},
+held AS (
+  SELECT sessions, list_distinct(list_filter(string_split(coalesce(chronic_conditions, ''), ','), lambda t: t <> '')) AS tokens
+  FROM collapsed
+),
+frequent AS (
+  SELECT token FROM (SELECT unnest(tokens) AS token FROM held) GROUP BY token HAVING count(*) > 5
+),
+grouped AS (
+  SELECT a.token AS token_a, b.token AS token_b, sessions,
+         list_contains(tokens, a.token) AS with_a, list_contains(tokens, b.token) AS with_b
+  FROM frequent a JOIN frequent b ON a.token < b.token CROSS JOIN held
+),
+means AS (
+  SELECT token_a, token_b,
+         count(*) FILTER (WHERE with_a AND with_b) AS n_both, count(*) FILTER (WHERE with_a AND NOT with_b) AS n_only_a,
+         count(*) FILTER (WHERE with_b AND NOT with_a) AS n_only_b, count(*) FILTER (WHERE NOT with_a AND NOT with_b) AS n_neither,
+         avg(sessions) FILTER (WHERE with_a AND with_b) AS mean_both, avg(sessions) FILTER (WHERE with_a AND NOT with_b) AS mean_only_a,
+         avg(sessions) FILTER (WHERE with_b AND NOT with_a) AS mean_only_b, avg(sessions) FILTER (WHERE NOT with_a AND NOT with_b) AS mean_neither
+  FROM grouped GROUP BY ALL
+)
+SELECT *, mean_both - mean_neither AS effect, mean_both - mean_only_a - mean_only_b + mean_neither AS interaction
+FROM means WHERE n_both > 0
+"""
+
 # One summary row per treatment, with its count of anomalous episodes.
 TREATMENT_PROFILE_SQL = f"""
 WITH anomalies AS ({EPISODE_ANOMALIES_SQL}),

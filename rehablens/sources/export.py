@@ -48,6 +48,16 @@ REVISION_SCHEMA = T.StructType(
     + SHEET_FIELDS
 )
 
+DISCHARGE_SCHEMA = T.StructType(
+    [
+        T.StructField("discharge_id", T.LongType(), True),
+        T.StructField("record_id", T.LongType(), True),
+        T.StructField("filed_at", T.TimestampType(), True),
+        T.StructField("sessions_attended", T.LongType(), True),
+        T.StructField("outcome", T.StringType(), True),
+    ]
+)
+
 WORKBOOK_SCHEMA = T.StructType(
     [
         T.StructField("workbook_id", T.LongType(), True),
@@ -64,9 +74,13 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Exported treatment sheet rows."""
-    return spark.read.schema(RECORD_SCHEMA).parquet(path)
+def read_records(spark: SparkSession, path: str, added_columns: bool = False) -> DataFrame:
+    """Exported treatment sheet rows; with ``added_columns`` also what the files hold beyond the declared schema."""
+    schema = RECORD_SCHEMA
+    if added_columns:
+        found = spark.read.parquet(path).schema
+        schema = T.StructType([*schema, *(f for f in found if f.name not in schema.fieldNames())])
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_revisions(spark: SparkSession, path: str) -> DataFrame:
@@ -74,6 +88,11 @@ def read_revisions(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(REVISION_SCHEMA).parquet(path)
 
 
+def read_discharges(spark: SparkSession, path: str) -> DataFrame:
+    """Discharge forms, each filed on one exported row."""
+    return spark.read.schema(DISCHARGE_SCHEMA).parquet(path)
+
+
 def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
     """Uploaded clinic workbook files, one row per upload."""
     return spark.read.schema(WORKBOOK_SCHEMA).parquet(path)

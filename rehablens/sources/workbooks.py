@@ -1,11 +1,12 @@
-"""Decoding uploaded clinic workbooks (.xlsx) into treatment sheet rows.
-
-Spark has no Excel source, so each workbook is decoded by a small Python
-function on the executors (``mapInPandas``): the file is a zip archive of
-XML parts, read with ``zipfile`` and ``ElementTree``.  A workbook cannot be
-split, so parallelism is across files; each file holds at most a few
-hundred rows.  A file that cannot be opened yields one quarantine row
-instead of failing the job.
+"""Decoding clinic workbooks (.xlsx) into treatment sheet rows.
+
+Workbooks come as rows of an upload table or as files of a folder.  Spark has no
+Excel source, so each workbook is decoded by a small Python function on the
+executors (``mapInArrow``).  The file is a zip archive of XML parts, read one
+element at a time: a task holds a workbook's bytes, its shared strings and a few
+thousand rows, however large the sheet.  A workbook cannot be split, so parallelism
+is across files.  A file that cannot be read to its end yields one quarantine row
+and no others, instead of failing the job.
 """
 
 from __future__ import annotations
@@ -18,11 +19,12 @@ import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from decimal import Decimal
+from itertools import islice
 from xml.etree import ElementTree as ET
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rehablens.sources.export import SHEET_COLUMNS
@@ -46,10 +48,15 @@ HEADER_NAMES = {
 WHOLE_NUMBER_COLUMNS = ("patient_id", "age")
 
 DECODED_SCHEMA = (
-    "workbook_id bigint, file_name string, status string, error string, row_number int, "
+    "workbook_id bigint, file_name string, status string, reason string, error string, row_number int, "
     + ", ".join(f"{c} {'bigint' if c in WHOLE_NUMBER_COLUMNS else 'string'}" for c in SHEET_COLUMNS)
 )
 OK, QUARANTINED = "ok", "quarantined"
+# Why a file is quarantined: it has no bytes, is no complete zip archive, or has no readable first sheet.
+EMPTY, ARCHIVE, WORKBOOK = "empty", "archive", "workbook"
+
+# Rows decoded at a time.
+PART_ROWS = 5_000
 
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
@@ -75,12 +82,24 @@ def _text_of(elem) -> str:
     return "".join(parts)
 
 
+def _elements(zf: zipfile.ZipFile, path: str, tag: str) -> Iterator[ET.Element]:
+    """Every ``tag`` element of an XML part, each forgotten before the next one is read."""
+    above = []
+    with zf.open(path) as part:
+        for event, elem in ET.iterparse(part, events=("start", "end")):
+            if event == "start":
+                above.append(elem)
+                continue
+            above.pop()
+            if elem.tag == tag:
+                yield elem
+                if above:
+                    above[-1].clear()
+
+
 def _first_sheet_path(zf: zipfile.ZipFile) -> str:
-    wb = ET.fromstring(zf.read("xl/workbook.xml"))
-    first = next(wb.iter(f"{_MAIN}sheet"))
-    rel_id = first.get(f"{_REL}id")
-    rels = ET.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
-    for rel in rels.iter(f"{_PKG_REL}Relationship"):
+    rel_id = next(_elements(zf, "xl/workbook.xml", f"{_MAIN}sheet")).get(f"{_REL}id")
+    for rel in _elements(zf, "xl/_rels/workbook.xml.rels", f"{_PKG_REL}Relationship"):
         if rel.get("Id") == rel_id:
             target = rel.get("Target")
             if target.startswith("/"):
@@ -92,8 +111,7 @@ def _first_sheet_path(zf: zipfile.ZipFile) -> str:
 def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
     if "xl/sharedStrings.xml" not in zf.namelist():
         return []
-    sst = ET.fromstring(zf.read("xl/sharedStrings.xml"))
-    return [_text_of(si) for si in sst.iter(f"{_MAIN}si")]
+    return [_text_of(si) for si in _elements(zf, "xl/sharedStrings.xml", f"{_MAIN}si")]
 
 
 def _cell_value(cell, strings: list[str]):
@@ -111,14 +129,10 @@ def _cell_value(cell, strings: list[str]):
     return v.text if v.text is not None else ""
 
 
-def read_sheet_rows(content: bytes) -> list[tuple[int, dict[int, str]]]:
-    """``(row_number, {column_index: text})`` for each row of the first sheet holding a cell."""
-    with zipfile.ZipFile(io.BytesIO(content)) as zf:
-        strings = _shared_strings(zf)
-        sheet = ET.fromstring(zf.read(_first_sheet_path(zf)))
-    rows = []
+def _sheet_cells(zf: zipfile.ZipFile, path: str, strings: list[str]) -> Iterator[tuple[int, dict[int, str]]]:
+    """``(row_number, {column_index: text})`` for each row of a sheet holding a cell."""
     last_row = 0
-    for row in sheet.iter(f"{_MAIN}row"):
+    for row in _elements(zf, path, f"{_MAIN}row"):
         number = int(row.get("r")) if row.get("r") else last_row + 1
         last_row = number
         cells, last_col = {}, -1
@@ -130,8 +144,7 @@ def read_sheet_rows(content: bytes) -> list[tuple[int, dict[int, str]]]:
             if value is not None:
                 cells[col] = value
         if cells:
-            rows.append((number, cells))
-    return rows
+            yield number, cells
 
 
 def _whole_number(text):
@@ -145,51 +158,62 @@ def _whole_number(text):
         return None
 
 
-def decode_workbook(workbook_id: int, file_name: str, content: bytes) -> list[dict]:
-    """Rows of one workbook, or a single quarantine row when it cannot be read."""
-    try:
-        rows = read_sheet_rows(content)
-    except Exception as exc:  # any unreadable upload is quarantined, not fatal
-        return [{"workbook_id": workbook_id, "file_name": file_name, "status": QUARANTINED,
-                 "error": f"{type(exc).__name__}: {exc}"}]
-    header_cells = rows[0][1] if rows else {}
-    mapping = {}
-    for col, name in header_cells.items():
-        target = HEADER_NAMES.get(name.strip())
-        if target is not None:
-            mapping[col] = target
-    out = []
-    for number, cells in rows[1:]:
-        rec = {"workbook_id": workbook_id, "file_name": file_name, "status": OK,
-               "error": None, "row_number": number, **dict.fromkeys(SHEET_COLUMNS)}
+def _sheet_records(zf: zipfile.ZipFile, path: str, strings: list[str]) -> Iterator[dict]:
+    """The sheet's rows below its header, by the column names of the treatment sheet."""
+    rows = _sheet_cells(zf, path, strings)
+    _, header = next(rows, (1, {}))
+    mapping = {col: HEADER_NAMES[name.strip()] for col, name in header.items() if name.strip() in HEADER_NAMES}
+    for number, cells in rows:
+        record = {"row_number": number}
         for col, target in mapping.items():
             text = cells.get(col)
-            rec[target] = _whole_number(text) if target in WHOLE_NUMBER_COLUMNS else text
-        out.append(rec)
-    return out
+            record[target] = _whole_number(text) if target in WHOLE_NUMBER_COLUMNS else text
+        yield record
+
+
+def decode_workbook(content: bytes) -> Iterator[list[dict]]:
+    """The first sheet's rows in parts of up to ``PART_ROWS``, or one quarantine row if the file cannot be read."""
+    reason = EMPTY if not content else ARCHIVE
+    try:
+        with zipfile.ZipFile(io.BytesIO(content)) as zf:
+            reason = WORKBOOK
+            strings, path = _shared_strings(zf), _first_sheet_path(zf)
+            records = _sheet_records(zf, path, strings)
+            part = list(islice(records, PART_ROWS))
+            if len(part) == PART_ROWS:
+                # The rest may be damaged: read to the end once before any row goes out.
+                for _ in records:
+                    pass
+                records = islice(_sheet_records(zf, path, strings), PART_ROWS, None)
+            while part:
+                yield [{"status": OK, **record} for record in part]
+                part = list(islice(records, PART_ROWS))
+    except Exception as exc:  # any unreadable upload is quarantined, not fatal
+        yield [{"status": QUARANTINED, "reason": reason, "error": f"{type(exc).__name__}: {exc}"}]
 
 
 _ARROW_SCHEMA = pa.schema(
     [("workbook_id", pa.int64()), ("file_name", pa.string()), ("status", pa.string()),
-     ("error", pa.string()), ("row_number", pa.int32())]
+     ("reason", pa.string()), ("error", pa.string()), ("row_number", pa.int32())]
     + [(c, pa.int64() if c in WHOLE_NUMBER_COLUMNS else pa.string()) for c in SHEET_COLUMNS]
 )
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        # One workbook's rows at a time, so that memory does not grow with the batch.
-        for wid, name, content in zip(*(batch.column(c).to_pylist()
-                                         for c in ("workbook_id", "file_name", "content"))):
-            yield pa.RecordBatch.from_pylist(decode_workbook(wid, name, content or b""), schema=_ARROW_SCHEMA)
+        for k in range(batch.num_rows):
+            workbook_id, name, content = (batch.column(c)[k].as_py() for c in ("workbook_id", "file_name", "content"))
+            for part in decode_workbook(content or b""):
+                rows = [{"workbook_id": workbook_id, "file_name": name, **row} for row in part]
+                yield pa.RecordBatch.from_pylist(rows, schema=_ARROW_SCHEMA)
 
 
 def decode_workbooks(uploads: DataFrame) -> DataFrame:
     """Decoded rows of every upload plus one quarantine row per unreadable file.
 
-    ``status`` is 'ok' for sheet rows and 'quarantined' for files that could
-    not be opened (with ``error``).  Batches go through Arrow without pandas,
-    one workbook's bytes at a time.
+    ``uploads`` has ``workbook_id``, ``file_name`` and ``content``.  ``status`` is 'ok' for
+    sheet rows and 'quarantined' for files that could not be read, with ``reason`` and
+    ``error``.
     """
     # Ship this package's code with the task so executors need not have it installed.
     cloudpickle.register_pickle_by_value(sys.modules["rehablens"])
@@ -197,14 +221,20 @@ def decode_workbooks(uploads: DataFrame) -> DataFrame:
     return files.mapInArrow(_decode_batches, DECODED_SCHEMA)
 
 
+def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The .xlsx files of a folder as uploads: file_name and content, without a workbook_id."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.[xX][lL][sS][xX]").load(folder)
+    return files.select(F.lit(None).cast("long").alias("workbook_id"), F.substring_index("path", "/", -1).alias("file_name"), "content")
+
+
 def sheet_rows(decoded: DataFrame) -> DataFrame:
     """Decoded sheet rows in the sheet schema, keyed by (workbook_id, row_number)."""
     return decoded.where(F.col("status") == OK).select("workbook_id", "row_number", *SHEET_COLUMNS)
 
 
 def quarantine(decoded: DataFrame) -> DataFrame:
-    """Unreadable uploads: workbook_id, file_name and the reason."""
-    return decoded.where(F.col("status") == QUARANTINED).select("workbook_id", "file_name", "error")
+    """Unreadable uploads: workbook_id, file_name, the reason and the error behind it."""
+    return decoded.where(F.col("status") == QUARANTINED).select("workbook_id", "file_name", "reason", "error")
 
 
 @contextmanager

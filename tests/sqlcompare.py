@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("treatment_records", "record_revisions")
+TABLES = ("treatment_records", "record_revisions", "treatment_discharges")
 
 
 def duckdb_rows(base_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from rehablens.plans import episodes, intake, prepare, records, reference_sql
+from rehablens.plans import episodes, intake, outcomes, prepare, records, reference_sql
 from rehablens.streaming import jobs as streaming
 from tests.sqlcompare import same_result
 
@@ -51,6 +51,9 @@ CASES = {
     "normalize_text_columns": (records.normalize_text_columns, reference_sql.NORMALIZE_TEXT_COLUMNS_SQL),
     "fill_by_group_mode": (prepare.fill_by_group_mode, reference_sql.FILL_BY_GROUP_MODE_SQL),
     "current_episode_table": (intake.current_episode_table, reference_sql.CURRENT_EPISODE_TABLE_SQL),
+    "episode_outcome_table": (outcomes.episode_outcome_table, reference_sql.EPISODE_OUTCOME_TABLE_SQL),
+    "planned_vs_attended": (outcomes.planned_vs_attended, reference_sql.PLANNED_VS_ATTENDED_SQL),
+    "condition_pair_effects": (episodes.condition_pair_effects, reference_sql.CONDITION_PAIR_EFFECTS_SQL),
     "treatment_profile": (episodes.treatment_profile, reference_sql.TREATMENT_PROFILE_SQL),
     "prepare_model_table": (prepare.prepare_model_table, reference_sql.PREPARE_MODEL_TABLE_SQL),
     "box_stats_sessions": (episodes.box_stats_sessions, reference_sql.BOX_STATS_SESSIONS_SQL),

@@ -6,7 +6,11 @@ import io
 import zipfile
 from xml.sax.saxutils import escape
 
-from rehablens.sources.workbooks import decode_workbook, decode_workbooks, quarantine, sheet_rows
+import pytest
+
+from rehablens.plans.intake import ingest_workbook_folder
+from rehablens.sources import workbooks
+from rehablens.sources.workbooks import decode_workbooks, quarantine, sheet_rows
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -70,24 +74,28 @@ ROWS = [
 ]
 
 
+def decode_workbook(content: bytes) -> list[dict]:
+    return [row for part in workbooks.decode_workbook(content) for row in part]
+
+
 def test_decode_shared_and_inline_strings():
     for shared in (True, False):
-        rows = decode_workbook(7, "f.xlsx", make_xlsx([HEADER] + ROWS, shared=shared))
+        rows = decode_workbook(make_xlsx([HEADER] + ROWS, shared=shared))
         assert [r["row_number"] for r in rows] == [2, 4]
         first, second = rows
         assert first["treatment"] == "Sağ Diz  Rehab" and first["patient_id"] == 101 and first["age"] == 34
-        assert first["chronic_conditions"] is None and first["session_duration"] is None
+        assert first["chronic_conditions"] is None and "session_duration" not in first
         assert second["age"] == 70 and second["sex"] is None and second["chronic_conditions"] == "Astım, Diyabet"
 
 
 def test_first_listed_sheet_is_read():
-    rows = decode_workbook(1, "n.xlsx", make_xlsx([HEADER] + ROWS, notes_first=True))
+    rows = decode_workbook(make_xlsx([HEADER] + ROWS, notes_first=True))
     assert rows == []
 
 
 def test_unreadable_file_is_quarantined():
     good = make_xlsx([HEADER] + ROWS)
-    out = decode_workbook(3, "bad.xlsx", good[: len(good) // 2])
+    out = decode_workbook(good[: len(good) // 2])
     assert len(out) == 1 and out[0]["status"] == "quarantined"
 
 
@@ -101,4 +109,42 @@ def test_decode_on_spark(spark):
     rows = sheet_rows(decoded).collect()
     assert sorted((r["workbook_id"], r["row_number"]) for r in rows) == [(1, 2), (1, 4), (2, 2), (2, 4)]
     q = quarantine(decoded).collect()
-    assert [(r["workbook_id"], r["file_name"]) for r in q] == [(3, "broken.xlsx")]
+    assert [(r["workbook_id"], r["file_name"], r["reason"]) for r in q] == [(3, "broken.xlsx", "archive")]
+
+
+def _without_sheet() -> bytes:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        z.writestr("readme.txt", "no sheet")
+    return buf.getvalue()
+
+
+def test_reasons_for_quarantine():
+    good = make_xlsx([HEADER] + ROWS)
+    for content, reason in ((b"", "empty"), (good[:-30], "archive"), (_without_sheet(), "workbook")):
+        assert [(r["status"], r["reason"]) for r in decode_workbook(content)] == [("quarantined", reason)]
+
+
+@pytest.mark.parametrize("rows", [0, 1, 9, 10, 11, 25])
+def test_large_sheets_come_in_parts(monkeypatch, rows):
+    monkeypatch.setattr(workbooks, "PART_ROWS", 10)
+    content = make_xlsx([HEADER] + [["Masaj", k, 40, "15 Seans", "Kadın", None] for k in range(rows)])
+    parts = list(workbooks.decode_workbook(content))
+    assert [r["patient_id"] for part in parts for r in part] == list(range(rows))
+    assert all(len(part) <= 10 for part in parts)
+
+
+def test_a_sheet_damaged_near_its_end_gives_no_rows(monkeypatch):
+    monkeypatch.setattr(workbooks, "PART_ROWS", 10)
+    content = make_xlsx([HEADER] + [["Masaj", k, 40, "15 Seans", "Kadın", None] for k in range(50)], shared=False)
+    damaged = content.replace(b"</row></sheetData>", b"</rox></sheetData>", 1)  # deliberately corrupted
+    assert [r["reason"] for r in decode_workbook(damaged)] == ["workbook"]
+
+
+def test_a_folder_of_files(spark, tmp_path):
+    good = make_xlsx([HEADER] + ROWS)
+    for name, content in {"a b.xlsx": good, "Ölçüm.XLSX": good, "cut.xlsx": good[:200], "none.xlsx": b"", "notes.txt": good}.items():
+        (tmp_path / name).write_bytes(content)
+    rows = ingest_workbook_folder(spark, str(tmp_path)).collect()
+    assert sorted((r.file_name, r.row_number, r.patient_id) for r in rows) == [
+        ("a b.xlsx", 2, 101), ("a b.xlsx", 4, 102), ("Ölçüm.XLSX", 2, 101), ("Ölçüm.XLSX", 4, 102)]
