@@ -77,7 +77,7 @@ def category_counts(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def distinct_counts(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Per column: exact number of distinct non-null values and the row count."""
+    """Per column: exact number of distinct non-null values and the row count; both 0 for an empty table."""
     long = df.select(
         F.explode(
             F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value"))
@@ -87,7 +87,8 @@ def distinct_counts(df: DataFrame, columns: list[str]) -> DataFrame:
     per_column = long.groupBy("column").agg(
         F.count_distinct("value").alias("n_distinct"), F.count(F.lit(1)).alias("n_rows")
     )
-    return per_column.select("column", "n_distinct", "n_rows")
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column string")
+    return names.join(per_column, "column", "left").fillna(0, ["n_distinct", "n_rows"]).select("column", "n_distinct", "n_rows")
 
 
 def value_share(df: DataFrame, col: str, value: float) -> DataFrame:

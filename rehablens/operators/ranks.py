@@ -5,9 +5,10 @@ distinct value (and group), with map-side combining, so a value shared by a
 third of the rows costs one row.  Cumulative counts over the distinct values
 then give midranks and exact interpolated quantiles.
 
-* Grouped: a running sum over a window partitioned by the group.  The window
-  sorts and spills to disk, so a group with many distinct values does not
-  need to fit in memory.
+* Grouped: a running sum over a window partitioned by the group, which takes
+  one task per group.  Groups with very many distinct values are cut into ranges
+  of group and value instead: every range is summed in a task of its own and
+  starts from the total of the group's earlier ranges.
 * Global (no group): the distinct values are cut into ranges at approximate
   quantile boundaries (computed as one scalar subquery), a running sum is
   taken within each range in parallel, and the totals of earlier ranges (at
@@ -22,6 +23,9 @@ from pyspark.sql import functions as F
 
 from rehablens.storage import materialize, reuse
 
+# A group with more distinct values than this is spread over several tasks.
+HELD_VALUES = 1_000_000
+
 
 def value_counts(
     df: DataFrame, value: str, by: list[str] = (), weight: str | None = None
@@ -39,12 +43,19 @@ def cumulative_counts(counts: DataFrame, value: str, by: list[str] = (), ranges:
     by = list(by)
     running = Window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     if by:
-        w = Window.partitionBy(*by).orderBy(value).rowsBetween(
-            Window.unboundedPreceding, Window.currentRow
-        )
-        return counts.withColumns(
-            {"cum": F.sum("n").over(w), "total": F.sum("n").over(Window.partitionBy(*by))}
-        )
+        counts = materialize(counts.sparkSession, counts, "value-counts")
+        sizes = counts.groupBy(*by).agg(F.count(F.lit(1)).alias("__values"), F.sum("n").alias("total"))
+        crowded = materialize(counts.sparkSession, sizes.where(F.col("__values") > HELD_VALUES), "crowded-groups")
+        held = Window.partitionBy(*by)
+        w = held.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        sums = {"cum": F.sum("n").over(w), "total": F.sum("n").over(held)}
+        if crowded.isEmpty():
+            return counts.withColumns(sums)
+        crowded = crowded.select("total", *[F.col(c).alias(f"__{c}") for c in by])
+        # A null group is a group too: match it null-safely.
+        match = [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in by]
+        spread = running_totals(counts.join(crowded, match).drop(*[f"__{c}" for c in by]), by, [F.col(value)], F.col("n"), "cum")
+        return counts.join(crowded, match, "left_anti").withColumns(sums).unionByName(spread)
     counts = reuse(counts)
     probs = [i / ranges for i in range(1, ranges)]
     bounds = counts.select(F.percentile_approx(value, probs, 1000)).scalar()
@@ -131,24 +142,23 @@ def exact_quantiles(
     return quantiles_from_cumulative(cc, value, probs, by)
 
 
-def row_numbers(
-    df: DataFrame, by: list[str], order: list[Column], name: str = "rank"
+def running_totals(
+    df: DataFrame, by: list[str], order: list[Column], amount: Column, name: str
 ) -> DataFrame:
-    """Exact 1-based row numbers within each ``by`` group, in ``order``, computed in parallel.
+    """Sum of a positive ``amount`` up to each row of its ``by`` group, in ``order``, computed in parallel.
 
     A window partitioned by the group alone sorts a whole group in one
     task, however many rows it has.  Here rows are range-partitioned on
-    ``by + order``, so a large group spans several tasks, and each task numbers
+    ``by + order``, so a large group spans several tasks, and each task sums up
     its own rows.  These rows are written once: range boundaries are sampled, so
-    only the stored rows tell how many each task has before the next one starts.
-    ``order`` must make rows distinct within a group for the numbers to be
+    only the stored rows tell what each task adds before the next one starts.
+    ``order`` must make rows distinct within a group for the sums to be
     reproducible.
     """
     by = list(by)
     ranged = df.repartitionByRange(*by, *order).withColumn("__part", F.spark_partition_id())
-    local = materialize(df.sparkSession, ranged.withColumn(
-        "__local", F.row_number().over(Window.partitionBy("__part", *by).orderBy(*order))
-    ), "numbered")
+    so_far = Window.partitionBy("__part", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = materialize(df.sparkSession, ranged.withColumn("__local", F.sum(amount).over(so_far)), "summed")
     earlier = Window.partitionBy(*by).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     # One row per task and group; the ranges are contiguous, so at most tasks plus groups.
     offsets = (
@@ -163,6 +173,13 @@ def row_numbers(
     match += [F.col(c).eqNullSafe(F.col(f"__o_{c}")) for c in by]
     return (
         local.join(offsets, match)
-        .withColumn(name, (F.col("__offset") + F.col("__local")).cast("int"))
+        .withColumn(name, F.col("__offset") + F.col("__local"))
         .drop("__part", "__local", "__offset", "__o_part", *[f"__o_{c}" for c in by])
     )
+
+
+def row_numbers(
+    df: DataFrame, by: list[str], order: list[Column], name: str = "rank"
+) -> DataFrame:
+    """Exact 1-based row numbers within each ``by`` group, in ``order`` (see :func:`running_totals`)."""
+    return running_totals(df, by, order, F.lit(1), name).withColumn(name, F.col(name).cast("int"))

@@ -130,7 +130,7 @@ def kruskal_wallis(df: DataFrame, group: str, value: str) -> DataFrame:
     correction = 1.0 - safe_divide(F.lit(ties), n * n * n - n)
     h = F.when((F.col("k") >= 2), safe_divide(raw_h, F.when(correction > 0, correction)))
     return between.select(
-        n.cast("long").alias("n"), "k", h.alias("h")
+        F.coalesce(n, F.lit(0)).cast("long").alias("n"), "k", h.alias("h")
     ).select(
         "n",
         "k",

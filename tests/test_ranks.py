@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from rehablens.operators import ranks
 from rehablens.operators.ranks import exact_quantiles, midranks, row_numbers, value_counts
 from tests.worked import worked
 
@@ -22,8 +23,7 @@ def test_midranks_example(spark):
 
 
 def test_midranks_worked_table(spark):
-    ranks = midranks(value_counts(worked(spark), "y"), "y").collect()
-    got = {r["y"]: r["midrank"] for r in ranks}
+    got = {r["y"]: r["midrank"] for r in midranks(value_counts(worked(spark), "y"), "y").collect()}
     assert got == {5.0: 1.0, 10.0: 3.0, 15.0: 6.5, 20.0: 9.5, 30.0: 11.0, 60.0: 12.0}
 
 
@@ -56,6 +56,23 @@ def test_global_and_grouped_quantiles_agree_with_numpy(spark):
             assert abs(grouped[g][name] - np.quantile(sub, q)) < 1e-9
 
 
+def test_quantiles_of_a_group_spread_over_tasks(spark, monkeypatch):
+    """One group holds most of the distinct values, and another has no name."""
+    rng = np.random.default_rng(3)
+    groups = rng.choice(["hot", "hot", "hot", "hot", "a", None], 3000).tolist()
+    values = [float(rng.integers(0, 900 if g == "hot" else 30)) for g in groups]
+    df = spark.createDataFrame(list(zip(groups, values)), "g string, v double")
+    probs = {"q1": 0.25, "q2": 0.5, "p99": 0.99}
+    for held in (0, 100):
+        monkeypatch.setattr(ranks, "HELD_VALUES", held)
+        got = {r["g"]: r for r in exact_quantiles(df, "v", probs, ["g"]).collect()}
+        assert set(got) == {"hot", "a", None}
+        for g, r in got.items():
+            own = [v for h, v in zip(groups, values) if h == g]
+            assert r["n_values"] == len(own)
+            assert all(abs(r[name] - np.quantile(own, q)) < 1e-9 for name, q in probs.items())
+
+
 def test_quantile_example_interpolates(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,), (None,)], "v double")
     r = exact_quantiles(df, "v", {"a": 0.25, "b": 0.5, "c": 0.75}).collect()[0]

@@ -7,6 +7,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
+from rehablens.operators.profile import distinct_counts
 from rehablens.operators.stats import (
     correlation_matrix,
     kruskal_wallis,
@@ -116,3 +117,9 @@ def test_all_tied_values_give_null_p(spark):
     rows = [(5.0, "a" if i < 6 else None) for i in range(12)]
     r = token_effects(spark.createDataFrame(rows, "v double, t string"), "t", "v").collect()[0]
     assert r["p"] is None and r["d"] is None and r["significant"] is False
+
+
+def test_empty_tables_are_counted(spark):
+    nothing = spark.createDataFrame([], "g string, v double")
+    assert [tuple(r) for r in kruskal_wallis(nothing, "g", "v").collect()] == [(0, 0, None, None, None)]
+    assert [tuple(r) for r in distinct_counts(nothing, ["g", "v"]).orderBy("column").collect()] == [("g", 0, 0), ("v", 0, 0)]
