@@ -83,20 +83,30 @@ def _collapse_at_once(
     )
 
 
-def _collapse_by_counts(
+def count_values(
     keyed: DataFrame, keys: list[str], mean_columns: list[str], mode_columns: list[str]
 ) -> DataFrame:
-    """The same, from counts per key and text, so that no task holds the texts of a key."""
-    # Each row counts once for its numbers (part 0), and once for each of its texts.
-    kinds = dict(keyed.select(*mean_columns).dtypes) if mean_columns else {}
-    nothing = [F.lit(None).cast(kinds[c]).alias(c) for c in mean_columns]
-    parts = [F.struct(F.lit(0).alias("part"), F.lit(None).cast("string").alias("text"), *[F.col(c) for c in mean_columns])]
+    """What the means and modes of a key follow from, in rows that add up.
+
+    ``part`` 0 holds a key's sums and counts of its numbers, and part k how often each
+    ``text`` of the k-th mode column occurs (``n``), so no row grows with a key's texts.
+    """
+    nothing = [F.lit(None).cast("double").alias(c) for c in mean_columns]
+    parts = [F.struct(F.lit(0).alias("part"), F.lit(None).cast("string").alias("text"),
+                      *[F.col(c).cast("double").alias(c) for c in mean_columns])]
     parts += [F.struct(F.lit(k).alias("part"), F.col(c).alias("text"), *nothing) for k, c in enumerate(mode_columns, 1)]
-    counted = keyed.select(*keys, F.inline(F.array(*parts))).groupBy(*keys, "part", "text").agg(
-        F.count(F.lit(1)).alias("n"), *[F.avg(c).cast("double").alias(f"of_{c}") for c in mean_columns]
+    return keyed.select(*keys, F.inline(F.array(*parts))).where("part = 0 OR text IS NOT NULL").groupBy(*keys, "part", "text").agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.sum(c).alias(f"sum_{c}") for c in mean_columns], *[F.count(c).alias(f"n_{c}") for c in mean_columns],
     )
+
+
+def collapse_counts(
+    counted: DataFrame, keys: list[str], mean_columns: list[str], mode_columns: list[str]
+) -> DataFrame:
+    """One row per key from the rows of :func:`count_values`."""
     return counted.groupBy(*keys).agg(
-        *[F.max(f"of_{c}").alias(c) for c in mean_columns],
+        *[F.try_divide(F.sum(f"sum_{c}"), F.sum(f"n_{c}")).alias(c) for c in mean_columns],
         *[most_counted("n", "text", F.col("part") == k).alias(c) for k, c in enumerate(mode_columns, 1)],
     )
 
@@ -122,7 +132,7 @@ def collapse_records(
     crowded = crowded_values(df, key)
     few, many = keyed.join(crowded, key, "left_anti"), keyed.join(crowded, key, "left_semi")
     return _collapse_at_once(few, keys, mean_columns, mode_columns).unionByName(
-        _collapse_by_counts(many, keys, mean_columns, mode_columns))
+        collapse_counts(count_values(many, keys, mean_columns, mode_columns), keys, mean_columns, mode_columns))
 
 
 def columns_by_type(df: DataFrame, besides: list[str]) -> tuple[list[str], list[str]]:

@@ -6,8 +6,10 @@ point without losing or repeating rows:
 
 * cleaned rows and decoded workbooks go to Parquet file sinks, which commit
   each micro-batch exactly once;
-* the episode table and the per-treatment statistics are streaming
-  aggregations in update mode whose changed rows are written by batch number;
+* the episode table is kept as counts that add up: every batch writes those of its
+  own rows, and means and modes are taken on reading;
+* the per-treatment statistics are a streaming aggregation in update mode whose
+  changed rows are written by batch number;
 * revisions are written by batch number next to the exported records, and the
   latest by ``(revised_at, revision_id)`` wins whatever the arrival order.
 
@@ -30,14 +32,15 @@ from rehablens.operators.collapse import (
     EPISODE_KEY,
     EPISODE_MEANS,
     MODE_COLUMNS,
-    group_mode,
+    collapse_counts,
+    count_values,
     keys_present,
 )
 from rehablens.operators.revisions import apply_revisions, latest_revisions, unknown_revisions
 from rehablens.sources.export import RECORD_SCHEMA, REVISION_SCHEMA, WORKBOOK_SCHEMA, table_path
 from rehablens.sources.workbooks import DECODED_SCHEMA, decode_workbooks, quarantine, sheet_rows
 from rehablens.storage import new_location, storage_root
-from rehablens.streaming.changes import latest_rows, start_table, write_batch
+from rehablens.streaming.changes import add_up, keep_latest, latest_rows, read_changes, start_table, write_batch
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -94,41 +97,46 @@ def stream_clean_records(spark: SparkSession, base_dir: str) -> DataFrame:
 # Episode table ----------------------------------------------------------------
 
 
+#: What tells the counted rows of the episode table apart.
+COUNTED = [*EPISODE_KEY, "part", "text"]
+
+
 def start_episode_table(
     spark: SparkSession, source: str, table: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Maintain the episode table: a streaming aggregation that writes the changed episodes of each batch.
+    """Maintain the episode table: every batch adds the counts of its rows.
 
-    The aggregation state holds, per episode, the running sums for the means
-    and the value counts for the modes, so a late row updates its episode
-    however long ago the episode was first written.
+    A late row adds to its episode however long ago the episode was first written.
+    No row of the table grows with an episode's texts, and no state is kept besides it.
     """
     storage_root(spark)
-    _use_rocksdb(spark)
+
+    def count(rows: DataFrame) -> DataFrame:
+        return count_values(rows.where(keys_present(rows, EPISODE_KEY)), EPISODE_KEY, EPISODE_MEANS, MODE_COLUMNS)
+
     rows = clean_records(read_stream(spark, source, RECORD_SCHEMA))
-    clean = rows.where(keys_present(rows, EPISODE_KEY))
-    aggs = [F.avg(c).cast("double").alias(c) for c in EPISODE_MEANS]
-    aggs += [group_mode(c).alias(c) for c in MODE_COLUMNS]
-    changed = clean.groupBy(*EPISODE_KEY).agg(*aggs)
-    start_table(spark, table, changed.schema)
+    start_table(spark, table, count(spark.createDataFrame([], rows.schema)).schema)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, table, batch_id)
+        write_batch(count(batch), table, batch_id, add_up(COUNTED))
 
-    writer = (
-        changed.writeStream.outputMode("update").foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-    )
+    writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+def current_episodes(spark: SparkSession, table: str) -> DataFrame:
+    """The episode table after all batches so far."""
+    counted = add_up(COUNTED)(read_changes(spark, table))
+    return collapse_counts(counted, EPISODE_KEY, EPISODE_MEANS, MODE_COLUMNS)
+
+
 def stream_episode_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the episode table incrementally from the export stream; return it."""
     root = new_location(spark, "stream_episode_table")
     _finish(start_episode_table(spark, table_path(base_dir, "treatment_records"),
                                 f"{root}/table", f"{root}/checkpoint"))
-    return latest_rows(spark, f"{root}/table", EPISODE_KEY).select(*EPISODE_KEY, *EPISODE_MEANS, *MODE_COLUMNS)
+    return current_episodes(spark, f"{root}/table")
 
 
 # Per-treatment statistics ---------------------------------------------------------
@@ -159,7 +167,7 @@ def start_treatment_stats(
     start_table(spark, table, pairs.schema)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, table, batch_id)
+        write_batch(batch, table, batch_id, keep_latest(PAIR_KEY))
 
     writer = pairs.writeStream.outputMode("update").foreachBatch(write).option(
         "checkpointLocation", checkpoint

@@ -17,7 +17,8 @@ from rehablens.operators.collapse import EPISODE_KEY, episodes
 from rehablens.operators.revisions import apply_revisions, latest_revisions
 from rehablens.sources.export import RECORD_SCHEMA, REVISION_SCHEMA, table_path
 from rehablens.streaming import jobs
-from rehablens.streaming.changes import latest_rows, write_batch
+from rehablens.streaming import changes
+from rehablens.streaming.changes import add_up, keep_latest, latest_rows, read_changes, write_batch
 
 
 @pytest.fixture(scope="module")
@@ -67,7 +68,7 @@ def test_clean_and_episodes_restart(spark, small):
     q1 = jobs.start_clean_records(spark, inbox, f"{root}/clean", f"{root}/ck_clean")
     q1.awaitTermination()
     _same_rows(spark.read.parquet(f"{root}/clean"), clean_records(records))
-    streamed = latest_rows(spark, f"{root}/episodes", EPISODE_KEY)
+    streamed = jobs.current_episodes(spark, f"{root}/episodes")
     batch = episodes(clean_records(records))
     _same_rows(streamed.select(*batch.columns), batch)
     assert streamed.select(*EPISODE_KEY).distinct().count() == streamed.count()
@@ -124,3 +125,19 @@ def test_latest_rows_match_null_keys_and_repeated_batches(spark, tmp_path):
     write_batch(spark.createDataFrame([("bel", None, 3), ("diz", 8, 1)], schema), table, 1)
     rows = {tuple(r) for r in latest_rows(spark, table, ["treatment", "patient_id"]).collect()}
     assert rows == {("bel", None, 3), ("bel", 7, 2), ("diz", 8, 1)}
+
+
+def test_merged_batches_replace_the_history(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(changes, "MERGE_EVERY", 3)
+    latest, sums = str(tmp_path / "latest"), str(tmp_path / "sums")
+    schema, want, total = "k string, n long", {}, {}
+    for batch_id, rows in enumerate([[("a", 1)], [("b", 2), (None, 1)], [("a", 3)], [("c", 4)], [("b", 5)], [("a", 6)], [("a", 7)], [("d", 8)]]):
+        batch = spark.createDataFrame(rows, schema)
+        for _ in range(2):  # the second time as if after a failure
+            write_batch(batch, latest, batch_id, keep_latest(["k"]))
+            write_batch(batch, sums, batch_id, add_up(["k"]))
+        want.update(rows)
+        total.update({k: total.get(k, 0) + n for k, n in rows})
+        assert dict(map(tuple, latest_rows(spark, latest, ["k"]).collect())) == want
+        assert dict(map(tuple, add_up(["k"])(read_changes(spark, sums)).collect())) == total
+    assert {r["batch"] for r in read_changes(spark, latest).collect()} == {6, 7}  # all before are merged
