@@ -131,14 +131,14 @@ def quantiles_from_cumulative(
 
 
 def exact_quantiles(
-    df: DataFrame, value: str, probs: dict[str, float], by: list[str] = ()
+    df: DataFrame, value: str, probs: dict[str, float], by: list[str] = (), weight: str | None = None
 ) -> DataFrame:
     """Exact quantiles of ``value`` (nulls ignored) per group, with interpolation.
 
-    Returns ``by + [n_values] + list(probs)``; groups with no non-null value
+    A row counts as ``weight`` rows, if given.  Returns ``by + [n_values] + list(probs)``; groups with no non-null value
     are absent.
     """
-    cc = cumulative_counts(value_counts(df, value, by), value, by)
+    cc = cumulative_counts(value_counts(df, value, by, weight), value, by)
     return quantiles_from_cumulative(cc, value, probs, by)
 
 

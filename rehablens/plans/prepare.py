@@ -10,17 +10,13 @@ scaling and one-hot state on the training rows; transform both sides.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rehablens.functions.text import normalize_text
-from rehablens.operators.clean import fill_unknown
+from rehablens.operators.clean import derive_sheet_columns, fill_unknown
+from rehablens.operators.collapse import model_grain
 from rehablens.operators.features import (
-    CATEGORICAL_FEATURES,
-    NUMERIC_FEATURES,
     ROW_KEY,
     category_vocabulary as fit_vocabulary,
     check_numeric_state,
@@ -30,7 +26,9 @@ from rehablens.operators.features import (
     train_test_split,
     transform_features,
 )
+from rehablens.operators.regression import AdditiveModel, fit_models, fold_of
 from rehablens.plans.common import model_rows
+from rehablens.plans.intake import ingest_workbooks
 from rehablens.storage import materialize, new_location, write_table
 
 MODEL_COLUMNS = [
@@ -60,13 +58,13 @@ def fill_by_group_mode(spark: SparkSession, base_dir: str) -> DataFrame:
     return fill_modes(mg, "treatment", GROUP_FILLED)
 
 
-def prepared_rows(model_grain: DataFrame) -> DataFrame:
+def prepared_rows(grain: DataFrame) -> DataFrame:
     """The model table: filled, lumped, normalised, mode-filled, rows with a target only."""
-    spark = model_grain.sparkSession
+    spark = grain.sparkSession
     # Each lookup step joins its input with an aggregate of that input, so
     # the collapsed rows and the lumped rows are written once and read back
     # rather than derived again for every branch of the plan.
-    df = materialize(spark, model_grain, "model_grain").withColumn("treatment_key", F.col("treatment"))
+    df = materialize(spark, grain, "model_grain").withColumn("treatment_key", F.col("treatment"))
     df = fill_unknown(df, ["chronic_conditions", "allergies"])
     df = lump_rare(df, "treatment", "treatment")
     df = lump_rare(df, "diagnoses", "diagnoses")
@@ -180,81 +178,86 @@ def prepare_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _wide_features(long: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """One row per key: the scaled numeric values and each categorical position.
-
-    A categorical value outside the vocabulary gets the column's size as its
-    position, which the encoder turns into all zeros.
-    """
-    column_of = F.substring_index(F.col("feature"), "=", 1)
-    aggs = [F.max(F.when(F.col("feature_index") == i, F.col("value"))).alias(c)
-            for i, c in enumerate(NUMERIC_FEATURES)]
-    aggs += [F.max(F.when((F.col("feature_index") >= 3) & (column_of == c), F.col("feature_index")))
-             .alias(f"{c}__fi") for c in CATEGORICAL_FEATURES]
-    wide = long.groupBy(*ROW_KEY, "split").agg(*aggs)
-    sizes = vocabulary.groupBy("column").agg(
-        F.min("feature_index").alias("offset"), F.count(F.lit(1)).alias("size")
-    )
-    state = {
-        c: sizes.where(F.col("column") == c).agg(F.max(F.struct("offset", "size"))).scalar()
-        for c in CATEGORICAL_FEATURES
-    }
-    return wide.select(
-        *ROW_KEY, "split", *NUMERIC_FEATURES,
-        *[F.coalesce(F.col(f"{c}__fi") - state[c].getField("offset"), state[c].getField("size"),
-                     F.lit(0)).cast("double").alias(f"{c}__pos")
-          for c in CATEGORICAL_FEATURES],
-    )
+#: The training rows are learned from in so many parts; the rows to predict are a part of their own.
+TRAINING_FOLDS = 5
 
 
-#: A category seen in this many training rows gets about half of its own effect; rarer ones get less.
-SHRINKAGE_ROWS = 50
+def fit_sessions_model(spark: SparkSession, split: DataFrame, path: str) -> AdditiveModel:
+    """Fit the regression of sessions on the training rows, save it in the new folder ``path``, and load it back."""
+    train = split.where(F.col("split") == "train").withColumn("fold", fold_of(["patient_id"], TRAINING_FOLDS))
+    fit_models(train, ROW_KEY, "sessions", TRAINING_FOLDS + 1, [TRAINING_FOLDS]).save(path)
+    return AdditiveModel.load(spark, path)
 
 
-def regression_pipeline(n_train: int) -> Pipeline:
-    """One-hot encoding of the categorical positions, assembly, and a ridge regression.
-
-    The features are not standardised again: that would shrink rare
-    categories least, whose effects are known worst.
-    """
-    pos = [f"{c}__pos" for c in CATEGORICAL_FEATURES]
-    vec = [f"{c}__vec" for c in CATEGORICAL_FEATURES]
-    return Pipeline(stages=[
-        OneHotEncoder(inputCols=pos, outputCols=vec, handleInvalid="keep", dropLast=True),
-        VectorAssembler(inputCols=NUMERIC_FEATURES + vec, outputCol="features"),
-        # L-BFGS keeps per-task state linear in the number of features; the
-        # normal-equation solver would sum a dense features-squared matrix.
-        LinearRegression(featuresCol="features", labelCol="sessions", regParam=SHRINKAGE_ROWS / max(n_train, 1),
-                         elasticNetParam=0.0, standardization=False, maxIter=100, solver="l-bfgs"),
-    ])
+def _errors(baseline: str) -> list[Column]:
+    """Row count, root mean squared error of ``predicted``, and that of ``baseline``."""
+    return [
+        F.count(F.lit(1)).alias("n_test"),
+        F.sqrt(F.avg(F.pow(F.col("predicted") - F.col("sessions"), 2))).alias("rmse"),
+        F.sqrt(F.avg(F.pow(F.col(baseline) - F.col("sessions"), 2))).alias("baseline_rmse"),
+    ]
 
 
 def sessions_regression(spark: SparkSession, base_dir: str, location: str | None = None) -> DataFrame:
-    """Fit a ridge regression of sessions on the training feature rows; predict the test rows.
+    """Fit a regression of sessions on the training rows; predict the test rows.
 
     The new folder ``location`` gets the trained ``model`` and its ``errors``:
     the test error and that of always predicting the mean training sessions.
     Test targets are joined only after predicting.
     """
     split = _split_table(spark, base_dir)
-    fitted = fitted_features(spark, split)
-    long = fitted.transform(split, ROW_KEY + ["split"])
-    # Fitting, predicting and the error table all read the wide rows.
-    wide = materialize(spark, _wide_features(long, fitted.vocabulary), "wide_features")
-    targets = split.select(*ROW_KEY, "sessions")
-    train = wide.where(F.col("split") == "train").join(targets, ROW_KEY)
-    model = regression_pipeline(train.count()).fit(train)
     location = location or new_location(spark, "sessions_model")
-    model.save(f"{location}/model")
-    model = PipelineModel.load(f"{location}/model")
-    test = wide.where(F.col("split") == "test")
-    predicted = model.transform(test).select(*ROW_KEY, F.col("prediction").alias("predicted"))
-    result = predicted.join(targets, ROW_KEY).select(*ROW_KEY, "sessions", "predicted")
-    mean_train = train.agg(F.avg("sessions")).scalar()
-    errors = result.agg(
-        F.count(F.lit(1)).alias("n_test"),
-        F.sqrt(F.avg(F.pow(F.col("predicted") - F.col("sessions"), 2))).alias("rmse"),
-        F.sqrt(F.avg(F.pow(mean_train - F.col("sessions"), 2))).alias("baseline_rmse"),
-    )
-    write_table(errors, f"{location}/errors")
+    model = fit_sessions_model(spark, split, f"{location}/model")
+    test = split.where(F.col("split") == "test")
+    predicted = model.predict(test.drop("sessions"), ROW_KEY, F.lit(TRAINING_FOLDS))
+    result = materialize(spark, predicted.join(test.select(*ROW_KEY, "sessions"), ROW_KEY), "predicted")
+    mean_train = split.where(F.col("split") == "train").agg(F.avg("sessions")).scalar()
+    write_table(result.withColumn("mean", mean_train).agg(*_errors("mean")), f"{location}/errors")
+    return result.select(*ROW_KEY, "sessions", "predicted")
+
+
+def cross_validate_sessions(spark: SparkSession, base_dir: str, location: str | None = None, folds: int = 5) -> DataFrame:
+    """Predict every row by a model that has seen no row of its patient.
+
+    All rows of a patient share a fold, and each fold is predicted by a model fitted
+    on the others.  The new folder ``location`` gets each fold's error and that of
+    predicting the mean sessions of the other folds.
+    """
+    rows = _prepared_table(spark, base_dir).withColumn("fold", fold_of(["patient_id"], folds))
+    models = fit_models(rows, ROW_KEY, "sessions", folds, list(range(folds)))
+    predicted = models.predict(rows.drop("sessions"), ROW_KEY, F.col("fold"))
+    result = materialize(spark, rows.select(*ROW_KEY, "fold", "sessions").join(predicted, ROW_KEY), "cross-validated")
+    sums = result.groupBy("fold").agg(F.count(F.lit(1)).alias("n"), F.sum("sessions").alias("total"))
+    everything = Window.partitionBy()  # one row per fold
+    means = sums.select("fold", F.try_divide(F.sum("total").over(everything) - F.col("total"),
+                                             F.sum("n").over(everything) - F.col("n")).alias("mean"))
+    errors = result.join(F.broadcast(means), "fold").groupBy("fold").agg(*_errors("mean"))
+    write_table(errors, f"{location or new_location(spark, 'cross_validation')}/errors")
     return result
+
+
+def rows_to_predict(grain: DataFrame) -> DataFrame:
+    """New rows with the texts of the model table, each made from its own row alone.
+
+    Lumping rare texts and filling gaps by treatment look at other rows and at the
+    target, so neither is done: a text that the model does not know adds nothing.
+    """
+    df = fill_unknown(grain, ["chronic_conditions", "allergies"])
+    df = df.withColumns({c: normalize_text(F.col(c)) for c in NORMALIZED})
+    return fill_unknown(df, GROUP_FILLED).withColumn("treatment_key", F.col("treatment"))
+
+
+def predict_workbook_sessions(spark: SparkSession, base_dir: str, location: str | None = None) -> DataFrame:
+    """Planned sessions of the patients in uploaded workbooks, by the model trained on the export.
+
+    ``location`` is a folder with a ``model`` that :func:`sessions_regression` has
+    saved; without it, a model is trained first.
+    """
+    if location is None:
+        location = new_location(spark, "sessions_model")
+        fit_sessions_model(spark, _split_table(spark, base_dir), f"{location}/model")
+    rows = materialize(spark, model_grain(derive_sheet_columns(ingest_workbooks(spark, base_dir))), "workbook-rows")
+    model = AdditiveModel.load(spark, f"{location}/model")
+    predicted = model.predict(rows_to_predict(rows.drop("sessions", "treatment_duration")), ROW_KEY, F.lit(TRAINING_FOLDS))
+    return rows.select("patient_id", "treatment", "sessions").join(
+        predicted.withColumnRenamed("treatment_key", "treatment"), ["patient_id", "treatment"])

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.ml import PipelineModel
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
+from rehablens.operators.regression import AdditiveModel, fit_models
 from rehablens.plans import prepare
 
 
@@ -27,13 +30,48 @@ def test_saved_state_transforms_new_rows(spark, data_dir, tmp_path):
     assert not any(f.startswith("treatment=") for f in features)
 
 
-def test_regression_beats_the_mean_and_is_saved(spark, data_dir, tmp_path):
-    # A thousand test rows: with a hundred, chance decides.
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01"])
+def test_regression_beats_the_mean_and_is_saved(spark, data_dir, tmp_path, size):
     location = str(tmp_path / "model")
-    result = prepare.sessions_regression(spark, os.path.join(data_dir, "sf0.01"), location).toPandas()
+    result = prepare.sessions_regression(spark, os.path.join(data_dir, size), location).toPandas()
     errors = spark.read.parquet(f"{location}/errors").first()
     rmse = float(((result["predicted"] - result["sessions"]) ** 2).mean() ** 0.5)
     assert errors["n_test"] == len(result) > 0
     assert abs(errors["rmse"] - rmse) < 1e-6
     assert rmse < errors["baseline_rmse"]
-    assert PipelineModel.load(f"{location}/model").stages
+    assert AdditiveModel.load(spark, f"{location}/model").effects.count()
+
+
+def test_cross_validation_keeps_patients_apart_and_beats_the_mean(spark, data_dir, tmp_path):
+    location = str(tmp_path / "folds")
+    rows = prepare.cross_validate_sessions(spark, os.path.join(data_dir, "sf0.01"), location).toPandas()
+    assert rows.groupby("patient_id").fold.nunique().max() == 1 and np.isfinite(rows.predicted).all()
+    assert rows.drop_duplicates("patient_id").fold.value_counts(normalize=True).between(0.15, 0.25).all()
+    errors = spark.read.parquet(f"{location}/errors").toPandas().set_index("fold")
+    assert (errors.rmse < errors.baseline_rmse).all()
+    for f, own in rows.groupby("fold"):
+        mean = rows.sessions[rows.fold != f].mean()
+        assert abs(errors.baseline_rmse[f] - ((own.sessions - mean) ** 2).mean() ** 0.5) < 1e-9
+
+
+def test_a_model_never_sees_the_fold_it_leaves_out(spark):
+    rng = np.random.default_rng(1)
+    texts = ["treatment", "diagnoses", "body_sites", "department", "allergies", "chronic_conditions"]
+    rows = [(k, int(k % 3), float(rng.integers(90)), float(rng.integers(3)), None if k % 7 == 0 else 20.0, *rng.choice(list("abcd"), 6).tolist(),
+             float(rng.integers(30))) for k in range(300)]
+    schema = "id long, fold int, age double, n_conditions double, minutes double, " + ", ".join(f"{c} string" for c in texts) + ", y double"
+    df = spark.createDataFrame(rows, schema)
+    changed = df.withColumn("y", F.when(F.col("fold") == 1, F.col("y") * 100 + 7).otherwise(F.col("y")))
+    a, b = ({r.id: r.predicted for r in fit_models(d, ["id"], "y", 3, [0, 1, 2]).predict(df, ["id"], F.col("fold")).collect()}
+            for d in (df, changed))
+    assert all(abs(a[k] - b[k]) < 1e-9 for k in a if k % 3 == 1)
+    assert any(abs(a[k] - b[k]) > 1 for k in a if k % 3 != 1)
+
+
+def test_workbook_predictions_depend_on_their_own_row(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.001")
+    got = prepare.predict_workbook_sessions(spark, base).toPandas()
+    known = got[got.sessions.notna()]
+    assert len(known) and np.isfinite(got.predicted).all() and not got.duplicated(["patient_id", "treatment"]).any()
+    train = prepare.prepare_model_table(spark, base).agg(F.avg("sessions")).first()[0]
+    assert ((known.predicted - known.sessions) ** 2).mean() < ((train - known.sessions) ** 2).mean()
