@@ -31,6 +31,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rehablens.llm.id_filter import id_filter, split_by_filter
+from rehablens.llm.workers import forget
 from rehablens.storage import materialize
 
 DEPTH = 2
@@ -73,6 +75,7 @@ def parse_lines(docs: DataFrame) -> DataFrame:
     """doc_id, n_tokens, and the document's lines that can recur, with their places from 0 and template keys."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         for batch in batches:
             place, tokens, keys, line_ends, doc_ends, total = [], [], [], [0], [0], []
             for text in batch.column(1).to_pylist():
@@ -126,13 +129,20 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
 
 
 def without_recurring_lines(docs: DataFrame) -> DataFrame:
-    """The documents without recurring lines, and n_dropped, the number of lines each has lost."""
+    """The documents without recurring lines, and n_dropped, the number of lines each has lost.
+
+    Only texts that lose lines are shuffled to meet their list.
+    """
     dropped = materialize(docs.sparkSession, recurring_lines(docs), "recurring-lines")
-    dropped = dropped.select(F.col("doc_id").alias("_of"), F.col("lines").alias("_lines"))
+    docs = docs.drop("n_dropped")
+    losing, whole = split_by_filter(docs, id_filter(dropped))
+    # The list grows with the corpus, so it is never broadcast.
+    dropped = dropped.select(F.col("doc_id").alias("_of"), F.col("lines").alias("_lines")).hint("merge")
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, k: ~F.array_contains("_lines", k)), "\n")
-    return docs.drop("n_dropped").join(dropped, F.col("doc_id") == F.col("_of"), "left").withColumns({
+    losing = losing.join(dropped, F.col("doc_id") == F.col("_of"), "left").withColumns({
         "text": F.when(F.col("_lines").isNull(), F.col("text")).otherwise(kept),
         "n_dropped": F.coalesce(F.size("_lines"), F.lit(0)).cast("long")}).drop("_of", "_lines")
+    return losing.unionByName(whole.withColumn("n_dropped", F.lit(0).cast("long")))
 
 
 def documents_without_recurring_lines(spark: SparkSession, base_dir: str) -> DataFrame:

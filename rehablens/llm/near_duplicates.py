@@ -29,11 +29,13 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rehablens.llm.components import connected_components
+from rehablens.llm.id_filter import filter_bit, id_filter, passes
 from rehablens.llm.texts import mix, shingle_sets, utf8_slices
+from rehablens.llm.workers import forget
 from rehablens.storage import materialize
 
 #: Small groups in each of the two collections.
@@ -42,8 +44,6 @@ HALVES = 12
 GROUP = 3
 #: Shingles in a block when all documents that met a hub are compared.
 BLOCK_SHINGLES = 1 << 20
-#: Size of the filter that names the documents to compare in full: 16 MB.
-FILTER_BITS = 1 << 27
 
 _SEEDS = mix(np.arange(1, 4 * HALVES * GROUP + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
@@ -60,6 +60,7 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
     """doc_id, n_shingles, set_hash (equal for equal sets), left and right (the small groups' keys)."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         for batch in batches:
             for part in utf8_slices(batch.column(1)):
                 sets, first = shingle_sets(part, width)
@@ -88,27 +89,16 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
         sign, f"doc_id {kind}, n_shingles long, set_hash long, left array<long>, right array<long>")
 
 
-def _filter_bit() -> Column:
-    return F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
-
-
 def full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     """doc_id and the hashes of all its distinct shingles, for all ``wanted`` documents and few others.
 
-    The wanted ids go to the tasks as a bit filter of fixed size, so that no
-    text is shuffled.  A filter that fills up only lets more documents pass.
+    The wanted ids go to the tasks as a filter, so that no text is shuffled.
     """
-    words = wanted.select(_filter_bit().alias("bit")).groupBy(F.floor(F.col("bit") / 64).alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 AS int))")).alias("bits"))
-    bits = np.zeros(FILTER_BITS // 64, np.int64)
-    found = words.toArrow()  # at most FILTER_BITS / 64 rows
-    bits[found["word"].to_numpy()] = found["bits"].to_numpy()
-    passing = docs.sparkSession.sparkContext.broadcast(bits)
+    passing = id_filter(wanted)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bit = batch.column(2).to_numpy()
-            batch = batch.filter(pa.array(passing.value[bit // 64] >> (bit % 64) & 1 == 1))
+            batch = batch.filter(passes(passing, batch.column(2)))
             for part in utf8_slices(batch.column(1)):
                 sets, first = shingle_sets(part, width)
                 yield pa.RecordBatch.from_arrays(
@@ -117,7 +107,7 @@ def full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
                     ["doc_id", "shingles"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text", _filter_bit().alias("bit")).mapInArrow(build, f"doc_id {kind}, shingles array<long>")
+    return docs.select("doc_id", "text", filter_bit().alias("bit")).mapInArrow(build, f"doc_id {kind}, shingles array<long>")
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:

@@ -127,15 +127,15 @@ def pack_pieces(pieces: DataFrame, identity: list[str], capacity: int = 4096,
     return pieces.repartition(tasks, *identity).sortWithinPartitions(order, *identity).mapInArrow(pack, schema)
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1, with_ids: bool = False) -> DataFrame:
     """Place every document's pieces: doc_id, piece, start, length, ids_crc32, sequence_id, offset.
 
-    The ids stay out of the shuffle; their checksum tells a reader who encodes
-    again that the ids are the same.
+    With ``with_ids``, every row also carries its ``ids``.  Without, they stay out of
+    the shuffle, and their checksum tells a reader who encodes again that they are the same.
     """
-    pieces = token_pieces(docs, tokenizer, capacity, end_id)
-    narrow = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return pack_pieces(materialize(docs.sparkSession, narrow, "token-pieces"), ["doc_id", "piece"], capacity)
+    pieces = token_pieces(docs, tokenizer, capacity, end_id).withColumn("ids_crc32", F.crc32("ids"))
+    columns = ["doc_id", "piece", "start", "length", "ids_crc32", *(["ids"] if with_ids else [])]
+    return pack_pieces(materialize(docs.sparkSession, pieces.select(*columns), "token-pieces"), ["doc_id", "piece"], capacity)
 
 
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:

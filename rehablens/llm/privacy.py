@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 
 from rehablens.llm.components import connected_components
 from rehablens.llm.texts import mix, shingle_sets, utf8_slices, word_hashes
+from rehablens.llm.workers import forget
 from rehablens.storage import materialize
 
 #: Kinds of spans: what the patterns find, then what the co-occurrences add.
@@ -147,6 +148,7 @@ def find_mentions(docs: DataFrame) -> DataFrame:
     """One row per text with personal data: its entities, the other terms in it, and hashes that its copies share."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         for batch in batches:
             named, rests, contexts = [], [], []
             for text in batch.column(0).to_pylist():

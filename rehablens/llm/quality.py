@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from rehablens.llm.texts import IS_SPACE, TextSlice, utf8_slices, word_hashes
+from rehablens.llm.workers import forget
 
 FEATURES = (
     "log_bytes", "upper", "digits", "spaces", "line_ends", "punctuation", "symbols", "top_symbol",
@@ -188,7 +189,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_RO
                     [batch.column(0).slice(part.first, len(found)), pa.array(list(found), pa.list_(pa.float64()))],
                     ["quality", "features"])
 
-    rows = (docs.join(F.broadcast(sample), "doc_id").select(F.col("quality").cast("double"), "text")
+    rows = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select(F.col("quality").cast("double"), "text")
             .mapInArrow(describe, "quality double, features array<double>").collect())
     # A fixed order makes the sums, and so the model, the same in every run.
     rows = sorted((r.features, r.quality) for r in rows)
@@ -202,6 +203,7 @@ def with_score(docs: DataFrame, model: AdditiveModel) -> DataFrame:
     at = columns.index("text")
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         for batch in batches:
             scores = [model.score(text_features(part)) for part in utf8_slices(batch.column(at))]
             yield pa.RecordBatch.from_arrays(

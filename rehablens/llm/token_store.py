@@ -39,13 +39,15 @@ def document_ids(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """Every document's ids and end token, in tasks that hold ascending ranges of doc_id.
 
     ``part`` numbers the ranges; ``start`` counts the tokens before the document in its range.
+    Each task adds a last row of its own: only there, ``counts`` holds how often it has met each token.
     """
     definition = shared_file(docs.sparkSession, tokenizer)
     end = np.array([end_id], "<u4").tobytes()
+    names = ["part", "start", "doc_id", "ids", "counts"]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(definition.value)
-        before = 0
+        before, counts, part = 0, np.zeros(1, np.int64), None
         for batch in batches:
             texts = batch.column(2).to_pylist()
             for a, b in text_groups(texts):
@@ -53,30 +55,35 @@ def document_ids(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
                 ends = before + np.cumsum([len(own) // 4 for own in ids])
                 starts = np.concatenate([[before], ends[:-1]])
                 before = int(ends[-1])
+                n = np.bincount(np.frombuffer(b"".join(ids), "<u4"), minlength=len(counts))
+                n[: len(counts)] += counts
+                counts, part = n, batch.column(0).slice(a, 1)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(a, b - a), pa.array(starts, pa.int64()), batch.column(1).slice(a, b - a),
-                     pa.array(ids, pa.binary())], ["part", "start", "doc_id", "ids"])
+                     pa.array(ids, pa.binary()), pa.nulls(b - a, pa.binary())], names)
+        if part is not None:
+            yield pa.RecordBatch.from_arrays([part, pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()),
+                                              pa.array([counts.astype("<i8").tobytes()], pa.binary())], names)
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     return ordered.select(F.spark_partition_id().alias("part"), F.col("doc_id").cast("long"), "text").mapInArrow(
-        encode, "part int, start long, doc_id long, ids binary")
+        encode, "part int, start long, doc_id long, ids binary, counts binary")
 
 
 def count_tokens(ids: DataFrame) -> DataFrame:
-    """How often each token occurs: token, n."""
+    """How often each token occurs: token, n; added up from the counts of the tasks that encoded the documents."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0, np.int64)
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1, np.int64)
         for batch in batches:
             for own in batch.column(0):
-                n = np.bincount(np.frombuffer(own.as_py(), "<u4"))
-                if len(n) > len(total):
-                    total = np.concatenate([total, np.zeros(len(n) - len(total), np.int64)])
+                n = np.frombuffer(own.as_py(), "<i8")
+                total = np.pad(total, (0, max(len(n) - len(total), 0)))
                 total[: len(n)] += n
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["token", "n"])
 
-    return ids.select("ids").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    return ids.where("counts IS NOT NULL").select("counts").mapInArrow(add_up, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
 
 
 def _table(spark: SparkSession, store: str) -> ans.FrequencyTable:
@@ -126,7 +133,7 @@ def write_store(docs: DataFrame, tokenizer: str, end_id: int = 2, block_tokens:
         if held:
             yield pack(at, first, held)
 
-    write_table(ids.mapInArrow(code, BLOCK_SCHEMA), f"{store}/blocks")
+    write_table(ids.where("counts IS NULL").drop("counts").mapInArrow(code, BLOCK_SCHEMA), f"{store}/blocks")
     return store
 
 

@@ -10,10 +10,11 @@ from __future__ import annotations
 import os
 import re
 import struct
-from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
+from rehablens.llm.workers import keep
+
 #: Unicode white space, as the tokenizers' own split patterns read it.
 _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 #: A run of other characters with the one space before it, or white space up to there.
@@ -25,9 +26,19 @@ BARE_PIECES = re.compile(f"[^{_SPACE}]+")
 _TAIL = ".,;:!?%$#&*|"
 #: A Latin letter or digit at the end that normalising never turns into a letter and a mark.
 _LETTER = re.compile("[0-9A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f]$")
-#: A word that every split pattern leaves whole, and the sign that byte-level models have for a space.
-_WORD = re.compile(" ?[A-Za-z]+")
-_SPACE_SIGN = "\u0120"
+#: A word that every split pattern leaves whole; its letters stay one letter each when normalised.
+_LATIN_WORD = re.compile(" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0132-\u0148\u014a-\u017e]+")
+_SAMPLES = ("Word", "\u00c9t\u00e9", "stra\u00dfe", "\u0141\u00f3d\u017a")
+
+
+def _byte_signs() -> dict[int, str]:
+    """The letters that byte-level models write for bytes: printable ones stand for themselves, others follow from 256 on."""
+    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = (b for b in range(256) if b not in plain)
+    return {b: chr(b) for b in plain} | {b: chr(256 + k) for k, b in enumerate(others)}
+
+
+_BYTE_SIGNS = _byte_signs()
 
 #: Distinct pieces a worker remembers; the cache starts anew when it is full.
 CACHE_PIECES = 800_000
@@ -52,6 +63,18 @@ def packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+class _Known(dict):
+    """Ids by piece; a piece that is missing is encoded and remembered."""
+
+    def __init__(self, encode):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self[piece] = self.encode(piece)
+        return ids
+
+
 class PieceEncoder:
     """Encodes texts with a ``tokenizers`` definition, remembering the ids of pieces."""
 
@@ -68,8 +91,10 @@ class PieceEncoder:
         self.split = BARE_PIECES if ids[0] == ids[1] and not ids[3] else PIECES
         self.lower_cases = ids[0] == ids[2]
         # Whole words can go straight to the merge rules, unless a special token looks like one.
-        self.model = None if any(map(_WORD.fullmatch, special)) else self.tokenizer.model
-        self.known: dict[str, bytes] = {}
+        self.model = None if any(map(_LATIN_WORD.fullmatch, special)) else self.tokenizer.model
+        direct = self.model is not None and all(self._merge(w) == self._whole(w) for w in _SAMPLES)
+        self.word = _LATIN_WORD if direct else None
+        self.known = _Known(self._learn)
 
     def _pieces(self, text: str) -> list[str]:
         if self.special and self.special.search(text):
@@ -78,37 +103,31 @@ class PieceEncoder:
             text = text.encode().lower().decode()  # A-Z only
         return self.split.findall(text)
 
-    def _learn(self, pieces: list[str]) -> None:
-        others = []
-        for piece in pieces:
-            if self.model and _WORD.fullmatch(piece):
-                word = piece.lower() if self.lower_cases else piece.replace(" ", _SPACE_SIGN)
-                self.known[piece] = packed([t.id for t in self.model.tokenize(word)])
-            else:
-                others.append(piece)
-        for piece, e in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
-            self.known[piece] = packed(e.ids)
+    def _whole(self, piece: str) -> bytes:
+        return packed(self.tokenizer.encode(piece, add_special_tokens=False).ids)
+
+    def _merge(self, word: str) -> bytes:
+        """The ids of a word of Latin letters, by the merge rules of a byte-level model alone."""
+        word = word.lower() if self.lower_cases else word
+        return packed([t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(_BYTE_SIGNS))])
+
+    def _learn(self, piece: str) -> bytes:
+        # Words come with and without punctuation after them: both parts are encoded once.
+        core = piece.rstrip(_TAIL)
+        if core != piece and _LETTER.search(core):
+            return self.known[core] + self.known[piece[len(core) :]]
+        return self._merge(piece) if self.word and self.word.fullmatch(piece) else self._whole(piece)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers; null texts count as empty."""
-        pieces = [self._pieces(t or "") for t in texts]
         if len(self.known) > CACHE_PIECES:
             self.known.clear()
-        new = set().union(*pieces).difference(self.known)
-        # Words come with and without punctuation after them: both parts are encoded once.
-        cut = {p: len(core) for p in new if (core := p.rstrip(_TAIL)) != p and _LETTER.search(core)}
-        parts = list((new.difference(cut) | {q for p, n in cut.items() for q in (p[:n], p[n:])}).difference(self.known))
-        for k in range(0, len(parts), 10_000):
-            self._learn(parts[k : k + 10_000])
-        for p, n in cut.items():
-            self.known[p] = self.known[p[:n]] + self.known[p[n:]]
-        return [b"".join(map(self.known.__getitem__, p)) for p in pieces]
+        return [b"".join(map(self.known.__getitem__, self._pieces(t or ""))) for t in texts]
 
 
-@lru_cache(maxsize=2)
 def piece_encoder(definition: str) -> PieceEncoder:
-    """One encoder per definition and worker, kept across tasks with its cache."""
-    return PieceEncoder(definition)
+    """The worker's encoder for a definition, kept across tasks with the pieces it knows."""
+    return keep(definition, lambda: PieceEncoder(definition))
 
 
 def text_groups(texts: list[str | None], characters: int = 4_000_000):
