@@ -3,7 +3,10 @@
 Each stage takes the session, the documents that the stage before it kept and
 the folder of the source tables.  Its result is written as Parquet and read
 back before the next stage starts, so a lost executor costs one stage's tasks
-at most.  All stages but the last return the columns of ``documents``.
+at most.  All stages but the last return the columns of ``documents``, whatever
+their names; the last one returns the packed token ids.  Null and empty texts pass
+through as the stages' operators say, repeated rows are documents of their own, and an
+empty table gives an empty result.
 
     python corpus_pipeline.py FOLDER_WITH_TABLES
 """
@@ -21,6 +24,7 @@ from rehablens.llm.packing import pack_documents
 from rehablens.llm.privacy import sanitise
 from rehablens.llm.quality import fit_quality, with_score
 from rehablens.llm.tokens import tokenizer_path
+from rehablens.llm.workers import ship_code
 from rehablens.storage import materialize
 
 
@@ -29,19 +33,33 @@ def _counted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else docs
 
 
+def _with_texts_of(docs: DataFrame, changed: DataFrame) -> DataFrame:
+    """The columns of ``docs`` in their order, with all but the id and text packed away while a stage works."""
+    return changed.select(*[F.col(c) if c in ("doc_id", "text") else F.col("_own")[c].alias(c) for c in docs.columns])
+
+
+def _packed(docs: DataFrame) -> DataFrame:
+    """doc_id, text and the other columns as one, so that no name can clash with an operator's."""
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(*others, F.lit(True).alias("_")).alias("_own"))
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier learned from the quality labels rejects."""
     model = fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return with_score(docs, model).where("score >= 0.3").select(*docs.columns)
+    return _with_texts_of(docs, with_score(_packed(docs), model).where("score >= 0.3"))
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines whose template recurs across documents."""
-    return _counted(without_recurring_lines(docs).select(*docs.columns))
+    return _counted(_with_texts_of(docs, without_recurring_lines(_packed(docs))))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of every group that shares 80 percent of its five-word shingles."""
+    """Keep the first document of every group that shares 80 percent of its five-word shingles.
+
+    Rows with an id that occurs more than once stay or go together.
+    """
     kept = materialize(spark, near_duplicates(docs).where("NOT kept").select("doc_id"), "near-duplicates")
     return docs.join(kept, "doc_id", "left_anti").select(*docs.columns)
 
@@ -52,8 +70,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the documents' tokens in sequences of at most 4096."""
-    return pack_documents(docs, tokenizer_path("word_bpe_49k.json"))
+    """Place the documents' tokens in sequences of at most 4096; ``ids`` holds each piece's tokens."""
+    return pack_documents(docs, tokenizer_path("word_bpe_49k.json"), with_ids=True)
 
 
 STAGES = [
@@ -67,6 +85,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents in ``sf_dir``."""
+    ship_code(spark)
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         docs = materialize(spark, stage(spark, docs, sf_dir), name.replace(" ", "-"))
