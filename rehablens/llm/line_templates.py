@@ -106,11 +106,11 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     # A template counts once per document: repeats within a document are no repeats across documents.
     once = parsed.select("doc_id", F.explode(F.array_distinct(F.flatten("lines.keys"))).alias("key"))
     templates = once.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"))
-    # Written, so that the join knows its size.
     templates = materialize(spark, templates.where(F.col("n") >= LEAST_DOCUMENTS).select("key", "first"), "line-templates")
     lines = parsed.select("doc_id", F.col("n_tokens").alias("all"), F.explode("lines").alias("l"))
     keyed = lines.select("doc_id", "all", "l.line", "l.n_tokens", F.explode("l.keys").alias("key"))
-    repeated = keyed.join(templates, "key").where("doc_id > first").groupBy("doc_id", "all", "line", "n_tokens").agg(F.min("first").alias("first"))
+    # Like the list of lines, the templates grow with the corpus and are never broadcast.
+    repeated = keyed.join(templates.hint("merge"), "key").where("doc_id > first").groupBy("doc_id", "all", "line", "n_tokens").agg(F.min("first").alias("first"))
     repeated = materialize(spark, repeated, "repeated-lines")
     recurring = repeated.groupBy("doc_id").agg(F.sum("n_tokens").alias("n"), F.max("all").alias("all"))
     # Only documents that consist of recurring lines can be copies; each is compared with the one that has most of them first.
