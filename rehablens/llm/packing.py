@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from rehablens.llm.tokens import piece_encoder, shared_file, text_groups, tokenizer_path
+from rehablens.llm.workers import forget
 from rehablens.storage import materialize
 
 #: Pieces that one packing task places.  Every task ends with a few unfilled
@@ -116,6 +117,7 @@ def pack_pieces(pieces: DataFrame, identity: list[str], capacity: int = 4096,
     schema = StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         bins = BestFit(capacity, most_open)
         first = TaskContext.get().partitionId() << 40
         for batch in batches:

@@ -41,7 +41,7 @@ def _byte_signs() -> dict[int, str]:
 _BYTE_SIGNS = _byte_signs()
 
 #: Distinct pieces a worker remembers; the cache starts anew when it is full.
-CACHE_PIECES = 800_000
+CACHE_PIECES = 400_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -71,6 +71,10 @@ class _Known(dict):
         self.encode = encode
 
     def __missing__(self, piece: str) -> bytes:
+        # Words come with and without punctuation after them: only the parts are remembered.
+        core = piece.rstrip(_TAIL)
+        if core != piece and _LETTER.search(core):
+            return self[core] + self[piece[len(core) :]]
         ids = self[piece] = self.encode(piece)
         return ids
 
@@ -112,10 +116,6 @@ class PieceEncoder:
         return packed([t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(_BYTE_SIGNS))])
 
     def _learn(self, piece: str) -> bytes:
-        # Words come with and without punctuation after them: both parts are encoded once.
-        core = piece.rstrip(_TAIL)
-        if core != piece and _LETTER.search(core):
-            return self.known[core] + self.known[piece[len(core) :]]
         return self._merge(piece) if self.word and self.word.fullmatch(piece) else self._whole(piece)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
