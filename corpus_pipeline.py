@@ -24,7 +24,7 @@ from rehablens.llm.packing import pack_documents
 from rehablens.llm.privacy import sanitise
 from rehablens.llm.quality import fit_quality, with_score
 from rehablens.llm.tokens import tokenizer_path
-from rehablens.llm.workers import ship_code
+from rehablens.llm.workers import batches_of, ship_code
 from rehablens.storage import materialize
 
 
@@ -74,6 +74,9 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return pack_documents(docs, tokenizer_path("word_bpe_49k.json"), with_ids=True)
 
 
+#: Documents that a Python worker gets at a time; a longer one comes alone.
+BATCH_SIZE = "2m"
+
 STAGES = [
     ("quality classifier", keep_good_quality),
     ("line dedup", drop_recurring_lines),
@@ -87,8 +90,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents in ``sf_dir``."""
     ship_code(spark)
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
-        docs = materialize(spark, stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    with batches_of(spark, BATCH_SIZE):
+        for name, stage in STAGES:
+            docs = materialize(spark, stage(spark, docs, sf_dir), name.replace(" ", "-"))
     return docs
 
 

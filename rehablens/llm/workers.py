@@ -11,7 +11,8 @@ from __future__ import annotations
 import os
 import tempfile
 import zipfile
-from collections.abc import Callable, Hashable
+from collections.abc import Callable, Hashable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -19,6 +20,9 @@ from pyspark.sql import SparkSession
 
 import rehablens
 
+#: What Spark sends to a worker at a time is limited by this setting.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _kept: dict[Hashable, Any] = {}
 
 
@@ -37,6 +41,21 @@ def keep(key: Hashable, make: Callable[[], Any]) -> Any:
     return _kept[key]
 
 
+@contextmanager
+def batches_of(spark: SparkSession, size: str) -> Iterator[None]:
+    """Send workers at most ``size`` of rows at a time in the jobs that run inside the block.
+
+    A batch exists several times at once: beside the JVM's heap, in the worker, and as
+    Python texts there.  By default it may hold 10,000 documents, however long.
+    """
+    before = spark.conf.get(BATCH_SETTING)
+    spark.conf.set(BATCH_SETTING, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_SETTING, before)
+
+
 def ship_code(spark: SparkSession) -> None:
     """Send this package to the executors, which need not have it installed."""
     root = os.path.dirname(os.path.dirname(os.path.abspath(rehablens.__file__)))

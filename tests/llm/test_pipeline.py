@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from rehablens.llm.workers import BATCH_SETTING, batches_of
 from rehablens.storage import materialize
 
 CLASHING = ["quality", "score", "n_dropped", "terms", "kept", "ids", "_lines"]
@@ -36,3 +38,16 @@ def test_no_documents(spark, data_dir, tmp_path):
     spark.read.parquet(f"{source}/documents.parquet").limit(0).write.parquet(str(tmp_path / "documents.parquet"))
     spark.read.parquet(f"{source}/labels.parquet").write.parquet(str(tmp_path / "labels.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_batches_are_limited_within_the_block_only(spark):
+    before = spark.conf.get(BATCH_SETTING)
+    rows = spark.range(1000).select(F.repeat(F.lit("x"), 1000).alias("text")).coalesce(1)
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], ["n"])
+
+    with batches_of(spark, "100k"):
+        assert 1 < max(r.n for r in rows.mapInArrow(sizes, "n long").collect()) < 200
+    assert spark.conf.get(BATCH_SETTING) == before
