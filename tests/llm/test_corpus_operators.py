@@ -15,6 +15,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from rehablens.llm import (
@@ -158,7 +159,7 @@ def test_the_fullest_sequence_closes_first():
     assert bins.place(1) == (2, 7) and bins.place(5) == (1, 5)
 
 
-def test_token_store_round_trip_and_damage(spark, docs, texts, definition):
+def test_token_store_round_trip_and_damage(spark, docs, texts, definition, tmp_path):
     store = token_store.write_store(docs, tokenizer_path("byte_bpe_50k.json"), block_tokens=300)
     encoder, start = PieceEncoder(definition), 0
     got = {r.doc_id: r for r in token_store.read_store(spark, store).collect()}
@@ -167,6 +168,13 @@ def test_token_store_round_trip_and_damage(spark, docs, texts, definition):
         assert (got[k].start, got[k].n_tokens, bytes(got[k].ids)) == (start, len(ids) // 4, ids)
         start += len(ids) // 4
 
+    # A copy whose coder states are changed on purpose: the second byte of each 64-bit one.
+    damage = F.udf(lambda states: bytes(b ^ 0x55 if k % 8 == 1 else b for k, b in enumerate(states)), "binary")
+    spark.read.parquet(f"{store}/blocks").withColumn("states", damage("states")).write.parquet(f"{tmp_path}/blocks")
+    spark.read.parquet(f"{store}/frequencies").write.parquet(f"{tmp_path}/frequencies")
+    with pytest.raises(PythonException):
+        token_store.read_store(spark, str(tmp_path)).collect()
+
 
 def test_ans_decodes_from_every_checkpoint():
     symbols = np.random.default_rng(1).zipf(1.5, 1_200_000).clip(0, 5000).astype(np.uint32)
