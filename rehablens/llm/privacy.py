@@ -89,7 +89,7 @@ def find_spans(text: str) -> list[Span]:
     """Personal data by pattern, ordered by start and kind; each kind leftmost first, without overlaps."""
     found = [(a, 0, b) for a, b in _emails(text)]
     for m in _IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+        if all(len(n) <= 3 and int(n or 0) <= 255 for n in (p.lstrip("0") for p in m[0].split("."))):
             found.append((m.start(), 1, m.end()))
     for m in _CARD.finditer(text):
         if m.end() - m.start() >= 14:
@@ -108,7 +108,7 @@ def entities(kind: int, found: str) -> list[str]:
     if kind == 0:
         levels = [found.lower(), found[found.index("@") :].lower()]
     elif kind == 1:
-        parts = [str(int(p)) for p in found.split(".")]
+        parts = [p.lstrip("0") or "0" for p in found.split(".")]
         levels = [".".join(parts[:k]) for k in (4, 3, 2, 1)]
     else:
         digits = _NOT_DIGIT.sub("", found)
@@ -311,6 +311,10 @@ def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     def written(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s.kind), s.start, s.end)), ",")
 
-    counts = [F.size(F.filter("spans", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{KINDS[k]}") for k in range(4)]
+    def of_kind(k):
+        # A second parameter would be given the span's place in the list.
+        return F.size(F.filter("spans", lambda s: s.kind == k)).cast("long").alias(f"n_{KINDS[k]}")
+
+    counts = [of_kind(k) for k in range(4)]
     return both.select("doc_id", *counts, F.sha2(written(F.col("spans")).cast("binary"), 256).alias("base_sha256"),
                        written(every).alias("spans"))

@@ -6,6 +6,7 @@ near copies, and personal data that belongs to nobody.
 
 from __future__ import annotations
 
+import hashlib
 import math
 import os
 import random
@@ -212,6 +213,17 @@ def test_personal_data_equals_plain_patterns():
         assert privacy.find_spans(t) == sorted(want)
 
 
+def test_personal_data_is_counted_by_kind(spark, tmp_path):
+    # Made-up addresses and numbers; several of one kind, and kinds in another order than they are listed in.
+    rows = [(1, "+1 (555) 010-0199 then a@mail.example.com, b@mail.example.com and 10.0.0.1"), (2, "4111 1111 1111 1111"), (3, None),
+            (4, "0" * 5000 + "10.0.0.1")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: r for r in privacy.personal_data(spark, str(tmp_path)).collect()}
+    assert {k: (r.n_email, r.n_ip, r.n_card, r.n_phone) for k, r in got.items()} == {
+        1: (2, 1, 0, 1), 2: (0, 0, 1, 0), 3: (0, 0, 0, 0), 4: (0, 1, 0, 0)}
+    assert got[1].base_sha256 == hashlib.sha256(b"phone:0:17,email:23:41,email:43:61,ip:66:74").hexdigest()
+
+
 def test_terms_that_disclose_a_value_are_masked(spark):
     rows = [(k, f"n{k} m{k} Zorblax o{k} q.z@mail.example.com p{k}") for k in range(5)] + [(k, f"some words {k}") for k in range(10, 300)]
     rows += [(400, "copy of one passage r@mail.example.com"), (401, "copy of one passage r@mail.example.com"), (402, None)]
