@@ -104,7 +104,8 @@ class AdditiveModel:
     def predict(self, rows: DataFrame, keys: list[str], model: Column) -> DataFrame:
         """``keys`` and ``predicted``; ``keys`` tell rows apart.  Gaps take medians, and unseen categories add nothing."""
         rows = rows.select(*keys, *NUMERIC_FEATURES, *CATEGORICAL_FEATURES, model.alias("model"))
-        added = _categories(rows, [*keys, "model"]).join(self.effects, ["model", "column", "category"]).groupBy(*keys).agg(
+        # Effects have a row per distinct text: merged, as their small files say little about the memory they take.
+        added = _categories(rows, [*keys, "model"]).join(self.effects.hint("merge"), ["model", "column", "category"]).groupBy(*keys).agg(
             F.sum("adds").alias("added"))
         # One row per model.
         state = self.numeric.groupBy("model").agg(F.first("base").alias("base"), F.map_from_entries(F.collect_list(
@@ -112,7 +113,7 @@ class AdditiveModel:
         numbers = sum((F.coalesce(F.col(c).cast("double"), F.col("of")[c]["median"]) - F.col("of")[c]["mean"])
                       / F.col("of")[c]["scale"] * F.col("of")[c]["weight"] for c in NUMERIC_FEATURES)
         based = rows.join(F.broadcast(state), "model").select(*keys, (F.col("base") + numbers).alias("based"))
-        return based.join(added, keys, "left").select(*keys, (F.col("based") + F.coalesce("added", F.lit(0.0))).alias("predicted"))
+        return based.join(added.hint("merge"), keys, "left").select(*keys, (F.col("based") + F.coalesce("added", F.lit(0.0))).alias("predicted"))
 
 
 def fit_models(rows: DataFrame, keys: list[str], target: str, folds: int, models: list[int]) -> AdditiveModel:
@@ -143,9 +144,9 @@ def fit_models(rows: DataFrame, keys: list[str], target: str, folds: int, models
     # The effects that a row's features take while the weights are learned, for every model.
     own = F.array(*[effect(F.array(F.lit(f), F.col("fold")), F.array(*[F.lit(mean_without(f, g)) for g in range(folds)])[F.col("fold")])
                     for f in models])
-    seen = _categories(rows, [*keys, "fold"]).join(categories, ["column", "category"]).select(*keys, "column", own.alias("own"))
+    seen = _categories(rows, [*keys, "fold"]).join(categories.hint("merge"), ["column", "category"]).select(*keys, "column", own.alias("own"))
     seen = seen.groupBy(*keys).agg(*[F.max(F.when(F.col("column") == c, F.col("own"))).alias(f"own_{c}") for c in CATEGORICAL_FEATURES])
-    wide = rows.select(*keys, "fold", "target", *NUMERIC_FEATURES).join(seen, keys, "left")
+    wide = rows.select(*keys, "fold", "target", *NUMERIC_FEATURES).join(seen.hint("merge"), keys, "left")
     states = {(r["model"], r["column"]): r for r in numeric.collect()}  # a few rows per model
 
     def features(k: int, f: int) -> Column:

@@ -189,6 +189,16 @@ def fit_sessions_model(spark: SparkSession, split: DataFrame, path: str) -> Addi
     return AdditiveModel.load(spark, path)
 
 
+def with_predictions(rows: DataFrame, predicted: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows beside their predictions.
+
+    Both sides have a row per key.  Written rows take so little space that Spark would
+    expect them to fit in memory, gather them on the driver and send them to every
+    task; sorted and merged, they need no more memory the more there are.
+    """
+    return rows.join(predicted.hint("merge"), keys)
+
+
 def _errors(baseline: str) -> list[Column]:
     """Row count, root mean squared error of ``predicted``, and that of ``baseline``."""
     return [
@@ -210,7 +220,7 @@ def sessions_regression(spark: SparkSession, base_dir: str, location: str | None
     model = fit_sessions_model(spark, split, f"{location}/model")
     test = split.where(F.col("split") == "test")
     predicted = model.predict(test.drop("sessions"), ROW_KEY, F.lit(TRAINING_FOLDS))
-    result = materialize(spark, predicted.join(test.select(*ROW_KEY, "sessions"), ROW_KEY), "predicted")
+    result = materialize(spark, with_predictions(test.select(*ROW_KEY, "sessions"), predicted, ROW_KEY), "predicted")
     mean_train = split.where(F.col("split") == "train").agg(F.avg("sessions")).scalar()
     write_table(result.withColumn("mean", mean_train).agg(*_errors("mean")), f"{location}/errors")
     return result.select(*ROW_KEY, "sessions", "predicted")
@@ -226,7 +236,7 @@ def cross_validate_sessions(spark: SparkSession, base_dir: str, location: str |
     rows = _prepared_table(spark, base_dir).withColumn("fold", fold_of(["patient_id"], folds))
     models = fit_models(rows, ROW_KEY, "sessions", folds, list(range(folds)))
     predicted = models.predict(rows.drop("sessions"), ROW_KEY, F.col("fold"))
-    result = materialize(spark, rows.select(*ROW_KEY, "fold", "sessions").join(predicted, ROW_KEY), "cross-validated")
+    result = materialize(spark, with_predictions(rows.select(*ROW_KEY, "fold", "sessions"), predicted, ROW_KEY), "cross-validated")
     sums = result.groupBy("fold").agg(F.count(F.lit(1)).alias("n"), F.sum("sessions").alias("total"))
     everything = Window.partitionBy()  # one row per fold
     means = sums.select("fold", F.try_divide(F.sum("total").over(everything) - F.col("total"),
@@ -259,5 +269,5 @@ def predict_workbook_sessions(spark: SparkSession, base_dir: str, location: str
     rows = materialize(spark, model_grain(derive_sheet_columns(ingest_workbooks(spark, base_dir))), "workbook-rows")
     model = AdditiveModel.load(spark, f"{location}/model")
     predicted = model.predict(rows_to_predict(rows.drop("sessions", "treatment_duration")), ROW_KEY, F.lit(TRAINING_FOLDS))
-    return rows.select("patient_id", "treatment", "sessions").join(
-        predicted.withColumnRenamed("treatment_key", "treatment"), ["patient_id", "treatment"])
+    return with_predictions(rows.select("patient_id", "treatment", "sessions"),
+                            predicted.withColumnRenamed("treatment_key", "treatment"), ["patient_id", "treatment"])

@@ -75,3 +75,12 @@ def test_workbook_predictions_depend_on_their_own_row(spark, data_dir):
     assert len(known) and np.isfinite(got.predicted).all() and not got.duplicated(["patient_id", "treatment"]).any()
     train = prepare.prepare_model_table(spark, base).agg(F.avg("sessions")).first()[0]
     assert ((known.predicted - known.sessions) ** 2).mean() < ((train - known.sessions) ** 2).mean()
+
+
+def test_rows_are_not_gathered_to_join_their_predictions(spark, tmp_path):
+    for name in ("sessions", "predicted"):
+        spark.range(1000).select("id", F.lit(1.0).alias(name)).write.parquet(str(tmp_path / name))
+    both = prepare.with_predictions(spark.read.parquet(str(tmp_path / "sessions")), spark.read.parquet(str(tmp_path / "predicted")), ["id"])
+    assert both.count() == 1000
+    plan = both._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
