@@ -23,6 +23,7 @@ WHITESPACE_CLASS = (
     r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 )
 _WS_RUN = WHITESPACE_CLASS + "+"
+_WS_CHARACTERS = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
 _WS_EDGES = "^" + WHITESPACE_CLASS + "+|" + WHITESPACE_CLASS + "+$"
 _WS_ONLY = "^" + WHITESPACE_CLASS + "*$"
 
@@ -131,17 +132,21 @@ def fold_to_ascii(col: Column) -> Column:
     Combining marks that follow an ASCII letter (as ``lower('İ')`` leaves
     behind) are removed; characters of other scripts pass through unchanged.
     """
-    src, dst, multi = latin_fold_table()
-    out = F.translate(col, src, dst)
-    # Letters that fold to several ASCII letters are rare.  Rows holding one
-    # are found by deleting them all with ``translate`` and comparing
-    # lengths; only those rows fold them, by one pass over a constant array
-    # of (letter, replacement) pairs, which keeps the generated code small.
-    letters = "".join(ch for ch, _ in multi)
+    src, dst, _ = latin_fold_table()
+    return _fold_rest(F.translate(col, src, dst))
+
+
+def _fold_rest(out: Column) -> Column:
+    """Fold the letters that become several ones, and remove combining marks after ASCII letters."""
+    # Most texts are ASCII once their single letters are folded, and then done.
+    # Letters that fold to several ASCII letters are rare; only rows holding one
+    # fold them, by one pass over a constant array of (letter, replacement)
+    # pairs, which keeps the generated code small.
+    multi = latin_fold_table()[2]
     pairs = F.array(*[F.struct(F.lit(ch).alias("ch"), F.lit(rep).alias("rep")) for ch, rep in multi])
-    expanded = F.aggregate(pairs, out, lambda acc, p: F.replace(acc, p["ch"], p["rep"]))
-    out = F.when(F.length(F.translate(out, letters, "")) < F.length(out), expanded).otherwise(out)
-    return F.regexp_replace(out, r"(?<=[A-Za-z])\p{M}+", "")
+    expanded = F.when(out.rlike("[" + "".join(ch for ch, _ in multi) + "]"),
+                      F.aggregate(pairs, out, lambda acc, p: F.replace(acc, p["ch"], p["rep"]))).otherwise(out)
+    return F.when(out.rlike(r"[^\x00-\x7f]"), F.regexp_replace(expanded, r"(?<=[A-Za-z])\p{M}+", "")).otherwise(out)
 
 
 def normalize_text(col: Column) -> Column:
@@ -149,7 +154,17 @@ def normalize_text(col: Column) -> Column:
 
     Null stays null.  Applying it twice gives the same result as once.
     """
-    return F.trim(fold_to_ascii(collapse_whitespace(F.lower(col))))
+    # White space becomes spaces in the pass that folds letters.
+    src, dst, _ = latin_fold_table()
+    # A lower-case dotted capital I is an i with a combining dot.
+    lowered = F.replace(F.lower(col), F.lit("i\u0307"), F.lit("i"))
+    spaced = F.translate(lowered, src + _WS_CHARACTERS, dst + " " * len(_WS_CHARACTERS))
+    return F.trim(_fold_rest(_single_spaced(spaced)))
+
+
+def _single_spaced(col: Column) -> Column:
+    """One space for several, in a text without other white space."""
+    return F.regexp_replace(col, "  +", " ")
 
 
 def remove_words(col: Column, words=("sağ", "sol")) -> Column:
@@ -159,11 +174,15 @@ def remove_words(col: Column, words=("sağ", "sol")) -> Column:
     :func:`normalize_text` the default list only removes ``sol``: ``sağ`` has
     already been folded to ``sag`` and no longer matches.
     """
+    return F.trim(collapse_whitespace(_without_words(col, words)))
+
+
+def _without_words(col: Column, words) -> Column:
     alternatives = "|".join(re.escape(w) for w in words)
-    removed = F.regexp_replace(col, r"(?U)\b(" + alternatives + r")\b", "")
-    return F.trim(collapse_whitespace(removed))
+    return F.regexp_replace(col, r"(?U)\b(" + alternatives + r")\b", "")
 
 
 def clean_treatment_name(col: Column, words=("sağ", "sol")) -> Column:
     """Normalise a treatment name and drop the side words."""
-    return remove_words(normalize_text(col), words)
+    # A normalised text has no white space but spaces.
+    return F.trim(_single_spaced(_without_words(normalize_text(col), words)))

@@ -9,6 +9,7 @@ counted per key and value first, and the counts give the mode.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -34,6 +35,14 @@ NOT_COLLAPSED = ["record_id", "workbook_id", "row_number", "treatment_raw"]
 CROWDED_ROWS = 10_000
 
 
+#: Adds columns to rows, each from its own row alone, and leaves the others as they are.
+Derive = Callable[[DataFrame], DataFrame]
+
+
+def _as_they_are(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 def all_not_null(columns: list[str]) -> Column:
     """True when none of ``columns`` is null."""
     return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns])
@@ -119,18 +128,23 @@ def crowded_values(df: DataFrame, key: str) -> DataFrame:
 
 
 def collapse_records(
-    df: DataFrame, keys: list[str], mean_columns: list[str], mode_columns: list[str]
+    df: DataFrame, keys: list[str], mean_columns: list[str], mode_columns: list[str], derive: Derive = _as_they_are
 ) -> DataFrame:
     """One row per key: mean of each numeric column, mode of each text column.
 
     Rows with a null key are dropped.  Each column's mode is chosen on its
     own, so one output row can combine values from different input rows.
+    ``derive`` computes columns from those of ``df``, only once for every row:
+    after the rows of crowded keys are parted from the others.
     """
-    keyed = df.where(keys_present(df, keys)).select(*dict.fromkeys([*keys, *mean_columns, *mode_columns]))
+    def derived(rows: DataFrame) -> DataFrame:
+        rows = derive(rows)
+        return rows.where(keys_present(rows, keys)).select(*dict.fromkeys([*keys, *mean_columns, *mode_columns]))
+
     # A key that is read as it is, so that counting its rows reads no other column.
     key = next((k for k in keys if k not in _PRESENT_FROM_SOURCE), keys[0])
-    crowded = crowded_values(df, key)
-    few, many = keyed.join(crowded, key, "left_anti"), keyed.join(crowded, key, "left_semi")
+    crowded = crowded_values(derived(df), key)
+    few, many = derived(df.join(crowded, key, "left_anti")), derived(df.join(crowded, key, "left_semi"))
     return _collapse_at_once(few, keys, mean_columns, mode_columns).unionByName(
         collapse_counts(count_values(many, keys, mean_columns, mode_columns), keys, mean_columns, mode_columns))
 
@@ -142,18 +156,19 @@ def columns_by_type(df: DataFrame, besides: list[str]) -> tuple[list[str], list[
     return numbers, texts
 
 
-def episodes(clean: DataFrame) -> DataFrame:
-    """Episode grain: one row per (treatment, sessions, patient_id).
+def episodes(rows: DataFrame, derive: Derive = _as_they_are) -> DataFrame:
+    """Episode grain: one row per (treatment, sessions, patient_id), of cleaned rows or of those that ``derive`` cleans.
 
     Columns that the sheet does not have of old come last: numbers as means, texts as modes.
     """
+    clean = derive(rows)
     numbers, texts = columns_by_type(clean, [*EPISODE_KEY, *EPISODE_MEANS, *MODE_COLUMNS, *NOT_COLLAPSED])
-    out = collapse_records(clean, EPISODE_KEY, [*EPISODE_MEANS, *numbers], [*MODE_COLUMNS, *texts])
+    out = collapse_records(rows, EPISODE_KEY, [*EPISODE_MEANS, *numbers], [*MODE_COLUMNS, *texts], derive)
     added = [c for c in clean.columns if c in {*numbers, *texts}]
     return out.select(*EPISODE_KEY, *EPISODE_MEANS, *MODE_COLUMNS, *added)
 
 
-def model_grain(clean: DataFrame) -> DataFrame:
-    """Model grain: one row per (patient_id, treatment); rows with null sessions stay."""
-    out = collapse_records(clean, MODEL_KEY, MODEL_MEANS, MODE_COLUMNS)
+def model_grain(rows: DataFrame, derive: Derive = _as_they_are) -> DataFrame:
+    """Model grain: one row per (patient_id, treatment), of rows as in :func:`episodes`; rows with null sessions stay."""
+    out = collapse_records(rows, MODEL_KEY, MODEL_MEANS, MODE_COLUMNS, derive)
     return out.select(*MODEL_KEY, *MODEL_MEANS, *MODE_COLUMNS)

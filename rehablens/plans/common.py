@@ -34,7 +34,7 @@ def cleaned(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def episode_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Episode-grain table (not written)."""
-    return episodes(cleaned(spark, base_dir))
+    return episodes(records(spark, base_dir), clean_rows)
 
 
 def written_episode_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -49,4 +49,4 @@ def written_episode_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def model_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Model-grain table (not written)."""
-    return model_grain(cleaned(spark, base_dir))
+    return model_grain(records(spark, base_dir), clean_rows)

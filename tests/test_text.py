@@ -15,6 +15,7 @@ from rehablens.functions.text import (
     latin_fold_table,
     normalize_text,
 )
+from rehablens.plans.common import model_rows
 
 
 def _apply(spark, values, fn, dtype="string"):
@@ -77,3 +78,10 @@ def test_normalize_laws(spark, values):
 
 def test_fold_keeps_other_scripts(spark):
     assert _apply(spark, ["日本", "кириллица", "ñandú"], fold_to_ascii) == ["日本", "кириллица", "nandu"]
+
+
+def test_rows_are_cleaned_once(spark, data_dir):
+    # The rows of crowded keys are parted from the others before names are cleaned, not after.
+    plan = model_rows(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("regexp_replace") < plan.index("LeftAnti") < plan.index("LeftSemi")
+    assert "regexp_replace" not in plan[plan.index("LeftSemi"):]
