@@ -16,7 +16,10 @@ mean: the strongest penalty whose error lies within one standard error of the le
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,6 +65,26 @@ def _numeric_states(rows: DataFrame, models: list[int]) -> DataFrame:
         "model", "column", "position", "median", "mean", F.when(std == 0, 1.0).otherwise(std).alias("scale"))
 
 
+def _products(rows: DataFrame, width: int) -> DataFrame:
+    """Per model and fold, the sums of ``x[i] * x[j]`` over its rows: model, fold, place (``i * width + j``) and total."""
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[tuple[int, int], np.ndarray] = {}
+        for batch in batches:
+            model, fold = (batch.column(c).to_numpy() for c in ("model", "fold"))
+            x = batch.column("x").flatten().to_numpy().reshape(-1, width)
+            for f, g in set(zip(model.tolist(), fold.tolist())):
+                own = x[(model == f) & (fold == g)]
+                sums[f, g] = sums.get((f, g), 0) + own.T @ own
+        for (f, g), total in sums.items():
+            n = total.size
+            yield pa.RecordBatch.from_arrays([pa.array([f] * n, pa.int32()), pa.array([g] * n, pa.int32()), pa.array(range(n), pa.int32()),
+                                              pa.array(total.ravel())], ["model", "fold", "place", "total"])
+
+    return rows.select("model", "fold", "x").mapInArrow(multiply, "model int, fold int, place int, total double").groupBy(
+        "model", "fold", "place").agg(F.sum("total").alias("total"))
+
+
 def _solved(sums: dict[int, np.ndarray]) -> np.ndarray:
     """Intercept and weights from each visible fold's sums of products of (1, features, target)."""
     def weights(total: np.ndarray, penalty: float) -> np.ndarray:
@@ -131,9 +154,10 @@ def fit_models(rows: DataFrame, keys: list[str], target: str, folds: int, models
     categories = materialize(spark, _categories(rows, ["fold", "target"]).where("category IS NOT NULL").groupBy("column", "category").agg(
         size.alias("n"), total.alias("total")), "category-sums")
 
-    def effect(left_out: Column, mean: Column) -> Column:
-        """A category's effect over all folds but those in ``left_out``."""
-        n, total = (F.aggregate(F.filter(F.col(c), lambda _, g: ~F.array_contains(left_out, g)), F.lit(0.0), lambda a, x: a + x)
+    def effect(f: int, mean: Column, own: Column | None = None) -> Column:
+        """A category's effect over all folds but ``f`` and the row's ``own``."""
+        # A sum written out is compiled; functions over arrays are not, and this runs for every category of every row.
+        n, total = (sum((F.col(c)[g] if own is None else F.when(own == g, 0.0).otherwise(F.col(c)[g]) for g in range(folds) if g != f), F.lit(0.0))
                     for c in ("n", "total"))
         return (total - n * mean) / (n + SHRINKAGE_ROWS)
 
@@ -142,35 +166,33 @@ def fit_models(rows: DataFrame, keys: list[str], target: str, folds: int, models
         return total / n if n else 0.0
 
     # The effects that a row's features take while the weights are learned, for every model.
-    own = F.array(*[effect(F.array(F.lit(f), F.col("fold")), F.array(*[F.lit(mean_without(f, g)) for g in range(folds)])[F.col("fold")])
-                    for f in models])
-    seen = _categories(rows, [*keys, "fold"]).join(categories.hint("merge"), ["column", "category"]).select(*keys, "column", own.alias("own"))
-    seen = seen.groupBy(*keys).agg(*[F.max(F.when(F.col("column") == c, F.col("own"))).alias(f"own_{c}") for c in CATEGORICAL_FEATURES])
+    own = [effect(f, F.array(*[F.lit(mean_without(f, g)) for g in range(folds)])[F.col("fold")], F.col("fold")).alias(f"own_{k}")
+           for k, f in enumerate(models)]
+    seen = _categories(rows, [*keys, "fold"]).join(categories.hint("merge"), ["column", "category"]).select(*keys, "column", *own)
+    # Numbers, not arrays of them: those are aggregated by hashing, without a sort.
+    seen = seen.groupBy(*keys).agg(*[F.max(F.when(F.col("column") == c, F.col(f"own_{k}"))).alias(f"own_{k}_{c}")
+                                     for k in range(len(models)) for c in CATEGORICAL_FEATURES])
     wide = rows.select(*keys, "fold", "target", *NUMERIC_FEATURES).join(seen.hint("merge"), keys, "left")
     states = {(r["model"], r["column"]): r for r in numeric.collect()}  # a few rows per model
 
     def features(k: int, f: int) -> Column:
         numbers = [(F.coalesce(F.col(c).cast("double"), F.lit(s["median"])) - s["mean"]) / s["scale"]
                    for c in NUMERIC_FEATURES for s in [states[f, c]]]
-        effects = [F.coalesce(F.col(f"own_{c}")[k], F.lit(0.0)) for c in CATEGORICAL_FEATURES]
-        return F.struct(F.lit(f).alias("model"), F.array(F.lit(1.0), *numbers, *effects, F.col("target")).alias("x"))
+        effects = [F.coalesce(F.col(f"own_{k}_{c}"), F.lit(0.0)) for c in CATEGORICAL_FEATURES]
+        return F.struct(F.lit(f).alias("model"), F.array(F.lit(1.0), *numbers, *effects, F.coalesce("target", F.lit(0.0))).alias("x"))
 
     each = wide.select("fold", F.inline(F.array(*[features(k, f) for k, f in enumerate(models)]))).where("fold <> model")
     width = 2 + len(NUMERIC_FEATURES) + len(CATEGORICAL_FEATURES)
-    places = [(i, j) for i in range(width) for j in range(i, width)]
-    products = each.groupBy("model", "fold").agg(F.array(*[F.sum(F.col("x")[i] * F.col("x")[j]) for i, j in places]).alias("products"))
     sums: dict[int, dict[int, np.ndarray]] = {f: {} for f in models}
-    for r in products.collect():  # at most models times folds rows
-        matrix = np.zeros((width, width))
-        for (i, j), v in zip(places, r["products"]):
-            matrix[i, j] = matrix[j, i] = v
-        sums[r["model"]][r["fold"]] = matrix
+    for r in _products(each, width).collect():  # at most models times folds times width squared rows
+        sums[r["model"]].setdefault(r["fold"], np.zeros(width * width))[r["place"]] = r["total"]
+    sums = {f: {g: own.reshape(width, width) for g, own in of.items()} for f, of in sums.items()}
 
     solved = {f: _solved(own) for f, own in sums.items()}
     columns = [*NUMERIC_FEATURES, *CATEGORICAL_FEATURES]
     weights = spark.createDataFrame([(f, c, float(w[0]), float(v)) for f, w in solved.items() for c, v in zip(columns, w[1:])],
                                     "model int, column string, base double, weight double")
-    adds = F.inline(F.array(*[F.struct(F.lit(f).alias("model"), effect(F.array(F.lit(f)), F.lit(mean_without(f))).alias("effect"))
+    adds = F.inline(F.array(*[F.struct(F.lit(f).alias("model"), effect(f, F.lit(mean_without(f))).alias("effect"))
                               for f in models]))
     effects = categories.select("column", "category", adds).join(F.broadcast(weights), ["model", "column"]).select(
         "model", "column", "category", (F.col("effect") * F.col("weight")).alias("adds"))

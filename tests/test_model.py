@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rehablens.operators.regression import AdditiveModel, fit_models
+from rehablens.operators.regression import AdditiveModel, _products, fit_models
 from rehablens.plans import prepare
 
 
@@ -84,3 +84,11 @@ def test_rows_are_not_gathered_to_join_their_predictions(spark, tmp_path):
     assert both.count() == 1000
     plan = both._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_sums_of_products_are_added_up_by_model_and_fold(spark):
+    rows = [(m, g, [1.0, float(i), float(i * g - m)]) for i in range(40) for m in (0, 1) for g in (0, 1, 2) if m != g]
+    df = spark.createDataFrame(rows, "model int, fold int, x array<double>").repartition(3)
+    found = {(r.model, r.fold, r.place): r.total for r in _products(df, 3).collect()}
+    assert found == {(m, g, 3 * i + j): sum(x[i] * x[j] for a, b, x in rows if (a, b) == (m, g))
+                     for m, g, _ in rows for i in range(3) for j in range(3)}
