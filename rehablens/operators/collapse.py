@@ -93,9 +93,9 @@ def _collapse_at_once(
 
 
 def count_values(
-    keyed: DataFrame, keys: list[str], mean_columns: list[str], mode_columns: list[str]
+    keyed: DataFrame, keys: list[str], mean_columns: list[str], mode_columns: list[str], times: Column
 ) -> DataFrame:
-    """What the means and modes of a key follow from, in rows that add up.
+    """What the means and modes of a key follow from, in rows that add up; every row counts ``times`` times.
 
     ``part`` 0 holds a key's sums and counts of its numbers, and part k how often each
     ``text`` of the k-th mode column occurs (``n``), so no row grows with a key's texts.
@@ -104,9 +104,10 @@ def count_values(
     parts = [F.struct(F.lit(0).alias("part"), F.lit(None).cast("string").alias("text"),
                       *[F.col(c).cast("double").alias(c) for c in mean_columns])]
     parts += [F.struct(F.lit(k).alias("part"), F.col(c).alias("text"), *nothing) for k, c in enumerate(mode_columns, 1)]
-    return keyed.select(*keys, F.inline(F.array(*parts))).where("part = 0 OR text IS NOT NULL").groupBy(*keys, "part", "text").agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.sum(c).alias(f"sum_{c}") for c in mean_columns], *[F.count(c).alias(f"n_{c}") for c in mean_columns],
+    each = keyed.select(*keys, times.alias("times"), F.inline(F.array(*parts))).where("part = 0 OR text IS NOT NULL")
+    return each.groupBy(*keys, "part", "text").agg(
+        F.sum("times").alias("n"), *[F.sum(F.col(c) * F.col("times")).alias(f"sum_{c}") for c in mean_columns],
+        *[F.sum(F.when(F.col(c).isNotNull(), F.col("times"))).alias(f"n_{c}") for c in mean_columns],
     )
 
 
@@ -120,33 +121,38 @@ def collapse_counts(
     )
 
 
-def crowded_values(df: DataFrame, key: str) -> DataFrame:
+def crowded_values(df: DataFrame, key: str, times: Column) -> DataFrame:
     """Values of ``key`` with more than ``CROWDED_ROWS`` rows; never more than rows / ``CROWDED_ROWS``."""
-    sizes = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    sizes = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.sum(times).alias("n"))
     # Written, so that the joins know how small it is.
     return materialize(df.sparkSession, sizes.where(F.col("n") > CROWDED_ROWS).select(key), "crowded")
 
 
 def collapse_records(
-    df: DataFrame, keys: list[str], mean_columns: list[str], mode_columns: list[str], derive: Derive = _as_they_are
+    df: DataFrame, keys: list[str], mean_columns: list[str], mode_columns: list[str], derive: Derive = _as_they_are,
+    times: str | None = None,
 ) -> DataFrame:
     """One row per key: mean of each numeric column, mode of each text column.
 
     Rows with a null key are dropped.  Each column's mode is chosen on its
     own, so one output row can combine values from different input rows.
     ``derive`` computes columns from those of ``df``, only once for every row:
-    after the rows of crowded keys are parted from the others.
+    after the rows of crowded keys are parted from the others.  ``times`` names a column
+    that says how many equal rows a row stands for.
     """
     def derived(rows: DataFrame) -> DataFrame:
         rows = derive(rows)
-        return rows.where(keys_present(rows, keys)).select(*dict.fromkeys([*keys, *mean_columns, *mode_columns]))
+        return rows.where(keys_present(rows, keys)).select(*dict.fromkeys([*keys, *mean_columns, *mode_columns, *([times] if times else [])]))
 
     # A key that is read as it is, so that counting its rows reads no other column.
     key = next((k for k in keys if k not in _PRESENT_FROM_SOURCE), keys[0])
-    crowded = crowded_values(derived(df), key)
+    n = F.col(times) if times else F.lit(1)
+    crowded = crowded_values(derived(df), key, n)
     few, many = derived(df.join(crowded, key, "left_anti")), derived(df.join(crowded, key, "left_semi"))
+    if times:  # at most CROWDED_ROWS each
+        few = few.withColumn(times, F.explode(F.array_repeat(F.lit(True), n.cast("int"))))
     return _collapse_at_once(few, keys, mean_columns, mode_columns).unionByName(
-        collapse_counts(count_values(many, keys, mean_columns, mode_columns), keys, mean_columns, mode_columns))
+        collapse_counts(count_values(many, keys, mean_columns, mode_columns, n), keys, mean_columns, mode_columns))
 
 
 def columns_by_type(df: DataFrame, besides: list[str]) -> tuple[list[str], list[str]]:

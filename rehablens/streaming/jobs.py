@@ -6,8 +6,8 @@ point without losing or repeating rows:
 
 * cleaned rows and decoded workbooks go to Parquet file sinks, which commit
   each micro-batch exactly once;
-* the episode table is kept as counts that add up: every batch writes those of its
-  own rows, and means and modes are taken on reading;
+* the episode table is kept as counts that add up: every batch writes how often each of
+  its different rows occurs, and means and modes are taken on reading;
 * the per-treatment statistics are a streaming aggregation in update mode whose
   changed rows are written by batch number;
 * revisions are written by batch number next to the exported records, and the
@@ -32,8 +32,7 @@ from rehablens.operators.collapse import (
     EPISODE_KEY,
     EPISODE_MEANS,
     MODE_COLUMNS,
-    collapse_counts,
-    count_values,
+    collapse_records,
     keys_present,
 )
 from rehablens.operators.revisions import apply_revisions, latest_revisions, unknown_revisions
@@ -98,7 +97,7 @@ def stream_clean_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 #: What tells the counted rows of the episode table apart.
-COUNTED = [*EPISODE_KEY, "part", "text"]
+COUNTED = [*EPISODE_KEY, *EPISODE_MEANS, *MODE_COLUMNS]
 
 
 def start_episode_table(
@@ -112,7 +111,7 @@ def start_episode_table(
     storage_root(spark)
 
     def count(rows: DataFrame) -> DataFrame:
-        return count_values(rows.where(keys_present(rows, EPISODE_KEY)), EPISODE_KEY, EPISODE_MEANS, MODE_COLUMNS)
+        return rows.where(keys_present(rows, EPISODE_KEY)).groupBy(*COUNTED).agg(F.count(F.lit(1)).alias("n"))
 
     rows = clean_records(read_stream(spark, source, RECORD_SCHEMA))
     start_table(spark, table, count(spark.createDataFrame([], rows.schema)).schema)
@@ -127,8 +126,8 @@ def start_episode_table(
 
 def current_episodes(spark: SparkSession, table: str) -> DataFrame:
     """The episode table after all batches so far."""
-    counted = add_up(COUNTED)(read_changes(spark, table))
-    return collapse_counts(counted, EPISODE_KEY, EPISODE_MEANS, MODE_COLUMNS)
+    return collapse_records(read_changes(spark, table), EPISODE_KEY, EPISODE_MEANS, MODE_COLUMNS, times="n").select(
+        *EPISODE_KEY, *EPISODE_MEANS, *MODE_COLUMNS)
 
 
 def stream_episode_table(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from rehablens.operators import collapse
@@ -135,3 +136,12 @@ def test_key_presence_on_raw_columns_equals_null_checks_on_derived_keys(spark):
     fast = {r["record_id"] for r in clean.where(keys_present(clean, EPISODE_KEY)).collect()}
     slow = {r["record_id"] for r in clean.where(all_not_null(EPISODE_KEY)).collect()}
     assert fast == slow == {0, 1, 2, 8}
+
+
+@pytest.mark.parametrize("most", [10_000, 3])
+def test_a_row_can_stand_for_several_equal_ones(spark, monkeypatch, most):
+    monkeypatch.setattr(collapse, "CROWDED_ROWS", most)
+    rows = [("p", 1.0, "b", 2), ("p", 4.0, "a", 1), ("p", None, "a", 3), ("q", 2.0, None, 2), (None, 1.0, "a", 5)]
+    counted = spark.createDataFrame(rows, "k string, x double, t string, n long")
+    found = collapse.collapse_records(counted, ["k"], ["x"], ["t"], times="n")
+    assert sorted(map(tuple, found.collect())) == [("p", 2.0, "a"), ("q", 2.0, None)]

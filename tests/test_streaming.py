@@ -141,3 +141,11 @@ def test_merged_batches_replace_the_history(spark, tmp_path, monkeypatch):
         assert dict(map(tuple, latest_rows(spark, latest, ["k"]).collect())) == want
         assert dict(map(tuple, add_up(["k"])(read_changes(spark, sums)).collect())) == total
     assert {r["batch"] for r in read_changes(spark, latest).collect()} == {6, 7}  # all before are merged
+
+
+def test_episode_stream_writes_equal_rows_once(spark, small, tmp_path):
+    source = table_path(small, "treatment_records")
+    jobs.start_episode_table(spark, source, f"{tmp_path}/table", f"{tmp_path}/checkpoint").awaitTermination()
+    written = spark.read.parquet(f"{tmp_path}/table")
+    counted = clean_records(spark.read.schema(RECORD_SCHEMA).parquet(source)).dropna(subset=EPISODE_KEY).count()
+    assert written.count() < counted == written.agg(F.sum("n")).first()[0]
