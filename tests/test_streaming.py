@@ -143,9 +143,12 @@ def test_merged_batches_replace_the_history(spark, tmp_path, monkeypatch):
     assert {r["batch"] for r in read_changes(spark, latest).collect()} == {6, 7}  # all before are merged
 
 
-def test_episode_stream_writes_equal_rows_once(spark, small, tmp_path):
-    source = table_path(small, "treatment_records")
+def test_episode_stream_writes_equal_rows_once(spark, tmp_path):
+    rows = [{"patient_id": p, "treatment": "Masaj", "treatment_duration": "5 Seans"} for p in (1, 1, 1, 2, None)]  # made up
+    kinds = {f.name: f.dataType for f in spark.createDataFrame([], RECORD_SCHEMA).schema}
+    records = spark.createDataFrame(rows, "patient_id long, treatment string, treatment_duration string")
+    source = f"{tmp_path}/records"
+    records.select(*[(F.col(c) if c in records.columns else F.lit(None)).cast(k).alias(c) for c, k in kinds.items()]).write.parquet(source)
     jobs.start_episode_table(spark, source, f"{tmp_path}/table", f"{tmp_path}/checkpoint").awaitTermination()
-    written = spark.read.parquet(f"{tmp_path}/table")
-    counted = clean_records(spark.read.schema(RECORD_SCHEMA).parquet(source)).dropna(subset=EPISODE_KEY).count()
-    assert written.count() < counted == written.agg(F.sum("n")).first()[0]
+    written = spark.read.parquet(f"{tmp_path}/table").collect()
+    assert sorted((r.patient_id, r.n) for r in written) == [(1, 3), (2, 1)]
