@@ -17,11 +17,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from rehablens.llm.tokens import piece_encoder, shared_file, text_groups, tokenizer_path
 from rehablens.llm.workers import forget
@@ -112,21 +112,21 @@ def pack_pieces(pieces: DataFrame, identity: list[str], capacity: int = 4096,
     ``pieces`` is read twice: pass a written table.
     """
     tasks = pieces.count() // pieces_per_task + 1
-    order = F.xxhash64(*identity)
-    columns = pieces.columns
-    schema = StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.pandas_udf("sequence_id long, offset long")
+    def place(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         forget()
         bins = BestFit(capacity, most_open)
         first = TaskContext.get().partitionId() << 40
-        for batch in batches:
-            placed = np.array([bins.place(n) for n in batch.column("length").to_pylist()], np.int64).reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(placed[:, 0] + first), pa.array(placed[:, 1].copy())],
-                [*columns, "sequence_id", "offset"])
-
-    return pieces.repartition(tasks, *identity).sortWithinPartitions(order, *identity).mapInArrow(pack, schema)
+        for lengths in batches:
+            placed = np.array([bins.place(n) for n in lengths.tolist()], np.int64).reshape(-1, 2)
+            yield pd.DataFrame({"sequence_id": placed[:, 0] + first, "offset": placed[:, 1]})
+
+    # Workers get the lengths alone, in the rows' order; all other columns, such as token ids, stay where they are.
+    # Where a piece goes depends on those before it, so the rows must be sorted and every piece placed once.
+    ordered = pieces.repartition(tasks, *identity).sortWithinPartitions(F.xxhash64(*identity), *identity)
+    placed = ordered.withColumn("_placed", place.asNondeterministic()("length"))
+    return placed.select(*pieces.columns, "_placed.sequence_id", "_placed.offset")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1, with_ids: bool = False) -> DataFrame:

@@ -14,7 +14,8 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are handled in slices of about this many bytes; a longer text is a slice of its own.
-SLICE_BYTES = 1 << 20
+#: Arrays of up to eight bytes for each of them exist several times at once.
+SLICE_BYTES = 1 << 18
 
 _BYTES = np.arange(256, dtype=np.uint8)
 #: A-Z in lower case; all other bytes, those of non-ASCII letters included, as they are.

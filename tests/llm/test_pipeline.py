@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from rehablens.llm.packing import pack_pieces
 from rehablens.llm.workers import BATCH_SETTING, batches_of
 from rehablens.storage import materialize
 
@@ -51,3 +52,24 @@ def test_batches_are_limited_within_the_block_only(spark):
     with batches_of(spark, "100k"):
         assert 1 < max(r.n for r in rows.mapInArrow(sizes, "n long").collect()) < 200
     assert spark.conf.get(BATCH_SETTING) == before
+
+
+def test_a_stage_limits_batches_however_it_is_called(spark, monkeypatch):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], ["n"])
+
+    monkeypatch.setattr(corpus_pipeline, "BATCH_SIZE", "100k")
+    monkeypatch.setattr(corpus_pipeline, "sanitise", lambda docs: docs.mapInArrow(sizes, "n long"))
+    rows = spark.range(1000).select(F.repeat(F.lit("x"), 1000).alias("text")).coalesce(1)
+    stage = dict(corpus_pipeline.STAGES)["personal data"]
+    assert 1 < max(r.n for r in stage(spark, rows, "").collect()) < 200
+
+
+def test_placing_pieces_sends_workers_no_token_ids(spark, capsys):
+    pieces = spark.range(50).select("id", (F.col("id") + 1).alias("length"), F.lit(b"ids").alias("ids"))
+    placed = pack_pieces(pieces, ["id"], capacity=64)
+    placed.explain()
+    plan = capsys.readouterr().out
+    assert "ArrowEvalPython [place(length" in plan and "MapInArrow" not in plan
+    assert {r.ids for r in placed.collect()} == {b"ids"}
